@@ -8,12 +8,20 @@ shared checkpoint root and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coinlake import schemas
 
 from coinlake.operators import analytics, candles, marts, reports, snapshots, staging, ticks, trades
-from coinlake.plans import upserts
+from coinlake.operators import ingest as ingest_ops
+from coinlake.operators import quality
+from coinlake.plans import ingest as ingest_jobs
+from coinlake.plans import transform, upserts
 from coinlake.plans import refresh
 from coinlake.session import run_folder
 from coinlake.sources.tables import Tables
+from coinlake.streaming import jobs as sjobs
+from coinlake.streaming.runner import table_stream
 
 
 # ---------------------------------------------------------------- staging
@@ -324,3 +332,131 @@ def unresolved_symbols_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.unresolved_symbols(
         trades.frame_pairs(t.trade_frames), t.minute_bars, t.market_snapshots, t.ohlc_candles, t.assets
     )
+
+
+# ---------------------------------------------------------------- ingest
+def ingest_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed market response ingested into a fresh lake; the raw
+    snapshot table read back."""
+    t = Tables(spark, data_dir)
+    root = run_folder(spark, "market_ingest")
+    ingest_jobs.ingest_market_snapshots(spark, t.market_responses, t.assets, root)
+    return spark.read.schema(schemas.nullable(schemas.MARKET_SNAPSHOTS)).parquet(f"{root}/raw/market_snapshots")
+
+
+def ingest_ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed candle response ingested into a fresh lake; the raw
+    candle table read back."""
+    t = Tables(spark, data_dir)
+    root = run_folder(spark, "candle_ingest")
+    ingest_jobs.ingest_ohlc_candles(spark, t.candle_responses, t.assets, root)
+    return spark.read.schema(schemas.nullable(schemas.OHLC_CANDLES)).parquet(f"{root}/raw/ohlc_candles")
+
+
+def candle_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed candle response: ok, cut, empty or failed."""
+    return ingest_ops.candle_response_audit(Tables(spark, data_dir).candle_responses)
+
+
+def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ingest branches for the latest snapshot date that has a
+    successful market response (and candle responses, where one exists)."""
+    t = Tables(spark, data_dir)
+    markets = t.market_responses.where(F.col("http_status") == 200).select("snapshot_date")
+    both = markets.join(t.candle_responses.select("snapshot_date"), "snapshot_date", "left_semi")
+    day = both.agg(F.max("snapshot_date")).first()[0] or markets.agg(F.max("snapshot_date")).first()[0]
+    root = run_folder(spark, "daily_ingest")
+    return ingest_jobs.daily_ingest_run(spark, t.market_responses, t.candle_responses, t.assets, day, root)
+
+
+# ---------------------------------------------------------------- quality
+def _models(t: Tables) -> dict[str, DataFrame]:
+    bars = staging.stg_stream_prices(t.minute_bars)
+    snaps = staging.stg_market_snapshots(t.market_snapshots)
+    cands = staging.stg_ohlc_candles(t.ohlc_candles)
+    latest = marts.latest_market_snapshot(snaps, t.assets)
+    return {
+        "stg_stream_prices": bars,
+        "stg_market_snapshots": snaps,
+        "stg_ohlc_candles": cands,
+        "mart_crypto_prices": marts.price_mart(bars, latest, t.assets),
+        "mart_volatility": refresh.build_volatility_mart(bars, cands, t.assets),
+    }
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 62 declared rules over staging and full mart builds."""
+    t = Tables(spark, data_dir)
+    return quality.quality_report(_models(t), t.assets)
+
+
+def daily_transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging, full mart builds, quality rules; one summary row per model."""
+    t = Tables(spark, data_dir)
+    return transform.daily_transform_run(spark, t.minute_bars, t.market_snapshots, t.ohlc_candles, t.assets,
+                                         run_folder(spark, "daily_transform"))
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = run_folder(spark, job)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table streamed into final one-minute bars (JSON lines)."""
+    out, ckpt = _stream_dirs(spark, "stream_minute_bars")
+    return sjobs.stream_minute_bars(spark, table_stream(spark, data_dir, "tick_messages"), out, ckpt)
+
+
+def sliding_avg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute sliding average tick prices from the tick stream."""
+    out, ckpt = _stream_dirs(spark, "sliding_avg_prices")
+    return sjobs.sliding_avg_prices(spark, table_stream(spark, data_dir, "tick_messages"), out, ckpt)
+
+
+def stream_half_hour_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-hour candles from the tick stream."""
+    out, ckpt = _stream_dirs(spark, "stream_half_hour_candles")
+    return sjobs.stream_half_hour_candles(spark, table_stream(spark, data_dir, "tick_messages"), out, ckpt)
+
+
+def land_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick messages landed exactly once into a raw table by publish date."""
+    out, ckpt = _stream_dirs(spark, "land_tick_topic")
+    return sjobs.land_tick_topic(spark, table_stream(spark, data_dir, "tick_messages"), out, ckpt)
+
+
+def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live serving table of latest bar prices from the bar stream."""
+    out, ckpt = _stream_dirs(spark, "stream_latest_prices")
+    return sjobs.stream_latest_prices(spark, table_stream(spark, data_dir, "minute_bars"), out, ckpt)
+
+
+def stream_hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bar statistics maintained from the bar stream."""
+    out, ckpt = _stream_dirs(spark, "stream_hourly_volatility")
+    bars = table_stream(spark, data_dir, "minute_bars")
+    return sjobs.stream_hourly_volatility(spark, bars, Tables(spark, data_dir).assets, out, ckpt)
+
+
+def stream_enriched_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-mart rows produced continuously from the bar stream."""
+    t = Tables(spark, data_dir)
+    latest = marts.latest_market_snapshot(staging.stg_market_snapshots(t.market_snapshots), t.assets)
+    out, ckpt = _stream_dirs(spark, "stream_enriched_bars")
+    return sjobs.stream_enriched_bars(spark, table_stream(spark, data_dir, "minute_bars"), latest, t.assets, out,
+                                      ckpt)
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-symbol quality counts over the bar stream."""
+    out, ckpt = _stream_dirs(spark, "stream_quality_counts")
+    bars = table_stream(spark, data_dir, "minute_bars")
+    return sjobs.stream_quality_counts(spark, bars, Tables(spark, data_dir).assets, out, ckpt)
+
+
+def stream_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First deliveries of the trade frame stream (one-hour memory)."""
+    out, ckpt = _stream_dirs(spark, "stream_dedupe_trades")
+    return sjobs.stream_dedupe_trades(spark, table_stream(spark, data_dir, "trade_frames"), out, ckpt)
