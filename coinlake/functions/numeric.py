@@ -40,3 +40,16 @@ def positive_price(col: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den``, null when the divisor is zero or null."""
     return F.try_divide(num, den)
+
+
+def exact_mean(col: Column, scale: int = 12) -> Column:
+    """Mean of a column of prices or percentages, independent of row order.
+
+    Values are summed as decimals (exact for inputs with at most ``scale``
+    decimals), so the result does not depend on how rows are partitioned or
+    in which order partial sums meet; the exact sum is then divided by the
+    count. A NaN or infinite input makes the mean follow floating-point rules.
+    """
+    exact_sum = F.sum(col.try_cast(f"decimal(38,{scale})"))
+    not_finite = F.count_if(~is_finite(col))
+    return F.when(not_finite > 0, F.avg(col)).otherwise(F.try_divide(exact_sum.cast("double"), F.count(col)))

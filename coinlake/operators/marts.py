@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.functions.numeric import round_half_away, safe_ratio
+from coinlake.functions.numeric import exact_mean, round_half_away, safe_ratio
 from coinlake.functions.symbols import bounded_broadcast, canonical_symbols
 from coinlake.functions.timeparse import hour_of
 from coinlake.operators.staging import STG_MARKET_COLUMNS, STG_STREAM_COLUMNS
@@ -79,9 +79,9 @@ def hourly_bar_rollup(staged_bars: DataFrame, assets: DataFrame | None = None) -
     event timestamp (its window end). Means are unweighted."""
     bars = canonical_symbols(staged_bars, assets) if assets is not None else staged_bars
     agg = bars.groupBy("symbol", hour_of(F.col("event_timestamp")).alias("window_hour")).agg(
-        F.avg("price_stddev").alias("avg_price_stddev"),
+        exact_mean(F.col("price_stddev")).alias("avg_price_stddev"),
         F.count(F.lit(1)).alias("window_count"),
-        F.avg("avg_price").alias("hourly_avg_price"),
+        exact_mean(F.col("avg_price")).alias("hourly_avg_price"),
         F.min("min_price").alias("hourly_low"),
         F.max("max_price").alias("hourly_high"),
     )
@@ -100,8 +100,8 @@ def daily_candle_metrics(staged_candles: DataFrame, assets: DataFrame | None = N
     group with a null date."""
     candles = canonical_symbols(staged_candles, assets) if assets is not None else staged_candles
     return candles.groupBy("symbol", "candle_date").agg(
-        F.avg("candle_range").alias("avg_candle_range"),
-        F.avg("candle_change_pct").alias("avg_candle_change_pct"),
+        exact_mean(F.col("candle_range")).alias("avg_candle_range"),
+        exact_mean(F.col("candle_change_pct")).alias("avg_candle_change_pct"),
         F.count_if(F.col("candle_direction") == "bullish").alias("bullish_candles"),
         F.count_if(F.col("candle_direction") == "bearish").alias("bearish_candles"),
         F.count(F.lit(1)).alias("total_candles"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from coinlake import schemas
+from coinlake.functions.numeric import exact_mean
 from coinlake.functions.symbols import asset_aliases, bounded_broadcast, canonical_symbols
 from coinlake.operators import marts, staging, ticks
 from coinlake.operators.marts import HOURLY_COLUMNS
@@ -196,8 +197,8 @@ def stream_hourly_volatility(spark: SparkSession, bars: DataFrame, assets: DataF
     agg = (
         staged.withWatermark("event_timestamp", delay)
         .groupBy("symbol", F.window("event_timestamp", "1 hour").alias("w"))
-        .agg(F.avg("price_stddev").alias("avg_price_stddev"), F.count(F.lit(1)).alias("window_count"),
-             F.avg("avg_price").alias("hourly_avg_price"), F.min("min_price").alias("hourly_low"),
+        .agg(exact_mean(F.col("price_stddev")).alias("avg_price_stddev"), F.count(F.lit(1)).alias("window_count"),
+             exact_mean(F.col("avg_price")).alias("hourly_avg_price"), F.min("min_price").alias("hourly_low"),
              F.max("max_price").alias("hourly_high"))
     )
 
