@@ -32,11 +32,10 @@ def series_previous(df: DataFrame, key: str, ts: str, values: list[str]) -> Data
         inner = inner.withColumn(f"prev_{c}", F.lag(c).over(w))
     last = df.groupBy(key, day.alias("__day")).agg(F.max(F.struct(ts, *values)).alias("__last"))
     carry = last.select(key, "__day", F.lag("__last").over(Window.partitionBy(key).orderBy("__day")).alias("__carry"))
-    out = inner.join(carry, [key, "__day"], "left")
-    first_of_day = F.col(f"prev_{ts}").isNull()
+    out = inner.join(carry, [key, "__day"], "left").withColumn("__first", F.col(f"prev_{ts}").isNull())
     for c in [ts] + values:
-        out = out.withColumn(f"prev_{c}", F.when(first_of_day, F.col(f"__carry.{c}")).otherwise(F.col(f"prev_{c}")))
-    return out.drop("__day", "__carry")
+        out = out.withColumn(f"prev_{c}", F.when(F.col("__first"), F.col(f"__carry.{c}")).otherwise(F.col(f"prev_{c}")))
+    return out.drop("__day", "__carry", "__first")
 
 
 def hourly_closes(staged_bars: DataFrame) -> DataFrame:

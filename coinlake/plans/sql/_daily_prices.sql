@@ -7,7 +7,7 @@ priced AS (
   SELECT coalesce(amap.canonical, m.symbol) AS symbol, name, price_usd, market_cap, volume_24h, price_change, rank,
          fdv, strptime(snapshot_date, '%Y-%m-%d')::DATE AS snapshot_date, ingested_at
   FROM merged m LEFT JOIN amap ON amap.alias = m.symbol
-  WHERE price_usd > 0 AND NOT isnan(price_usd)
+  WHERE price_usd > 0 AND NOT (price_usd::VARCHAR ILIKE '%nan')
 )
 SELECT * FROM priced
 QUALIFY row_number() OVER (PARTITION BY symbol, snapshot_date ORDER BY ingested_at DESC NULLS LAST,

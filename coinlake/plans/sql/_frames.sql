@@ -24,11 +24,11 @@ num AS (
 ),
 pairs AS (SELECT pair AS a_pair, min(coin_id) AS coin_id FROM assets WHERE pair IS NOT NULL GROUP BY pair)
 SELECT n.frame_id, n.received_at, n.value, n.pair, n.trade_ms, pairs.coin_id,
-       CASE WHEN NOT isinf(p_raw) AND NOT isnan(p_raw) THEN p_raw END AS price,
-       CASE WHEN NOT isinf(q_raw) AND NOT isnan(q_raw) THEN q_raw END AS quantity,
+       CASE WHEN NOT isinf(p_raw) AND NOT (p_raw::VARCHAR ILIKE '%nan') THEN p_raw END AS price,
+       CASE WHEN NOT isinf(q_raw) AND NOT (q_raw::VARCHAR ILIKE '%nan') THEN q_raw END AS quantity,
        CASE WHEN NOT coalesce(is_obj, false) THEN 'bad_json'
             WHEN NOT coalesce(has_data, false) THEN 'no_data'
             WHEN pair IS NULL OR pair = '' OR p_text IS NULL OR p_text = '' THEN 'missing_field'
             WHEN pairs.coin_id IS NULL THEN 'unknown_pair'
-            WHEN p_raw IS NULL OR isinf(p_raw) OR isnan(p_raw) THEN 'bad_price' END AS reason
+            WHEN p_raw IS NULL OR isinf(p_raw) OR (p_raw::VARCHAR ILIKE '%nan') THEN 'bad_price' END AS reason
 FROM num n LEFT JOIN pairs ON pairs.a_pair = n.pair

@@ -21,12 +21,12 @@ typed AS (
 ),
 checked AS (
   SELECT msg_id, value, symbol, ts::TIMESTAMP AS event_timestamp,
-         CASE WHEN NOT isnan(raw_price) AND NOT isinf(raw_price) THEN raw_price END AS price_usd,
+         CASE WHEN NOT (raw_price::VARCHAR ILIKE '%nan') AND NOT isinf(raw_price) THEN raw_price END AS price_usd,
          CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'bad_json'
               WHEN json_type(j, '$.symbol') IS NULL OR json_type(j, '$.price_usd') IS NULL
                    OR json_type(j, '$.event_timestamp') IS NULL THEN 'missing_field'
               WHEN symbol IS NULL THEN 'null_symbol'
-              WHEN raw_price IS NULL OR isnan(raw_price) OR isinf(raw_price) THEN 'bad_price'
+              WHEN raw_price IS NULL OR (raw_price::VARCHAR ILIKE '%nan') OR isinf(raw_price) THEN 'bad_price'
               WHEN ts IS NULL THEN 'bad_time' END AS reason
   FROM typed
 )

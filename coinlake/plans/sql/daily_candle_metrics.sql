@@ -7,7 +7,7 @@ c AS (
          CASE WHEN regexp_full_match(candle_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
               THEN try_cast(candle_time AS TIMESTAMP) END AS ts
   FROM ohlc_candles x LEFT JOIN amap ON amap.alias = upper(x.symbol)
-  WHERE x.symbol IS NOT NULL AND close > 0 AND NOT isnan(close)
+  WHERE x.symbol IS NOT NULL AND close > 0 AND NOT (close::VARCHAR ILIKE '%nan')
 )
 SELECT symbol, CAST(ts AS DATE) AS candle_date,
        sum((round((high - low) * 1e6) / 1e6)::DECIMAL(38,12))::DOUBLE

@@ -5,7 +5,7 @@ amap AS (SELECT * FROM coin UNION ALL SELECT * FROM tick),
 bars AS (
   SELECT coalesce(amap.canonical, upper(b.symbol)) AS symbol, b.*  EXCLUDE (symbol)
   FROM minute_bars b LEFT JOIN amap ON amap.alias = upper(b.symbol)
-  WHERE b.symbol IS NOT NULL AND price_usd > 0 AND NOT isnan(price_usd)
+  WHERE b.symbol IS NOT NULL AND price_usd > 0 AND NOT (price_usd::VARCHAR ILIKE '%nan')
 ),
 agg AS (
   SELECT symbol, date_trunc('hour', event_timestamp::TIMESTAMP) AS window_hour,

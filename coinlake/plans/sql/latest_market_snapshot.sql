@@ -8,7 +8,7 @@ stg AS (
          CASE WHEN market_cap >= 1e10 THEN 'large_cap' WHEN market_cap >= 1e9 THEN 'mid_cap'
               WHEN market_cap >= 1e8 THEN 'small_cap' ELSE 'micro_cap' END AS market_cap_category
   FROM market_snapshots s LEFT JOIN amap ON amap.alias = upper(s.symbol)
-  WHERE s.symbol IS NOT NULL AND price_usd > 0 AND NOT isnan(price_usd)
+  WHERE s.symbol IS NOT NULL AND price_usd > 0 AND NOT (price_usd::VARCHAR ILIKE '%nan')
 )
 SELECT symbol, name, price_usd, market_cap, volume_24h, price_change, rank, fdv, snapshot_date, ingested_at,
        market_cap_category

@@ -5,7 +5,7 @@ amap AS (SELECT * FROM coin UNION ALL SELECT * FROM tick),
 bars AS (
   SELECT coalesce(amap.canonical, upper(b.symbol)) AS symbol, b.*  EXCLUDE (symbol)
   FROM minute_bars b LEFT JOIN amap ON amap.alias = upper(b.symbol)
-  WHERE b.symbol IS NOT NULL AND price_usd > 0 AND NOT isnan(price_usd)
+  WHERE b.symbol IS NOT NULL AND price_usd > 0 AND NOT (price_usd::VARCHAR ILIKE '%nan')
 ),
 agg AS (
   SELECT symbol, date_trunc('hour', event_timestamp::TIMESTAMP) AS window_hour,
@@ -25,7 +25,7 @@ c AS (
          CASE WHEN regexp_full_match(candle_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
               THEN try_cast(candle_time AS TIMESTAMP) END AS ts
   FROM ohlc_candles x LEFT JOIN amap ON amap.alias = upper(x.symbol)
-  WHERE x.symbol IS NOT NULL AND close > 0 AND NOT isnan(close)
+  WHERE x.symbol IS NOT NULL AND close > 0 AND NOT (close::VARCHAR ILIKE '%nan')
 ),
 daily AS (
 SELECT symbol, CAST(ts AS DATE) AS candle_date,
