@@ -40,19 +40,21 @@ PRICE_MART_COLUMNS = STG_STREAM_COLUMNS + [
     "market_cap_category",
 ]
 
+
 # Order that picks one snapshot per asset: newest date, newest load, then the
 # largest measures, then the smallest name, so the choice is deterministic.
-SNAPSHOT_PREFERENCE = [
-    F.col("snapshot_date").desc_nulls_last(),
-    F.col("ingested_at").desc_nulls_last(),
-    F.col("market_cap").desc_nulls_last(),
-    F.col("price_usd").desc_nulls_last(),
-    F.col("volume_24h").desc_nulls_last(),
-    F.col("fdv").desc_nulls_last(),
-    F.col("price_change").desc_nulls_last(),
-    F.col("rank").desc_nulls_last(),
-    F.col("name").asc_nulls_last(),
-]
+def snapshot_preference() -> list:
+    return [
+        F.col("snapshot_date").desc_nulls_last(),
+        F.col("ingested_at").desc_nulls_last(),
+        F.col("market_cap").desc_nulls_last(),
+        F.col("price_usd").desc_nulls_last(),
+        F.col("volume_24h").desc_nulls_last(),
+        F.col("fdv").desc_nulls_last(),
+        F.col("price_change").desc_nulls_last(),
+        F.col("rank").desc_nulls_last(),
+        F.col("name").asc_nulls_last(),
+    ]
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -70,7 +72,7 @@ def latest_market_snapshot(staged_snapshots: DataFrame, assets: DataFrame) -> Da
     of one asset compete). A newer snapshot with price 0 was dropped by staging,
     so the previous one wins."""
     canon = canonical_symbols(staged_snapshots, assets)
-    return first_per_key(canon, ["symbol"], SNAPSHOT_PREFERENCE).select(*STG_MARKET_COLUMNS)
+    return first_per_key(canon, ["symbol"], snapshot_preference()).select(*STG_MARKET_COLUMNS)
 
 
 def hourly_bar_rollup(staged_bars: DataFrame, assets: DataFrame | None = None) -> DataFrame:

@@ -14,18 +14,20 @@ from coinlake.operators.marts import first_per_key
 from coinlake.operators.staging import market_cap_category
 from coinlake.schemas import SNAPSHOT_COLUMNS
 
+
 # Which stored snapshot wins for one asset and date: the latest load (null is
 # oldest), then the larger measures, then the smaller name.
-MERGE_PREFERENCE = [
-    F.col("ingested_at").desc_nulls_last(),
-    F.col("price_usd").desc_nulls_last(),
-    F.col("market_cap").desc_nulls_last(),
-    F.col("volume_24h").desc_nulls_last(),
-    F.col("fdv").desc_nulls_last(),
-    F.col("price_change").desc_nulls_last(),
-    F.col("rank").desc_nulls_last(),
-    F.col("name").asc_nulls_last(),
-]
+def merge_preference() -> list:
+    return [
+        F.col("ingested_at").desc_nulls_last(),
+        F.col("price_usd").desc_nulls_last(),
+        F.col("market_cap").desc_nulls_last(),
+        F.col("volume_24h").desc_nulls_last(),
+        F.col("fdv").desc_nulls_last(),
+        F.col("price_change").desc_nulls_last(),
+        F.col("rank").desc_nulls_last(),
+        F.col("name").asc_nulls_last(),
+    ]
 
 
 def merge_market_snapshots(*batches: DataFrame) -> DataFrame:
@@ -36,10 +38,11 @@ def merge_market_snapshots(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         rows = rows.unionByName(b.select(*SNAPSHOT_COLUMNS))
     rows = rows.withColumn("symbol", F.upper("symbol"))
-    return first_per_key(rows, ["symbol", "snapshot_date"], MERGE_PREFERENCE).select(*SNAPSHOT_COLUMNS)
+    return first_per_key(rows, ["symbol", "snapshot_date"], merge_preference()).select(*SNAPSHOT_COLUMNS)
 
 
-DAILY_PREFERENCE = [F.col("ingested_at").desc_nulls_last(), F.col("market_cap").desc_nulls_last()] + MERGE_PREFERENCE[1:]
+def daily_preference() -> list:
+    return [F.col("ingested_at").desc_nulls_last(), F.col("market_cap").desc_nulls_last()] + merge_preference()[1:]
 
 
 def daily_prices(merged: DataFrame, assets: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def daily_prices(merged: DataFrame, assets: DataFrame) -> DataFrame:
     priced = merged.where(positive_price(F.col("price_usd")))
     canon = canonical_symbols(priced, assets)
     dated = canon.withColumn("snapshot_date", strict_date(F.col("snapshot_date")))
-    return first_per_key(dated, ["symbol", "snapshot_date"], DAILY_PREFERENCE)
+    return first_per_key(dated, ["symbol", "snapshot_date"], daily_preference())
 
 
 def daily_returns(daily: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from coinlake import schemas
 
 from coinlake.operators import analytics, candles, marts, reports, snapshots, staging, ticks, trades
 from coinlake.operators import ingest as ingest_ops
-from coinlake.operators import quality
+from coinlake.operators import quality, regimes
 from coinlake.plans import ingest as ingest_jobs
 from coinlake.plans import transform, upserts
 from coinlake.plans import refresh
@@ -460,3 +460,25 @@ def stream_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliveries of the trade frame stream (one-hour memory)."""
     out, ckpt = _stream_dirs(spark, "stream_dedupe_trades")
     return sjobs.stream_dedupe_trades(spark, table_stream(spark, data_dir, "trade_frames"), out, ckpt)
+
+
+# ---------------------------------------------------------------- models
+def _volatility_mart(t: Tables) -> DataFrame:
+    return refresh.build_volatility_mart(
+        staging.stg_stream_prices(t.minute_bars), staging.stg_ohlc_candles(t.ohlc_candles), t.assets
+    )
+
+
+def volatility_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset-hours clustered into four volatility regimes."""
+    return regimes.volatility_regimes(_volatility_mart(Tables(spark, data_dir)))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour volatility forecast per asset, with hold-out errors."""
+    return regimes.volatility_forecast(_volatility_mart(Tables(spark, data_dir)))
+
+
+def volatility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly volatility mart's rows (a full build, not stored)."""
+    return _volatility_mart(Tables(spark, data_dir))

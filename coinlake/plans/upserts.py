@@ -17,7 +17,7 @@ from coinlake import schemas
 from coinlake.operators.candles import merge_ohlc_candles
 from coinlake.operators.snapshots import merge_market_snapshots
 from coinlake.session import checkpoint_root
-from coinlake.sources.sinks import table_exists
+from coinlake.sources.sinks import table_exists, writer_tasks
 
 
 def _upsert(spark: SparkSession, batch: DataFrame, path: str, schema, merge, part_col: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _upsert(spark: SparkSession, batch: DataFrame, path: str, schema, merge, par
         merged = merge(batch)
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(part_col)
+        merged.repartition(writer_tasks(merged), part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
@@ -68,7 +68,7 @@ def upsert_candles(spark: SparkSession, batch: DataFrame, path: str) -> DataFram
         merged = merge_ohlc_candles(batch)
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition("snapshot_date")
+        merged.repartition(writer_tasks(merged), "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")

@@ -38,6 +38,15 @@ def with_hour_partition(df: DataFrame, time_col: str, part_col: str) -> DataFram
     return df.withColumn(part_col, F.date_format(F.date_trunc("hour", F.col(time_col)), HOUR_FOLDER_FORMAT))
 
 
+def writer_tasks(df: DataFrame) -> int:
+    """Tasks for a partitioned write: at least the shuffle width, and at
+    least four per core, fixed so adaptive execution does not merge a
+    many-folder write into a handful of tasks that open files one by one."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
 def write_hour_partitioned(
     df: DataFrame, path: str, time_col: str, part_col: str, cluster_by: str = "symbol", replace_all: bool = False
 ) -> None:
@@ -48,7 +57,7 @@ def write_hour_partitioned(
     ``df`` are replaced and every other stored partition is untouched.
     """
     out = with_hour_partition(df, time_col, part_col)
-    out = out.repartition(part_col).sortWithinPartitions(part_col, cluster_by)
+    out = out.repartition(writer_tasks(out), part_col).sortWithinPartitions(part_col, cluster_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
@@ -60,7 +69,7 @@ def write_hour_partitioned(
 def write_date_folders(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:
     """Write one folder per date; a rerun replaces only the dates it writes."""
     (
-        df.repartition(date_col)
+        df.repartition(writer_tasks(df), date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)

@@ -16,6 +16,7 @@ from coinlake.functions.symbols import asset_aliases, bounded_broadcast, canonic
 from coinlake.operators import marts, staging, ticks
 from coinlake.operators.marts import HOURLY_COLUMNS
 from coinlake.operators.reports import direction
+from coinlake.sources.sinks import writer_tasks
 from coinlake.streaming.runner import drain
 
 # Delay after which an event-time window is final.
@@ -48,7 +49,9 @@ def stream_minute_bars(spark: SparkSession, messages: DataFrame, out: str, check
         F.min_by("price_usd", "msg_id").alias("open_price"), F.max_by("price_usd", "msg_id").alias("close_price"),
         F.count(F.lit(1)).alias("record_count"),
     )
-    bars = _hour_folders(ticks.bar_format(agg), "window_end")
+    # One writer per hour folder: without the exchange every state partition
+    # would write its own file into every hour it holds.
+    bars = _hour_folders(ticks.bar_format(agg), "window_end").repartition("year", "month", "day", "hour")
     stats = drain(
         bars.writeStream.format("json").outputMode("append").partitionBy("year", "month", "day", "hour")
         .option("path", out), checkpoint,
@@ -128,7 +131,7 @@ def load_bar_files(spark: SparkSession, json_root: str, out: str, rejects: str,
         )
         # Each micro-batch writes its own folder, replaced on re-execution,
         # so a retried batch never duplicates rows.
-        (good.repartition("hour_partition").sortWithinPartitions("hour_partition", "symbol")
+        (good.repartition(writer_tasks(good), "hour_partition").sortWithinPartitions("hour_partition", "symbol")
          .write.mode("overwrite").partitionBy("hour_partition").parquet(f"{out}/batch={batch_id}"))
         batch.where(~F.col("__ok")).drop("__ok").write.mode("overwrite").json(f"{rejects}/batch={batch_id}")
         batch.unpersist()
@@ -223,7 +226,7 @@ def stream_enriched_bars(spark: SparkSession, bars: DataFrame, latest: DataFrame
     the hour-partitioned price mart."""
     rows = marts.price_mart(staging.stg_stream_prices(bars), latest, assets).withColumn(
         "hour_partition", F.date_format(F.date_trunc("hour", "event_timestamp"), "yyyy-MM-dd'T'HH")
-    )
+    ).repartition("hour_partition")
     drain(rows.writeStream.format("parquet").outputMode("append").partitionBy("hour_partition")
           .option("path", out), checkpoint)
     return spark.read.parquet(out).select(*marts.PRICE_MART_COLUMNS)
