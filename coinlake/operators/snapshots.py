@@ -193,3 +193,22 @@ def duplicate_snapshot_report(snapshots: DataFrame) -> DataFrame:
         "symbol", "snapshot_date", "row_count", "loads",
         (F.col("row_count") - F.col("__distinct_rows")).alias("identical_extra_rows"),
     )
+
+
+def lane_price_divergence(daily: DataFrame, staged_bars: DataFrame, assets: DataFrame) -> DataFrame:
+    """Cross-lane price check: each deduplicated daily snapshot price against
+    the stream's last bar price of that UTC day for the same asset. Bars are
+    reduced to one row per asset and day before the join."""
+    bars = canonical_symbols(staged_bars, assets)
+    last = bars.groupBy("symbol", F.to_date("event_timestamp").alias("snapshot_date")).agg(
+        F.max(F.struct("event_timestamp", "record_count", "price_usd")).alias("__b")
+    )
+    joined = daily.select("symbol", "snapshot_date", F.col("price_usd").alias("snapshot_price")).join(
+        last, ["symbol", "snapshot_date"], "left"
+    )
+    bar_price = F.col("__b.price_usd")
+    return joined.select(
+        "symbol", "snapshot_date", "snapshot_price",
+        F.col("__b.event_timestamp").alias("last_bar_time"), bar_price.alias("bar_price"),
+        (F.try_divide(F.col("snapshot_price") - bar_price, bar_price) * 100).alias("divergence_pct"),
+    )

@@ -482,3 +482,9 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volatility mart's rows (a full build, not stored)."""
     return _volatility_mart(Tables(spark, data_dir))
+
+
+def lane_price_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily snapshot prices against the stream's last bar price that day."""
+    t = Tables(spark, data_dir)
+    return snapshots.lane_price_divergence(_daily(t), staging.stg_stream_prices(t.minute_bars), t.assets)
