@@ -142,7 +142,8 @@ def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks a 10-second-watermark minute-bar stream would drop, per symbol."""
-    return ticks.late_tick_report(ticks.valid_ticks(Tables(spark, data_dir).tick_messages))
+    messages = Tables(spark, data_dir).tick_messages
+    return ticks.late_tick_report(ticks.valid_ticks(messages), messages=messages)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

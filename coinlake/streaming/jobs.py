@@ -140,16 +140,29 @@ def load_bar_files(spark: SparkSession, json_root: str, out: str, rejects: str,
     return spark.read.schema(schemas.nullable(schemas.MINUTE_BARS)).parquet(out).select(*schemas.BAR_COLUMNS)
 
 
-def _upsert_keyed(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path``."""
+def _upsert_keyed(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
+                  partition_by: str | None = None) -> None:
+    """Replace the rows of ``batch``'s keys in the table at ``path``.
+
+    With ``partition_by`` only the partitions the batch touches are read and
+    rewritten (dynamic overwrite); the merged rows are checkpointed first so
+    the write does not read the files it replaces. Re-running a batch gives
+    the same table."""
     from coinlake.sources.sinks import table_exists
 
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(batch.schema).parquet(path)
+        if partition_by:
+            stored = stored.join(batch.select(partition_by).distinct(), partition_by, "left_semi")
         merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
     else:
         merged = batch
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    merged = merged.checkpoint(eager=True)
+    if partition_by:
+        (merged.repartition(writer_tasks(merged), partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+    else:
+        merged.write.mode("overwrite").parquet(path)
 
 
 def stream_latest_prices(spark: SparkSession, bars: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -212,8 +225,8 @@ def stream_hourly_volatility(spark: SparkSession, bars: DataFrame, assets: DataF
             marts.round_half_away(marts.safe_ratio(rng, F.col("hourly_avg_price")) * 100, 4).alias(
                 "hourly_range_pct"),
             "window_count", "hourly_avg_price", "hourly_low", "hourly_high",
-        )
-        _upsert_keyed(spark, rows, out, ["symbol", "window_hour"])
+        ).withColumn("day_partition", F.date_format("window_hour", "yyyy-MM-dd"))
+        _upsert_keyed(spark, rows, out, ["symbol", "window_hour"], partition_by="day_partition")
 
     drain(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return spark.read.parquet(out).select(*HOURLY_COLUMNS)
