@@ -43,13 +43,13 @@ def _key(row):
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
+            out.append((0, 0.0, ""))
         elif isinstance(v, float) and math.isnan(v):
-            out.append((2, ""))
-        elif isinstance(v, (int, float)):
-            out.append((1, f"{float(v):+.6e}"))
+            out.append((2, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, float(v), ""))
         else:
-            out.append((1, str(v)))
+            out.append((1, 0.0, str(v)))
     return out
 
 
