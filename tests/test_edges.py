@@ -205,3 +205,21 @@ def test_impossible_snapshot_date_fails(spark):
     df = snaps(spark, [dict(symbol="BTC", price_usd=1.0, snapshot_date="2026-13-45")])
     with pytest.raises(Exception):
         staging.stg_market_snapshots(df).collect()
+
+
+def test_tick_text_round_trips(spark, small_dir):
+    from coinlake.plans import queries as q
+
+    out = q.trade_frames_to_ticks(spark, small_dir)
+    back = out.select(
+        "symbol", "price_usd", "event_timestamp",
+        F.from_json("value", "symbol string, price_usd double, event_timestamp string").alias("j"),
+    ).select("*", F.col("j.event_timestamp").try_cast("timestamp").alias("ts"))
+    bad = back.where(
+        (F.col("j.symbol") != F.col("symbol")) | (F.col("j.price_usd") != F.col("price_usd"))
+        | (F.col("ts") != F.col("event_timestamp")) | F.col("ts").isNull()
+    )
+    assert out.count() > 0 and bad.count() == 0
+    keys = out.select(F.json_object_keys("value").alias("k")).distinct().collect()
+    assert {tuple(sorted(r.k)) for r in keys} == {("event_timestamp", "price_usd", "symbol")}
+    assert out.where(~F.col("value").contains("+00:00")).count() == 0
