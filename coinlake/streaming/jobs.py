@@ -280,37 +280,55 @@ def stream_quality_counts(spark: SparkSession, bars: DataFrame, assets: DataFram
 
 # ---------------------------------------------------------------- trade frames
 _DEDUPE_OUT = "frame_id long, received_at timestamp, value string"
-_DEDUPE_STATE = "last_seen timestamp"
+_DEDUPE_STATE = "seen map<string,timestamp>"
 
 
 def stream_dedupe_trades(spark: SparkSession, frames: DataFrame, out: str, checkpoint: str,
-                         memory: str = "1 hour") -> DataFrame:
+                         memory: str = "1 hour", buckets: int = 256) -> DataFrame:
     """First deliveries of the live frame feed: a frame is dropped when an
     earlier-arriving frame with identical text arrived at most ``memory``
-    before it. State per text is the last arrival time, dropped once the
-    arrival-time watermark has moved ``memory`` past it."""
+    before it.
+
+    Texts are spread over ``buckets`` state groups by hash; each group keeps
+    the last arrival time of every text it saw within the memory, and one
+    vectorised call per group and micro-batch decides its rows. Entries are
+    dropped once the arrival-time watermark is ``memory`` past them, so state
+    holds about one hour of distinct texts."""
     horizon = pd.Timedelta(memory)
 
     def step(key, pdfs, state):
+        seen = dict(state.get[0]) if state.exists and state.get[0] is not None else {}
         if state.hasTimedOut:
+            seen = {}
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        if len(batch):
+            batch = batch.sort_values(["value", "received_at", "frame_id"], kind="mergesort")
+            t = pd.to_datetime(batch["received_at"])
+            prev = t.groupby(batch["value"]).shift()
+            carried = batch["value"].map(lambda v: seen.get(v))
+            prev = prev.fillna(pd.to_datetime(carried))
+            keep = prev.isna() | ((t - prev) > horizon)
+            kept = batch[keep.to_numpy()]
+            last = t.groupby(batch["value"]).max()
+            for value, when in last.items():
+                seen[value] = when.to_pydatetime()
+            if len(kept):
+                yield kept[["frame_id", "received_at", "value"]]
+        wm = state.getCurrentWatermarkMs()
+        if wm and wm > 0:
+            limit = pd.Timestamp(wm, unit="ms") - horizon
+            seen = {v: w for v, w in seen.items() if pd.Timestamp(w) >= limit}
+        if seen:
+            state.update((seen,))
+            newest = max(pd.Timestamp(w) for w in seen.values())
+            state.setTimeoutTimestamp(int((newest + horizon).timestamp() * 1000) + 1)
+        else:
             state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        keep = []
-        for pdf in pdfs:
-            for row in pdf.sort_values(["received_at", "frame_id"]).itertuples(index=False):
-                t = pd.Timestamp(row.received_at)
-                if last is None or t - pd.Timestamp(last) > horizon:
-                    keep.append((row.frame_id, row.received_at, row.value))
-                last = t
-        state.update((last.to_pydatetime() if hasattr(last, "to_pydatetime") else last,))
-        state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + int(horizon.total_seconds() * 1000))
-        if keep:
-            yield pd.DataFrame(keep, columns=["frame_id", "received_at", "value"])
 
     firsts = (
         frames.withWatermark("received_at", memory)
-        .groupBy("value")
+        .withColumn("__bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+        .groupBy("__bucket")
         .applyInPandasWithState(step, _DEDUPE_OUT, _DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     drain(firsts.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
