@@ -239,16 +239,16 @@ def bars_vs_ticks(stored_bars: DataFrame, recomputed: DataFrame) -> DataFrame:
     stored = stored_bars.where(F.col("window_start").isNotNull()).select(*BAR_COLUMNS).dropDuplicates()
     rec = recomputed.select("symbol", "window_start", F.col("record_count").alias("recomputed_ticks"),
                             F.col("close_price").alias("__rclose"))
+    # A key's distinct stored rows are few (a replayed or restarted stream),
+    # so their close prices travel as a small set and one join suffices.
     side = stored.groupBy("symbol", "window_start").agg(
         F.count(F.lit(1)).alias("stored_bars"),
         F.sum(F.coalesce("record_count", F.lit(0))).alias("stored_ticks"),
+        F.collect_set("close_price").alias("__closes"),
     )
-    close_hit = (
-        stored.join(rec, ["symbol", "window_start"])
-        .groupBy("symbol", "window_start")
-        .agg(F.max(F.coalesce(F.col("close_price") == F.col("__rclose"), F.lit(False))).alias("__hit"))
+    both = side.join(rec, ["symbol", "window_start"], "full").withColumn(
+        "__hit", F.array_contains(F.col("__closes"), F.col("__rclose"))
     )
-    both = side.join(rec, ["symbol", "window_start"], "full").join(close_hit, ["symbol", "window_start"], "left")
     status = (
         F.when(F.col("stored_bars").isNull(), "missing_stored")
         .when(F.col("recomputed_ticks").isNull(), "missing_ticks")
