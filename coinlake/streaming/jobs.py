@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from coinlake import schemas
-from coinlake.functions.numeric import exact_mean
+from coinlake.functions.numeric import exact_mean, round_half_away, safe_ratio
 from coinlake.functions.symbols import asset_aliases, bounded_broadcast, canonical_symbols
 from coinlake.operators import marts, staging, ticks
 from coinlake.operators.marts import HOURLY_COLUMNS
@@ -111,6 +111,38 @@ def land_tick_topic(spark: SparkSession, messages: DataFrame, out: str, checkpoi
     return spark.read.parquet(out).select("topic_partition", "topic_offset", "msg_key", "value", "published_at")
 
 
+def publish_ticks(spark: SparkSession, frames: DataFrame, assets: DataFrame, out: str, checkpoint: str,
+                  now=None, kafka_servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Landed trade frames, streamed, published as keyed JSON ticks.
+
+    Each micro-batch is parsed once; usable frames become ``key``/``value``
+    ticks (keyed by symbol) and dropped frames are counted by reason. With
+    ``kafka_servers`` and ``topic`` the ticks go to that topic; otherwise to
+    ``out/ticks``. Counts go to ``out/drop_counts``. A batch writes folders
+    named by its id and replaces them when retried, so a restart from the
+    checkpoint neither loses nor repeats ticks. Returns the published ticks
+    when they were written to folders."""
+    from coinlake.operators import trades
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        parsed = trades.parse_trade_frames(batch, assets).persist()
+        ticks_df = trades.ticks_from_parsed(parsed, now)
+        if kafka_servers and topic:
+            (ticks_df.select("key", "value").write.format("kafka")
+             .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
+        else:
+            ticks_df.write.mode("overwrite").parquet(f"{out}/ticks/batch={batch_id}")
+        (parsed.where(F.col("reason").isNotNull()).groupBy("reason").count()
+         .write.mode("overwrite").parquet(f"{out}/drop_counts/batch={batch_id}"))
+        parsed.unpersist()
+
+    drain(frames.writeStream.foreachBatch(publish), checkpoint)
+    if kafka_servers and topic:
+        return spark.createDataFrame([], "seq long, symbol string, price_usd double, event_timestamp timestamp, "
+                                         "key string, value string")
+    return spark.read.parquet(f"{out}/ticks").select("seq", "symbol", "price_usd", "event_timestamp", "key", "value")
+
+
 # ---------------------------------------------------------------- bar streams
 def load_bar_files(spark: SparkSession, json_root: str, out: str, rejects: str, checkpoint: str) -> DataFrame:
     """Load landed bar JSON-lines files (any folder depth under
@@ -222,7 +254,7 @@ def stream_hourly_volatility(spark: SparkSession, bars: DataFrame, assets: DataF
         rng = F.col("hourly_high") - F.col("hourly_low")
         rows = batch.select(
             "symbol", F.col("w.start").alias("window_hour"), "avg_price_stddev", rng.alias("hourly_range"),
-            marts.round_half_away(marts.safe_ratio(rng, F.col("hourly_avg_price")) * 100, 4).alias(
+            round_half_away(safe_ratio(rng, F.col("hourly_avg_price")) * 100, 4).alias(
                 "hourly_range_pct"),
             "window_count", "hourly_avg_price", "hourly_low", "hourly_high",
         ).withColumn("day_partition", F.date_format("window_hour", "yyyy-MM-dd"))

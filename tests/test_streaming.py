@@ -113,3 +113,24 @@ def test_trade_burst_stream_matches_batch(spark, small_dir, scratch):
     streamed = jobs.trade_bursts(spark, stream, f"{scratch}/out", f"{scratch}/ckpt")
     batch = trades.trade_bursts(ticks)
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
+
+
+def test_tick_publisher_matches_batch_and_survives_restart(spark, small_dir, scratch):
+    from coinlake.operators import trades
+    from coinlake.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    frames = t.trade_frames
+    frames.where(F.col("received_at") < "2026-03-15").write.parquet(f"{scratch}/landed/a")
+
+    def stream():
+        return spark.readStream.schema(schemas.nullable(schemas.TRADE_FRAMES)).parquet(f"{scratch}/landed/*")
+
+    jobs.publish_ticks(spark, stream(), t.assets, f"{scratch}/out", f"{scratch}/ckpt")
+    frames.where(F.col("received_at") >= "2026-03-15").write.parquet(f"{scratch}/landed/b")
+    published = jobs.publish_ticks(spark, stream(), t.assets, f"{scratch}/out", f"{scratch}/ckpt")
+    batch = trades.trade_frames_to_ticks(frames, t.assets)
+    assert sorted(published.collect()) == sorted(batch.collect())
+    drops = spark.read.parquet(f"{scratch}/out/drop_counts").groupBy("reason").agg(F.sum("count").alias("n"))
+    expected = trades.trade_frame_rejects(frames, t.assets).groupBy("reason").count()
+    assert sorted((r.reason, r.n) for r in drops.collect()) == sorted((r.reason, r["count"]) for r in expected.collect())
