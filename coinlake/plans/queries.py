@@ -407,7 +407,8 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table streamed into final one-minute bars (JSON lines)."""
     out, ckpt = _stream_dirs(spark, "stream_minute_bars")
-    return sjobs.stream_minute_bars(spark, table_stream(spark, data_dir, "tick_messages"), out, ckpt)
+    return sjobs.stream_minute_bars(spark, table_stream(spark, data_dir, "tick_messages"), out, ckpt,
+                                    report=ckpt + "_late_ticks")
 
 
 def sliding_avg_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,13 @@ def _tick_windows(messages: DataFrame, size: str, slide: str | None = None):
 
 
 # ---------------------------------------------------------------- tick streams
-def stream_minute_bars(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_minute_bars(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
+                       report: str | None = None) -> DataFrame:
     """Final one-minute bars from a tick stream under a 10-second watermark,
     appended as JSON lines in ``year/month/day/hour`` folders of the window
-    end. A tick whose window was already emitted is dropped and counted."""
+    end. A tick whose window was already emitted is dropped and counted: each
+    run appends its input and late-dropped tick counts to ``report`` (a
+    Parquet table) when given, and logs them."""
     agg = _tick_windows(messages, "1 minute").agg(
         F.avg("price_usd").alias("avg_price"), F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"), F.stddev_pop("price_usd").alias("price_stddev"),
@@ -56,7 +59,10 @@ def stream_minute_bars(spark: SparkSession, messages: DataFrame, out: str, check
         bars.writeStream.format("json").outputMode("append").partitionBy("year", "month", "day", "hour")
         .option("path", out), checkpoint,
     )
-    spark.conf.set("coinlake.last_stream_dropped_late", str(stats["dropped_late"]))
+    if report:
+        spark.createDataFrame(
+            [(stats["input_rows"], stats["dropped_late"])], "input_rows long, dropped_late long"
+        ).withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(report)
     return spark.read.schema(schemas.nullable(schemas.MINUTE_BARS)).json(out).select(*ticks.BAR_COLUMNS)
 
 

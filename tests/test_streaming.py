@@ -32,10 +32,11 @@ def test_watermark_steps(spark, scratch):
         ticks = [("bitcoin", p, f"2026-04-15T{t}Z") for p, t in step]
         tick_messages(spark, ticks, start_id=seq).write.parquet(f"{src}/step{i}")
         seq += len(step)
-        emitted = jobs.stream_minute_bars(spark, _tick_stream(spark, f"{src}/*"), out, ckpt)
+        report = os.path.join(scratch, f"report{i}")
+        emitted = jobs.stream_minute_bars(spark, _tick_stream(spark, f"{src}/*"), out, ckpt, report=report)
         assert emitted.count() == expected_bars[i], f"after step {i + 1}"
-        if i == 4:
-            assert spark.conf.get("coinlake.last_stream_dropped_late") == "1"
+        dropped = spark.read.parquet(report).first().dropped_late
+        assert dropped == (1 if i == 4 else 0), f"after step {i + 1}"
     got = {r.window_end: r for r in emitted.collect()}
     first = got[ts("2026-04-15T10:01:00")]
     assert (first.open_price, first.close_price, first.record_count) == (10, 12, 3)
