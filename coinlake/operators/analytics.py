@@ -17,19 +17,19 @@ from coinlake.schemas import BAR_COLUMNS
 
 
 # ---------------------------------------------------------------- series helpers
-def series_previous(df: DataFrame, key: str, ts: str, values: list[str]) -> DataFrame:
+def series_previous(df: DataFrame, key: str, ts: str, values: list[str], bucket: str = "day") -> DataFrame:
     """Add ``prev_<ts>`` and ``prev_<v>`` for each value: the row at the
     key's next earlier ``ts`` (rows must be unique per key and ``ts``).
 
-    The series is cut by key and UTC day, so no task holds a key's whole
-    history; a day's first row takes its predecessor from a one-row-per-day
-    summary of the days before."""
-    day = F.to_date(F.col(ts))
+    The series is cut by key and UTC ``bucket`` (``day`` or ``hour``), so no
+    task holds a key's whole history; a bucket's first row takes its
+    predecessor from a one-row-per-bucket summary of the buckets before."""
+    cut = F.date_trunc(bucket, F.col(ts))
     w = Window.partitionBy(key, "__day").orderBy(ts)
-    inner = df.withColumn("__day", day)
+    inner = df.withColumn("__day", cut)
     for c in [ts] + values:
         inner = inner.withColumn(f"prev_{c}", F.lag(c).over(w))
-    last = df.groupBy(key, day.alias("__day")).agg(F.max(F.struct(ts, *values)).alias("__last"))
+    last = df.groupBy(key, cut.alias("__day")).agg(F.max(F.struct(ts, *values)).alias("__last"))
     carry = last.select(key, "__day", F.lag("__last").over(Window.partitionBy(key).orderBy("__day")).alias("__carry"))
     out = inner.join(carry, [key, "__day"], "left").withColumn("__first", F.col(f"prev_{ts}").isNull())
     for c in [ts] + values:
