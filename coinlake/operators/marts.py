@@ -67,11 +67,11 @@ def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def latest_market_snapshot(staged_snapshots: DataFrame, assets: DataFrame) -> DataFrame:
+def latest_market_snapshot(staged_snapshots: DataFrame, assets: DataFrame | None) -> DataFrame:
     """Newest staged snapshot per canonical symbol (ticker and full-name rows
-    of one asset compete). A newer snapshot with price 0 was dropped by staging,
-    so the previous one wins."""
-    canon = canonical_symbols(staged_snapshots, assets)
+    of one asset compete; with ``assets`` None, per label as staged). A newer
+    snapshot with price 0 was dropped by staging, so the previous one wins."""
+    canon = canonical_symbols(staged_snapshots, assets) if assets is not None else staged_snapshots
     return first_per_key(canon, ["symbol"], snapshot_preference()).select(*STG_MARKET_COLUMNS)
 
 
@@ -127,10 +127,14 @@ def volatility_mart(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     return joined.withColumn("composite_volatility_score", score).select(*VOLATILITY_COLUMNS)
 
 
-def price_mart(staged_bars: DataFrame, latest: DataFrame, assets: DataFrame) -> DataFrame:
+def price_mart(staged_bars: DataFrame, latest: DataFrame, assets: DataFrame | None) -> DataFrame:
     """Every staged bar with its asset's latest snapshot columns (null without
-    a match). The newest snapshot enriches every bar, old ones included."""
-    keyed = canonical_symbols(staged_bars, assets, out="__key")
+    a match). The newest snapshot enriches every bar, old ones included. With
+    ``assets`` None the join uses the staged labels as they are."""
+    if assets is not None:
+        keyed = canonical_symbols(staged_bars, assets, out="__key")
+    else:
+        keyed = staged_bars.withColumn("__key", F.col("symbol"))
     snap = latest.select(
         F.col("symbol").alias("__key"), "name", "market_cap", "volume_24h",
         F.col("price_change").alias("daily_price_change_pct"),

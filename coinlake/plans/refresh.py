@@ -22,30 +22,33 @@ def _since(as_of, hours: int):
 
 def refresh_price_mart(
     bars: DataFrame, snapshots: DataFrame, assets: DataFrame, path: str, as_of=None, full_refresh: bool = False,
-    lookback_hours: int = PRICE_LOOKBACK_HOURS,
+    lookback_hours: int = PRICE_LOOKBACK_HOURS, symbol_match: str = "canonical",
 ) -> DataFrame:
     """Build the price mart at ``path`` (first run, no ``as_of`` or
     ``full_refresh``), or rebuild the hour partitions from the hour holding
     ``as_of - lookback_hours`` onward from all bars in them. Returns the
-    stored table."""
+    stored table. ``symbol_match="literal"`` joins bars and snapshots on the
+    upper-cased labels as they are, without resolving tickers and coin ids
+    to one asset."""
     spark = bars.sparkSession
     staged = stg_stream_prices(bars)
-    latest = marts.latest_market_snapshot(stg_market_snapshots(snapshots), assets)
+    lookup = _lookup(assets, symbol_match)
+    latest = marts.latest_market_snapshot(stg_market_snapshots(snapshots), lookup)
     full = as_of is None or full_refresh or not table_exists(spark, path)
     if not full:
         staged = staged.where(F.col("event_timestamp") >= _since(as_of, lookback_hours))
-    rows = marts.price_mart(staged, latest, assets)
+    rows = marts.price_mart(staged, latest, lookup)
     write_hour_partitioned(rows, path, "event_timestamp", PARTITION_COLUMN, replace_all=full)
     return read_back(spark, path).select(*marts.PRICE_MART_COLUMNS)
 
 
 def refresh_volatility_mart(
     bars: DataFrame, candles: DataFrame, assets: DataFrame, path: str, as_of=None, full_refresh: bool = False,
-    lookback_hours: int = VOLATILITY_LOOKBACK_HOURS,
+    lookback_hours: int = VOLATILITY_LOOKBACK_HOURS, symbol_match: str = "canonical",
 ) -> DataFrame:
     """Build the volatility mart at ``path`` or rebuild its hour partitions
     from the hour holding ``as_of - lookback_hours`` onward. Returns the
-    stored table."""
+    stored table. ``symbol_match`` is as for :func:`refresh_price_mart`."""
     spark = bars.sparkSession
     staged = stg_stream_prices(bars)
     candle_rows = stg_ohlc_candles(candles)
@@ -54,18 +57,29 @@ def refresh_volatility_mart(
         since = _since(as_of, lookback_hours)
         staged = staged.where(F.col("event_timestamp") >= since)
         candle_rows = candle_rows.where(F.col("candle_date") >= F.to_date(since))
-    rows = build_volatility_mart(staged, candle_rows, assets)
+    rows = build_volatility_mart(staged, candle_rows, assets, symbol_match)
     write_hour_partitioned(rows, path, "window_hour", PARTITION_COLUMN, replace_all=full)
     return read_back(spark, path).select(*marts.VOLATILITY_COLUMNS)
 
 
-def build_volatility_mart(staged_bars: DataFrame, staged_candles: DataFrame, assets: DataFrame) -> DataFrame:
+def build_volatility_mart(staged_bars: DataFrame, staged_candles: DataFrame, assets: DataFrame,
+                          symbol_match: str = "canonical") -> DataFrame:
     """The volatility mart's rows, without storing them."""
-    hourly = marts.hourly_bar_rollup(staged_bars, assets)
-    daily = marts.daily_candle_metrics(staged_candles, assets)
+    lookup = _lookup(assets, symbol_match)
+    hourly = marts.hourly_bar_rollup(staged_bars, lookup)
+    daily = marts.daily_candle_metrics(staged_candles, lookup)
     return marts.volatility_mart(hourly, daily)
 
 
+def _lookup(assets: DataFrame, symbol_match: str) -> DataFrame | None:
+    """The asset dictionary for canonical matching; None for literal labels."""
+    if symbol_match == "canonical":
+        return assets
+    if symbol_match == "literal":
+        return None
+    raise ValueError("symbol_match must be 'canonical' or 'literal'")
+
+
 def build_price_mart(bars: DataFrame, snapshots: DataFrame, assets: DataFrame) -> DataFrame:
     """The price mart's rows, without storing them."""
     latest = marts.latest_market_snapshot(stg_market_snapshots(snapshots), assets)

@@ -107,3 +107,17 @@ def test_hourly_rollup_uses_window_end_hour(spark):
     assert ("CARDANO", ts("2026-04-16T00:00")) in hours
     assert not any(s == "SOLANA" for s, _ in hours)
     assert staged.where(F.col("symbol") == "SOLANA").count() == 0
+
+
+def test_literal_labels_never_meet(spark):
+    """Matching labels as they are (bars say BITCOIN, candles BTC) leaves the
+    candle columns empty and the score equal to the range percentage."""
+    staged = staging.stg_stream_prices(_bars(spark))
+    mart = refresh.build_volatility_mart(staged, staging.stg_ohlc_candles(_candles(spark)), assets(spark),
+                                         symbol_match="literal")
+    rows = mart.collect()
+    assert len(rows) == 4
+    assert all(r.total_candles is None and r.avg_candle_range is None for r in rows)
+    scores = {(r.symbol, r.window_hour): r.composite_volatility_score for r in rows}
+    assert scores[("BITCOIN", ts("2026-04-15T10:00"))] == 3.9216
+    assert scores[("BITCOIN", ts("2026-04-15T11:00"))] == 3.7037
