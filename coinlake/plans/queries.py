@@ -7,6 +7,8 @@ shared checkpoint root and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ from coinlake.plans import ingest as ingest_jobs
 from coinlake.plans import transform, upserts
 from coinlake.plans import refresh
 from coinlake.session import run_folder
+from coinlake.sources.sinks import write_quarantine
 from coinlake.sources.tables import Tables
 from coinlake.streaming import jobs as sjobs
 from coinlake.streaming.runner import table_stream
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- staging
 def stg_stream_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +45,25 @@ def stg_ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stg_ohlc_candles(Tables(spark, data_dir).ohlc_candles)
 
 
+def _quarantined(spark: SparkSession, rejects: DataFrame, name: str) -> DataFrame:
+    """Write rejects to a fresh quarantine table, log counts per reason and
+    return the stored rows."""
+    path = run_folder(spark, name) + "/quarantine"
+    counts = write_quarantine(rejects, path)
+    for row in counts.collect():
+        log.info("%s: %d rows quarantined as %s", name, row["rows"], row["reason"])
+    return spark.read.schema(rejects.schema).parquet(path).select(*rejects.columns)
+
+
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows staging drops, with the reason."""
-    return staging.snapshot_rejects(Tables(spark, data_dir).market_snapshots)
+    """Snapshot rows staging drops, with the reason, written to quarantine."""
+    return _quarantined(spark, staging.snapshot_rejects(Tables(spark, data_dir).market_snapshots), "snapshot_rejects")
 
 
 def candle_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candle rows staging drops or cannot time, with the reason."""
-    return staging.candle_rejects(Tables(spark, data_dir).ohlc_candles)
+    """Candle rows staging drops or cannot time, with the reason, written to
+    quarantine."""
+    return _quarantined(spark, staging.candle_rejects(Tables(spark, data_dir).ohlc_candles), "candle_rejects")
 
 
 # ---------------------------------------------------------------- marts
@@ -136,8 +152,9 @@ def hourly_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tick messages that cannot become ticks, with the reason."""
-    return ticks.tick_rejects(Tables(spark, data_dir).tick_messages)
+    """Tick messages that cannot become ticks, with the reason, written to
+    quarantine."""
+    return _quarantined(spark, ticks.tick_rejects(Tables(spark, data_dir).tick_messages), "tick_rejects")
 
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +176,10 @@ def trade_frames_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade frames that cannot become ticks, with the reason."""
+    """Trade frames that cannot become ticks, with the reason, written to
+    quarantine."""
     t = Tables(spark, data_dir)
-    return trades.trade_frame_rejects(t.trade_frames, t.assets)
+    return _quarantined(spark, trades.trade_frame_rejects(t.trade_frames, t.assets), "trade_frame_rejects")
 
 
 def dedupe_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,9 +404,16 @@ def _models(t: Tables) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 62 declared rules over staging and full mart builds."""
+    """The 62 declared rules over staging and full mart builds, stored and
+    read back; failing rules are logged."""
     t = Tables(spark, data_dir)
-    return quality.quality_report(_models(t), t.assets)
+    path = run_folder(spark, "quality_report") + "/report"
+    quality.quality_report(_models(t), t.assets).write.mode("overwrite").parquet(path)
+    report = spark.read.parquet(path)
+    failed = report.where(~F.col("passed")).count()
+    if failed:
+        log.warning("%d data-quality rules failed; see %s", failed, path)
+    return report
 
 
 def daily_transform_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,19 @@ def upsert_candles(spark: SparkSession, batch: DataFrame, path: str) -> DataFram
         .parquet(path)
     )
     return spark.read.schema(schemas.nullable(schemas.OHLC_CANDLES)).parquet(path).select(*cols)
+
+
+def maintain_versions(spark: SparkSession, day: DataFrame, path: str) -> DataFrame:
+    """Fold one day of daily prices (``snapshots.daily_prices`` rows, all of
+    one date later than the stored history) into the version history at
+    ``path`` and return the stored history. The first call starts it."""
+    from coinlake.operators.snapshots import VERSION_COLUMNS, merge_day_into_versions, snapshot_versions
+
+    checkpoint_root(spark)
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path).select(*VERSION_COLUMNS)
+        merged = merge_day_into_versions(stored, day)
+    else:
+        merged = snapshot_versions(day)
+    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*VERSION_COLUMNS)

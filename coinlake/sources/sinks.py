@@ -88,3 +88,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
         reader = reader.schema(schema)
     return reader.parquet(path)
 
+
+
+def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
+    """Append reject rows (with a ``reason`` column) to the quarantine table
+    at ``path``, partitioned by reason, and return the per-reason counts of
+    this write."""
+    rejects.write.mode("append").partitionBy("reason").parquet(path)
+    spark = rejects.sparkSession
+    stored = spark.read.schema(rejects.schema).parquet(path)
+    return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -98,6 +98,16 @@ def test_version_history_merged_day_by_day(spark, small_dir):
     assert sorted(history.collect()) == full
 
 
+def test_stored_history_maintained_day_by_day(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    daily = snapshots.daily_prices(snapshots.merge_market_snapshots(t.market_snapshots), t.assets)
+    days = sorted(r[0] for r in daily.select("snapshot_date").distinct().collect())
+    stored = None
+    for d in days:
+        stored = upserts.maintain_versions(spark, daily.where(F.col("snapshot_date") == d), f"{scratch}/history")
+    assert sorted(stored.collect()) == sorted(snapshots.snapshot_versions(daily).collect())
+
+
 def test_staging_keeps_repeats(spark):
     rows = [_bar("bitcoin", "2026-04-15T10:00", 1.0)] * 2
     assert staging.stg_stream_prices(bars(spark, rows)).count() == 2
