@@ -116,3 +116,12 @@ def test_forecast_reports_holdout_errors(spark, small_dir):
     assert len({r.symbol for r in rows}) == len(rows)
     r = rows[0]
     assert r.holdout_hours > 0 and r.holdout_rmse >= 0 and r.persistence_rmse >= 0
+
+
+def test_forecast_beats_persistence_on_held_out_hours(spark, data_root):
+    import os
+
+    rows = q.volatility_forecast(spark, os.path.join(data_root, "sf0.01")).collect()
+    r = rows[0]
+    assert r.holdout_hours >= 20
+    assert r.holdout_rmse <= r.persistence_rmse
