@@ -68,6 +68,7 @@ def test_tick_validity(spark):
 
 
 def _markets(spark, body, status=200, date="2026-04-15"):
+    """A landed market fetch around a made-up body."""
     return spark.createDataFrame(
         [(1, date, ts("2026-04-16T06:00:00.123456"), status, body)],
         "response_id long, snapshot_date string, fetched_at timestamp, http_status int, body string",
@@ -91,6 +92,8 @@ def test_market_normalise_fills_missing(spark):
 
 
 def _candle_responses(spark, rows):
+    """Landed candle fetches built from (coin, status, body); every body used
+    with it is made up for the tests, including the corrupted ones."""
     return spark.createDataFrame(
         [(i + 1, coin, "2026-04-15", ts("2026-04-16T06:00:00"), status, body) for i, (coin, status, body) in
          enumerate(rows)],

@@ -66,6 +66,7 @@ def test_quality_report_has_every_rule(spark, small_dir):
 
 def test_each_rule_kind_can_fail(spark):
     a = assets(spark)
+    # Made-up staged bars, the second deliberately breaking several rules.
     bars = spark.createDataFrame(
         [("BITCOIN", 1.0, None, 1.0, 1.0, 0.0, 1.0, 1.0, 5, None, None, ts("2026-04-15T10:00"), None),
          ("NOPE", float("nan"), 1.0, 1.0, 1.0, 60000.0, 1.0, 1.0, 0, None, None, ts("2026-04-15T10:00"), None)],
