@@ -48,16 +48,23 @@ def writer_tasks(df: DataFrame) -> int:
 
 
 def write_hour_partitioned(
-    df: DataFrame, path: str, time_col: str, part_col: str, cluster_by: str = "symbol", replace_all: bool = False
+    df: DataFrame, path: str, time_col: str, part_col: str, cluster_by: str = "symbol", replace_all: bool = False,
+    files_per_hour: int = 1,
 ) -> None:
-    """Write ``df`` partitioned by the hour of ``time_col``, one file per hour
-    with rows ordered by ``cluster_by`` so Parquet row groups skip by symbol.
-
-    ``replace_all`` rewrites the table; otherwise only the hour partitions in
-    ``df`` are replaced and every other stored partition is untouched.
+    """Write ``df`` partitioned by the hour of ``time_col``, rows ordered by
+    ``cluster_by`` inside each file so Parquet row groups skip by symbol.
+
+    Each hour is written by ``files_per_hour`` tasks (symbols hashed across
+    them), one file each; raise it when an hour holds more than a task
+    should write. ``replace_all`` rewrites the table; otherwise only the hour
+    partitions in ``df`` are replaced and every other stored partition is
+    untouched.
     """
     out = with_hour_partition(df, time_col, part_col)
-    out = out.repartition(writer_tasks(out), part_col).sortWithinPartitions(part_col, cluster_by)
+    keys = [F.col(part_col)]
+    if files_per_hour > 1:
+        keys.append(F.pmod(F.xxhash64(F.col(cluster_by)), F.lit(files_per_hour)))
+    out = out.repartition(writer_tasks(out), *keys).sortWithinPartitions(part_col, cluster_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
