@@ -34,11 +34,6 @@ def is_object(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
 
 
-def is_array(doc: Column) -> Column:
-    """True when the parsed document is a JSON array."""
-    return F.try_variant_get(doc, "$", "array<variant>").isNotNull()
-
-
 def node(doc: Column, path: str) -> Column:
     """The value at ``path`` as a variant: SQL null when the key is absent,
     a variant null when the key holds JSON null."""
@@ -50,12 +45,6 @@ def present(doc: Column, path: str) -> Column:
     return node(doc, path).isNotNull()
 
 
-def is_null_value(doc: Column, path: str) -> Column:
-    """True when ``path`` is absent or holds JSON null."""
-    value = node(doc, path)
-    return value.isNull() | F.is_variant_null(value)
-
-
 def type_of(doc: Column, path: str) -> Column:
     """Type name of the value at ``path`` (``STRING``, ``BIGINT``, ``DOUBLE``,
     ``DECIMAL(p,s)``, ``OBJECT<...>``, ``VOID`` for JSON null); null if absent."""
