@@ -48,27 +48,46 @@ def hourly_closes(staged_bars: DataFrame) -> DataFrame:
 
 def hourly_log_returns(closes: DataFrame) -> DataFrame:
     """Add ``log_return`` = ln(close / close of the hour just before), null
-    when the symbol has no close in that hour. The hourly series per symbol is
-    bounded by the hours in the history, not by data volume."""
-    w = Window.partitionBy("symbol").orderBy("window_hour")
-    prev_hour = F.lag("window_hour").over(w)
-    prev_close = F.lag("close_price").over(w)
-    adjacent = prev_hour == F.col("window_hour") - F.make_dt_interval(hours=F.lit(1))
-    return closes.withColumn("log_return", F.when(adjacent, F.ln(F.col("close_price") / prev_close)))
+    when the symbol has no close in that hour. The previous hour is found by
+    an equi-join on (symbol, hour - 1), so no task holds a symbol's series."""
+    prev = closes.select(
+        "symbol",
+        (F.col("window_hour") + F.make_dt_interval(hours=F.lit(1))).alias("window_hour"),
+        F.col("close_price").alias("__prev_close"),
+    )
+    return closes.join(prev, ["symbol", "window_hour"], "left").select(
+        "symbol", "window_hour", "close_price",
+        F.ln(F.col("close_price") / F.col("__prev_close")).alias("log_return"),
+    )
 
 
 # ---------------------------------------------------------------- volatility
 def rolling_24h_volatility(staged_bars: DataFrame, hours: int = 24, min_returns: int = 12) -> DataFrame:
     """Rolling population stddev of hourly log returns over the last
     ``hours`` hours (the current one included), when at least
-    ``min_returns`` returns are defined."""
-    r = hourly_log_returns(hourly_closes(staged_bars)).withColumn("__t", F.unix_seconds("window_hour"))
-    w = Window.partitionBy("symbol").orderBy("__t").rangeBetween(-(hours - 1) * 3600, 0)
-    n = F.count("log_return").over(w)
-    return r.select(
+    ``min_returns`` returns are defined.
+
+    Each return is sent to the ``hours`` windows that contain it and every
+    window is a mergeable aggregate keyed by (symbol, hour), so the work
+    spreads over all symbol-hours instead of one sorted series per symbol."""
+    r = hourly_log_returns(hourly_closes(staged_bars))
+    spread = r.where(F.col("log_return").isNotNull()).select(
+        "symbol",
+        F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("__k"),
+        "window_hour", "log_return",
+    ).select(
+        "symbol",
+        (F.col("window_hour") + F.make_dt_interval(hours=F.col("__k"))).alias("window_hour"),
+        "log_return",
+    )
+    windows = spread.groupBy("symbol", "window_hour").agg(
+        F.count(F.lit(1)).alias("__n"), F.stddev_pop("log_return").alias("__sd")
+    )
+    n = F.coalesce(F.col("__n"), F.lit(0))
+    return r.join(windows, ["symbol", "window_hour"], "left").select(
         "symbol", "window_hour", "close_price", "log_return",
         n.cast("int").alias("n_returns"),
-        F.when(n >= min_returns, F.stddev_pop("log_return").over(w)).alias("vol_24h"),
+        F.when(n >= min_returns, F.col("__sd")).alias("vol_24h"),
     )
 
 
