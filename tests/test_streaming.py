@@ -135,3 +135,29 @@ def test_tick_publisher_matches_batch_and_survives_restart(spark, small_dir, scr
     drops = spark.read.parquet(f"{scratch}/out/drop_counts").groupBy("reason").agg(F.sum("count").alias("n"))
     expected = trades.trade_frame_rejects(frames, t.assets).groupBy("reason").count()
     assert sorted((r.reason, r.n) for r in drops.collect()) == sorted((r.reason, r["count"]) for r in expected.collect())
+
+
+def test_bar_streams_over_several_batches(spark, small_dir, scratch):
+    """Hourly statistics and quality counts kept by upserts across three
+    micro-batches equal the batch computations over all bars."""
+    from coinlake.operators import marts, staging
+    from coinlake.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    bars = t.minute_bars
+    cuts = ["2026-03-10", "2026-03-20"]
+    bars.where(F.col("event_timestamp") < cuts[0]).write.parquet(f"{scratch}/bars/a")
+    bars.where((F.col("event_timestamp") >= cuts[0]) & (F.col("event_timestamp") < cuts[1])).write.parquet(
+        f"{scratch}/bars/b")
+    bars.where(F.col("event_timestamp") >= cuts[1]).write.parquet(f"{scratch}/bars/c")
+
+    def stream():
+        return (spark.readStream.schema(schemas.nullable(schemas.MINUTE_BARS)).option("maxFilesPerTrigger", 1)
+                .parquet(f"{scratch}/bars/*"))
+
+    hourly = jobs.stream_hourly_volatility(spark, stream(), t.assets, f"{scratch}/hv", f"{scratch}/hv_ckpt")
+    expected = marts.hourly_bar_rollup(staging.stg_stream_prices(bars), t.assets)
+    assert sorted(hourly.collect()) == sorted(expected.collect())
+    counts = jobs.stream_quality_counts(spark, stream(), t.assets, f"{scratch}/qc", f"{scratch}/qc_ckpt")
+    assert counts.agg(F.sum("bars")).first()[0] == bars.count()
+    assert counts.count() == bars.select(F.upper("symbol")).distinct().count()
