@@ -41,9 +41,10 @@ PRICE_MART_COLUMNS = STG_STREAM_COLUMNS + [
 ]
 
 
-# Order that picks one snapshot per asset: newest date, newest load, then the
-# largest measures, then the smallest name, so the choice is deterministic.
 def snapshot_preference() -> list:
+    """Order that picks one snapshot per asset: newest date, newest load, then
+    the largest measures, then the smallest name, so the choice is
+    deterministic."""
     return [
         F.col("snapshot_date").desc_nulls_last(),
         F.col("ingested_at").desc_nulls_last(),

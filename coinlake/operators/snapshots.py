@@ -15,9 +15,9 @@ from coinlake.operators.staging import market_cap_category
 from coinlake.schemas import SNAPSHOT_COLUMNS
 
 
-# Which stored snapshot wins for one asset and date: the latest load (null is
-# oldest), then the larger measures, then the smaller name.
 def merge_preference() -> list:
+    """Which stored snapshot wins for one asset and date: the latest load (null
+    is oldest), then the larger measures, then the smaller name."""
     return [
         F.col("ingested_at").desc_nulls_last(),
         F.col("price_usd").desc_nulls_last(),
@@ -42,6 +42,8 @@ def merge_market_snapshots(*batches: DataFrame) -> DataFrame:
 
 
 def daily_preference() -> list:
+    """Which merged snapshot wins when two labels of one asset meet on a date:
+    the latest load, then the larger market cap, then the merge order."""
     return [F.col("ingested_at").desc_nulls_last(), F.col("market_cap").desc_nulls_last()] + merge_preference()[1:]
 
 
