@@ -235,10 +235,12 @@ def rollup_minute_bars(staged_bars: DataFrame, size_minutes: int = 60) -> DataFr
         F.max("max_price").alias("max_price"),
         F.max(F.struct((-us).alias("t"), n.alias("n"), F.col("open_price").alias("v"))).alias("__o"),
         F.max(F.struct(us.alias("t"), n.alias("n"), F.col("close_price").alias("v"))).alias("__c"),
-        F.sum(n * m).alias("__sm"),
+        # Tick-weighted sum of means, exact in decimals (means carry 6
+        # places), so the rolled-up mean does not depend on summation order.
+        F.sum(n.cast("decimal(20,0)") * m.try_cast("decimal(18,6)")).alias("__sm"),
         F.sum(n * (s * s + m * m)).alias("__sq"),
     )
-    mean = F.col("__sm") / F.col("record_count")
+    mean = F.col("__sm").cast("double") / F.col("record_count")
     var = F.col("__sq") / F.col("record_count") - mean * mean
     return agg.select(
         "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

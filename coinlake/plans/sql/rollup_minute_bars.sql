@@ -8,7 +8,8 @@ a AS (
          count(*) AS bars, sum(record_count) AS record_count, min(min_price) AS min_price, max(max_price) AS max_price,
          arg_max(open_price, (-epoch_us(window_start), record_count, open_price)) AS open_price,
          arg_max(close_price, (epoch_us(window_start), record_count, close_price)) AS close_price,
-         sum(record_count * avg_price) AS sm, sum(record_count * (price_stddev * price_stddev + avg_price * avg_price)) AS sq
+         sum(CAST(record_count AS DECIMAL(20,0)) * CAST(avg_price AS DECIMAL(18,6)))::DOUBLE AS sm,
+         sum(record_count * (price_stddev * price_stddev + avg_price * avg_price)) AS sq
   FROM r GROUP BY ALL
 )
 SELECT symbol, ws AS window_start, ws + INTERVAL 60 MINUTE AS window_end, open_price, close_price, min_price, max_price,
