@@ -322,17 +322,21 @@ _DEDUPE_STATE = "seen map<string,timestamp>"
 
 
 def stream_dedupe_trades(spark: SparkSession, frames: DataFrame, out: str, checkpoint: str,
-                         memory: str = "1 hour", buckets: int = 256) -> DataFrame:
+                         memory: str = "1 hour", buckets: int | None = None) -> DataFrame:
     """First deliveries of the live frame feed: a frame is dropped when an
     earlier-arriving frame with identical text arrived at most ``memory``
     before it.
 
-    Texts are spread over ``buckets`` state groups by hash; each group keeps
-    the last arrival time of every text it saw within the memory, and one
-    vectorised call per group and micro-batch decides its rows. Entries are
-    dropped once the arrival-time watermark is ``memory`` past them, so state
-    holds about one hour of distinct texts."""
+    Texts are spread over ``buckets`` state groups by hash (default 16 per
+    shuffle partition, at least 256); each group keeps the last arrival time
+    of every text it saw within the memory, and one vectorised call per
+    group and micro-batch decides its rows. Entries are dropped once the
+    arrival-time watermark is ``memory`` past them, so all state together
+    holds about one hour of distinct texts, spread thinly over the groups.
+    The bucket count is fixed by the first run's checkpoint."""
     horizon = pd.Timedelta(memory)
+    if buckets is None:
+        buckets = max(256, 16 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
     def step(key, pdfs, state):
         seen = dict(state.get[0]) if state.exists and state.get[0] is not None else {}
