@@ -284,54 +284,67 @@ def bars_vs_ticks(stored_bars: DataFrame, recomputed: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- cross-asset
-def return_correlations(staged_bars: DataFrame, min_hours: int = 24) -> DataFrame:
+def return_correlations(staged_bars: DataFrame, min_hours: int = 24, block: int = 1024,
+                        partition_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Pearson correlation of hourly log returns for every pair of symbols
     a < b, over the hours where both have a return (pairs with at least
     ``min_hours`` such hours).
 
-    Pairwise-complete sums are Gram matrices of the hour-by-symbol return
-    matrix and its mask. Each task folds its hours into partial Gram
-    matrices with numpy; Spark then adds the partials cell by cell. No step
-    joins symbols to each other or materialises pairs per hour."""
+    Pairwise-complete sums are Gram products of the hour-by-symbol return
+    matrix and its mask. Hour rows are spread over tasks of about
+    ``partition_bytes`` of dense matrix each; a task multiplies its rows
+    block by block (``block`` symbols a side), so it never holds more than
+    two blocks' products, and emits one partial row per symbol pair; Spark
+    adds the partials. No step joins symbols to each other or materialises
+    pairs per hour."""
+    import math as _math
+
     r = hourly_log_returns(hourly_closes(staged_bars)).where(F.col("log_return").isNotNull())
     syms = r.select("symbol").distinct().withColumn(
         "__i", (F.row_number().over(Window.orderBy("symbol")) - 1).cast("int")
     )
     n_sym = syms.count()
+    schema = "symbol_a string, symbol_b string, n_hours int, correlation double"
     if n_sym < 2:
-        schema = "symbol_a string, symbol_b string, n_hours int, correlation double"
         return staged_bars.sparkSession.createDataFrame([], schema)
     cells = r.join(bounded_broadcast(syms, 1_000_000), "symbol").select("window_hour", "__i", "log_return")
     rows = cells.groupBy("window_hour").agg(F.collect_list(F.struct("__i", "log_return")).alias("__v"))
+    n_hours = rows.count()
+    tasks = max(1, _math.ceil(n_hours * n_sym * 16 / partition_bytes))
+    rows = rows.repartition(tasks)
+    blocks = [(lo, min(lo + block, n_sym)) for lo in range(0, n_sym, block)]
 
     def gram(batches):
-        for pdf in batches:
-            x = np.zeros((len(pdf), n_sym))
-            m = np.zeros((len(pdf), n_sym))
-            for k, vals in enumerate(pdf["__v"]):
-                for item in vals:
-                    x[k, item["__i"]] = item["log_return"]
-                    m[k, item["__i"]] = 1.0
-            parts = {
-                "n": m.T @ m, "sx": x.T @ m, "sxx": (x * x).T @ m, "sxy": x.T @ x,
-            }
-            idx = np.arange(n_sym * n_sym)
-            yield pd.DataFrame({
-                "cell": idx, "n": parts["n"].ravel(), "sx": parts["sx"].ravel(),
-                "sxx": parts["sxx"].ravel(), "sxy": parts["sxy"].ravel(),
-            })
-
-    partial = rows.mapInPandas(gram, "cell long, n double, sx double, sxx double, sxy double")
-    total = partial.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sxy")))
-    a = F.floor(F.col("cell") / n_sym).cast("int")
-    b = (F.col("cell") % n_sym).cast("int")
-    tri = total.withColumn("__a", a).withColumn("__b", b).where(F.col("__a") < F.col("__b"))
-    # sx at (a, b) sums a's returns over hours both have; (b, a) gives b's.
-    mirror = total.select(
-        ((F.col("cell") % n_sym) * n_sym + F.floor(F.col("cell") / n_sym)).alias("cell"),
-        F.col("sx").alias("sy"), F.col("sxx").alias("syy"),
-    )
-    j = tri.join(mirror, "cell")
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        vals = pd.concat(frames, ignore_index=True)["__v"]
+        x = np.zeros((len(vals), n_sym))
+        m = np.zeros((len(vals), n_sym))
+        for k, entries in enumerate(vals):
+            for item in entries:
+                x[k, item["__i"]] = item["log_return"]
+                m[k, item["__i"]] = 1.0
+        x2 = x * x
+        for bi, (ilo, ihi) in enumerate(blocks):
+            for jlo, jhi in blocks[bi:]:
+                xi, mi, x2i = x[:, ilo:ihi], m[:, ilo:ihi], x2[:, ilo:ihi]
+                xj, mj, x2j = x[:, jlo:jhi], m[:, jlo:jhi], x2[:, jlo:jhi]
+                n = mi.T @ mj
+                sx, sxx = xi.T @ mj, x2i.T @ mj
+                sy, syy = (xj.T @ mi).T, (x2j.T @ mi).T
+                sxy = xi.T @ xj
+                a, b = np.meshgrid(np.arange(ilo, ihi), np.arange(jlo, jhi), indexing="ij")
+                keep = (a < b) & (n > 0)
+                if keep.any():
+                    yield pd.DataFrame({
+                        "a": a[keep], "b": b[keep], "n": n[keep], "sx": sx[keep], "sxx": sxx[keep],
+                        "sy": sy[keep], "syy": syy[keep], "sxy": sxy[keep],
+                    })
+
+    partial = rows.mapInPandas(
+        gram, "a int, b int, n double, sx double, sxx double, sy double, syy double, sxy double")
+    total = partial.groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sy", "syy", "sxy")))
     n = F.col("n")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
@@ -339,9 +352,9 @@ def return_correlations(staged_bars: DataFrame, min_hours: int = 24) -> DataFram
     corr = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     names = bounded_broadcast(syms, 1_000_000)
     out = (
-        j.where(n >= min_hours)
-        .join(names.select(F.col("__i").alias("__a"), F.col("symbol").alias("symbol_a")), "__a")
-        .join(names.select(F.col("__i").alias("__b"), F.col("symbol").alias("symbol_b")), "__b")
+        total.where(n >= min_hours)
+        .join(names.select(F.col("__i").alias("a"), F.col("symbol").alias("symbol_a")), "a")
+        .join(names.select(F.col("__i").alias("b"), F.col("symbol").alias("symbol_b")), "b")
     )
     return out.select("symbol_a", "symbol_b", n.cast("int").alias("n_hours"), corr.alias("correlation"))
 
