@@ -3,6 +3,8 @@
 Each ``sql/<job>.sql`` file computes, in DuckDB's dialect over the raw tables
 registered as views under their own names, what the job of the same name in
 :mod:`coinlake.plans.queries` returns. The test suite runs both and compares.
+The SQL reads zone-aware timestamps as UTC wall-clock time, so the DuckDB
+session's time zone must be UTC (its default on a UTC host).
 """
 
 from __future__ import annotations
