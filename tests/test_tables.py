@@ -111,3 +111,30 @@ def test_stored_history_maintained_day_by_day(spark, small_dir, scratch):
 def test_staging_keeps_repeats(spark):
     rows = [_bar("bitcoin", "2026-04-15T10:00", 1.0)] * 2
     assert staging.stg_stream_prices(bars(spark, rows)).count() == 2
+
+
+def test_literal_price_mart_joins_labels_as_they_are(spark, scratch):
+    a = assets(spark)
+    snap = snaps(spark, [dict(symbol="BTC", price_usd=1.0, market_cap=2e9, snapshot_date="2026-04-15")])
+    b = bars(spark, [_bar("bitcoin", "2026-04-15T10:00", 1.0), _bar("btc", "2026-04-15T10:01", 1.0)])
+    canonical = {r.symbol: r.market_cap for r in refresh.refresh_price_mart(b, snap, a, f"{scratch}/c").collect()}
+    literal = {r.symbol: r.market_cap for r in
+               refresh.refresh_price_mart(b, snap, a, f"{scratch}/l", symbol_match="literal").collect()}
+    assert canonical == {"BITCOIN": 2e9, "BTC": 2e9}
+    assert literal == {"BITCOIN": None, "BTC": 2e9}
+
+
+def test_hour_split_over_several_files(spark, small_dir, scratch):
+    import glob
+
+    from coinlake.sources.sinks import write_hour_partitioned
+
+    staged = staging.stg_stream_prices(Tables(spark, small_dir).minute_bars)
+    write_hour_partitioned(staged, f"{scratch}/one", "event_timestamp", "hp", replace_all=True)
+    write_hour_partitioned(staged, f"{scratch}/two", "event_timestamp", "hp", replace_all=True, files_per_hour=2)
+    one = spark.read.parquet(f"{scratch}/one").drop("hp")
+    two = spark.read.parquet(f"{scratch}/two").drop("hp")
+    assert sorted(one.collect()) == sorted(two.collect())
+    per_hour_one = max(len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/one/hp=*"))
+    assert per_hour_one == 1
+    assert max(len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/two/hp=*")) <= 2
