@@ -210,9 +210,15 @@ def minute_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trading bursts per coin from the trade feed."""
+    """Trading bursts per coin: the trade frames read as a checkpointed
+    stream, turned into ticks and grouped into event-time sessions that a
+    10-second watermark has closed (``trades.trade_bursts`` is the same
+    result as a batch job, for backfill)."""
     t = Tables(spark, data_dir)
-    return trades.trade_bursts(trades.trade_frames_to_ticks(t.trade_frames, t.assets))
+    out, ckpt = _stream_dirs(spark, "trade_bursts")
+    frames = table_stream(spark, data_dir, "trade_frames")
+    tick_stream = trades.trade_frames_to_ticks(frames, t.assets).drop("key", "value")
+    return sjobs.trade_bursts(spark, tick_stream, out, ckpt)
 
 
 # ---------------------------------------------------------------- snapshots
