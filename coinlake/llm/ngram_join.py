@@ -177,8 +177,9 @@ def _shared(buckets: int):
 
 
 def _candidates(percent: int):
-    """Sets with enough shared shingles to be similar to another: ``id, n,
-    rank, grams`` with the shared shingles rare first."""
+    """Sets with enough shared shingles to be similar to another: ``id, n``,
+    how much they share with others (``rank``), how many of their shared
+    shingles fall in each of 16 parts, and these, rare first."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_in_order(batches, ["bucket"]):
@@ -188,16 +189,19 @@ def _candidates(percent: int):
                 continue
             found = found[_runs(found["key"], found["gram"])[:-1]]
             cuts = _runs(found["key"])
-            ids, ns, ranks, grams = [], [], [], []
+            ids, ns, ranks, parts, grams = [], [], [], [], []
             for start, end in zip(cuts, cuts[1:]):
                 n = int(found["n"][start])
                 if 100 * (end - start) >= percent * n:
                     ids.append(found["key"][start].astype(np.int64))
                     ns.append(n)
                     ranks.append(float(found["count"][start:end].sum()) / n)
-                    grams.append(found["gram"][start:end].astype(np.int64))
+                    own = found["gram"][start:end]
+                    parts.append(np.bincount((own & np.uint64(15)).astype(np.int64), minlength=16).astype(np.int32))
+                    grams.append(own.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(ns, pa.int64()), pa.array(ranks, pa.float64()), pa.array(grams, pa.list_(pa.int64()))], ["id", "n", "rank", "grams"]
+                [pa.array(ids, pa.int64()), pa.array(ns, pa.int64()), pa.array(ranks, pa.float64()), pa.array(parts, pa.list_(pa.int32())), pa.array(grams, pa.list_(pa.int64()))],
+                ["id", "n", "rank", "parts", "grams"],
             )
 
     return candidates
@@ -227,7 +231,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 
     dealt = _occurrences(docs, width, buckets, common).repartition("bucket").sortWithinPartitions("bucket")
     shared = dealt.mapInArrow(_shared(buckets), _BLOBS_SQL).repartition("bucket").sortWithinPartitions("bucket")
-    found = stored(shared.mapInArrow(_candidates(percent), "id long, n long, rank double, grams array<long>"), "candidates")
+    found = stored(shared.mapInArrow(_candidates(percent), "id long, n long, rank double, parts array<int>, grams array<long>"), "candidates")
 
     def overlap_needed(a: Column, b: Column) -> Column:
         return percent * (a + b)
@@ -245,9 +249,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 
     size = F.size("grams")
     prefix = F.slice("grams", F.lit(1), size - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    part = lambda i: F.size(F.filter("grams", lambda g: F.pmod(g, F.lit(16)) == i))
-    parts = F.array(*map(part, range(16)))
-    placed = found.select("id", "n", "rank", size.alias("size"), parts.alias("parts"), F.posexplode(prefix).alias("place", "block"))
+    placed = found.select("id", "n", "rank", size.alias("size"), "parts", F.posexplode(prefix).alias("place", "block"))
     blocks = placed.select("block", F.struct("rank", "id", "n", "size", "place", "parts").alias("item"))
 
     def verify(pairs: DataFrame) -> DataFrame:
