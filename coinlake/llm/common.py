@@ -122,21 +122,22 @@ def linked_groups(blocks: DataFrame, near: Callable[[Column, Column], Column], v
     components is missed, and large groups cost what their size costs.
     """
     blocks = stored(blocks, "blocks")
+    several = blocks.groupBy("block").count().where("count > 1")
+    shared = stored(blocks.join(several, "block", "left_semi"), "shared-blocks")
     leaders = [F.max(F.when(F.pmod("item.id", F.lit(4)) == k, F.col("item"))).alias(f"leader{k}") for k in range(4)]
-    shared = blocks.groupBy("block").agg(F.count("*").alias("size"), *leaders).where("size > 1")
-    first = blocks.join(shared, "block").select(F.col("item").alias("a"), F.explode(F.array(*[f"leader{k}" for k in range(4)])).alias("b"))
-    links = stored(verify(_pairs(first, near)), "links")
-    groups = connected_components(links)
+    led = shared.join(shared.groupBy("block").agg(*leaders), "block")
+    first = led.select(F.col("item").alias("a"), F.explode(F.array(*[f"leader{k}" for k in range(4)])).alias("b"))
+    groups = connected_components(verify(stored(_pairs(first, near), "pairs")))
 
-    grouped = blocks.join(shared.select("block"), "block", "left_semi").join(groups, F.col("item.id") == F.col("id"), "left")
+    grouped = shared.join(groups, F.col("item.id") == F.col("id"), "left")
     grouped = grouped.select("block", "item", F.coalesce("component", "item.id").alias("component"))
-    mixed_blocks = grouped.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_items = stored(grouped.join(mixed_blocks.select("block"), "block", "left_semi"), "open-blocks")
+    divided = grouped.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    open_items = stored(grouped.join(divided, "block", "left_semi"), "open-blocks")
     a, b = open_items.alias("a"), open_items.alias("b")
     apart = F.col("a.component") < F.col("b.component")
     rest = a.join(b, (F.col("a.block") == F.col("b.block")) & apart & near(F.col("a.item"), F.col("b.item")))
-    more = verify(_pairs(rest.select(F.col("a.item").alias("a"), F.col("b.item").alias("b")), near))
-    return connected_components(links.union(more))
+    more = verify(stored(_pairs(rest.select(F.col("a.item").alias("a"), F.col("b.item").alias("b")), near), "pairs"))
+    return connected_components(groups.toDF("a", "b").union(more))
 
 
 def _pairs(items: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces kept per Python worker; beyond it the store starts anew.
-MAX_PIECES = 500_000
+MAX_PIECES = 1_500_000
 
 # How a byte-level BPE cuts texts: an English contraction, or letters, digits
 # or other signs with the space before them, or white space.
