@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 # Bare non-finite number literals (NaN, Infinity, -Infinity) in value position.
-_NON_FINITE = r"([:\[,]\s*)(NaN|-?Infinity)(\s*[,}\]])"
+_NON_FINITE = r"(?<=[:\[,]\s{0,9})(NaN|-?Infinity)(?=\s*[,}\]])"
 
 
 def parse(text: Column) -> Column:
@@ -25,7 +25,7 @@ def parse(text: Column) -> Column:
     """
     return F.coalesce(
         F.try_parse_json(text),
-        F.try_parse_json(F.regexp_replace(text, _NON_FINITE, "$1null$3")),
+        F.try_parse_json(F.regexp_replace(text, _NON_FINITE, "null")),
     )
 
 

@@ -48,8 +48,15 @@ def exact_mean(col: Column, scale: int = 12) -> Column:
     Values are summed as decimals (exact for inputs with at most ``scale``
     decimals), so the result does not depend on how rows are partitioned or
     in which order partial sums meet; the exact sum is then divided by the
-    count. A NaN or infinite input makes the mean follow floating-point rules.
+    count. A group with a NaN, an infinite value, or one too large or too small
+    for such a decimal gets the floating-point mean instead.
     """
     exact_sum = F.sum(col.try_cast(f"decimal(38,{scale})"))
-    not_finite = F.count_if(~is_finite(col))
-    return F.when(not_finite > 0, F.avg(col)).otherwise(F.try_divide(exact_sum.cast("double"), F.count(col)))
+    plain = F.count_if(~fits_decimal(col, 38, scale))
+    return F.when(plain > 0, F.avg(col)).otherwise(F.try_divide(exact_sum.cast("double"), F.count(col)))
+
+
+def fits_decimal(col: Column, precision: int, scale: int) -> Column:
+    """Whether a decimal holds the number to twelve digits (null stays null)."""
+    held = col.try_cast(f"decimal({precision},{scale})").cast("double")
+    return F.when(col.isNotNull(), F.coalesce(F.abs(held - col) <= F.abs(col) * 1e-12, F.lit(False)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinlake.functions.numeric import round_half_away
+from coinlake.functions.numeric import fits_decimal, round_half_away
 from coinlake.functions.symbols import asset_aliases, bounded_broadcast, canonical_symbols
 from coinlake.functions.timeparse import hour_of
 from coinlake.schemas import BAR_COLUMNS
@@ -236,11 +236,15 @@ def rollup_minute_bars(staged_bars: DataFrame, size_minutes: int = 60) -> DataFr
         F.max(F.struct((-us).alias("t"), n.alias("n"), F.col("open_price").alias("v"))).alias("__o"),
         F.max(F.struct(us.alias("t"), n.alias("n"), F.col("close_price").alias("v"))).alias("__c"),
         # Tick-weighted sum of means, exact in decimals (means carry 6
-        # places), so the rolled-up mean does not depend on summation order.
+        # places), so the rolled-up mean does not depend on summation order;
+        # means that such a decimal can't hold are summed as they are.
         F.sum(n.cast("decimal(20,0)") * m.try_cast("decimal(18,6)")).alias("__sm"),
+        F.count_if(~fits_decimal(m, 18, 6)).alias("__plain"),
+        F.sum(n * m).alias("__fm"),
         F.sum(n * (s * s + m * m)).alias("__sq"),
     )
-    mean = F.col("__sm").cast("double") / F.col("record_count")
+    total = F.when(F.col("__plain") > 0, F.col("__fm")).otherwise(F.col("__sm").cast("double"))
+    mean = total / F.col("record_count")
     var = F.col("__sq") / F.col("record_count") - mean * mean
     return agg.select(
         "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -20,6 +20,24 @@ def _since(as_of, hours: int):
     return F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
 
 
+def _store(rows: DataFrame, path: str, time_col: str, since=None) -> DataFrame:
+    """Write a mart, or with ``since`` only its hours from then on, and return
+    the stored table.
+
+    An overwrite replaces the hours that it has rows for. A stored hour that
+    the rebuild leaves without rows gets one row of nulls, which readers skip.
+    """
+    spark = rows.sparkSession
+    if since is not None:
+        hour = F.date_trunc("hour", time_col).alias("__hour")
+        before = read_back(spark, path).where(F.col(time_col) >= since).select(hour).distinct()
+        emptied = before.join(rows.select(hour).distinct(), "__hour", "left_anti")
+        blank = [F.col("__hour") if f.name == time_col else F.lit(None).cast(f.dataType) for f in rows.schema.fields]
+        rows = rows.union(emptied.select(*blank)).checkpoint(eager=True)
+    write_hour_partitioned(rows, path, time_col, PARTITION_COLUMN, replace_all=since is None)
+    return read_back(spark, path).where(F.col("symbol").isNotNull())
+
+
 def refresh_price_mart(
     bars: DataFrame, snapshots: DataFrame, assets: DataFrame, path: str, as_of=None, full_refresh: bool = False,
     lookback_hours: int = PRICE_LOOKBACK_HOURS, symbol_match: str = "canonical",
@@ -35,11 +53,11 @@ def refresh_price_mart(
     lookup = _lookup(assets, symbol_match)
     latest = marts.latest_market_snapshot(stg_market_snapshots(snapshots), lookup)
     full = as_of is None or full_refresh or not table_exists(spark, path)
+    since = None if full else _since(as_of, lookback_hours)
     if not full:
-        staged = staged.where(F.col("event_timestamp") >= _since(as_of, lookback_hours))
+        staged = staged.where(F.col("event_timestamp") >= since)
     rows = marts.price_mart(staged, latest, lookup)
-    write_hour_partitioned(rows, path, "event_timestamp", PARTITION_COLUMN, replace_all=full)
-    return read_back(spark, path).select(*marts.PRICE_MART_COLUMNS)
+    return _store(rows, path, "event_timestamp", since).select(*marts.PRICE_MART_COLUMNS)
 
 
 def refresh_volatility_mart(
@@ -53,13 +71,12 @@ def refresh_volatility_mart(
     staged = stg_stream_prices(bars)
     candle_rows = stg_ohlc_candles(candles)
     full = as_of is None or full_refresh or not table_exists(spark, path)
+    since = None if full else _since(as_of, lookback_hours)
     if not full:
-        since = _since(as_of, lookback_hours)
         staged = staged.where(F.col("event_timestamp") >= since)
         candle_rows = candle_rows.where(F.col("candle_date") >= F.to_date(since))
     rows = build_volatility_mart(staged, candle_rows, assets, symbol_match)
-    write_hour_partitioned(rows, path, "window_hour", PARTITION_COLUMN, replace_all=full)
-    return read_back(spark, path).select(*marts.VOLATILITY_COLUMNS)
+    return _store(rows, path, "window_hour", since).select(*marts.VOLATILITY_COLUMNS)
 
 
 def build_volatility_mart(staged_bars: DataFrame, staged_candles: DataFrame, assets: DataFrame,

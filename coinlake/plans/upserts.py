@@ -17,22 +17,27 @@ from coinlake import schemas
 from coinlake.operators.candles import merge_ohlc_candles
 from coinlake.operators.snapshots import merge_market_snapshots
 from coinlake.session import checkpoint_root
-from coinlake.sources.sinks import table_exists, writer_tasks
+from coinlake.sources.sinks import table_exists
 
 
-def _upsert(spark: SparkSession, batch: DataFrame, path: str, schema, merge, part_col: str) -> DataFrame:
+def _upsert(spark: SparkSession, batch: DataFrame, path: str, schema, merge, part_col: str, part=None) -> DataFrame:
+    """Merge ``batch`` into the table at ``path``, which is partitioned by
+    ``part_col``: a column of the table, or ``part``, an expression of the key."""
     checkpoint_root(spark)
     cols = [f.name for f in schema.fields]
+    part = F.col(part_col) if part is None else part
     batch = batch.select(*cols)
     if table_exists(spark, path):
-        stored = spark.read.schema(schemas.nullable(schema)).parquet(path).select(*cols)
-        touched = batch.select(part_col).distinct()
-        merged = merge(stored.join(touched, part_col, "left_semi"), batch)
+        stored = spark.read.schema(schemas.nullable(schema)).parquet(path) if part_col in cols else _with_partition(spark, path, schema, part_col)
+        touched = batch.select(part.alias("__touched")).distinct()
+        hit = stored.join(touched, F.col(part_col).cast("string") == F.col("__touched"), "left_semi")
+        merged = merge(hit.select(*cols), batch)
     else:
         merged = merge(batch)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.withColumn(part_col, part).checkpoint(eager=True)
+    # Balanced by size, so that a large date is written by several tasks.
     (
-        merged.repartition(writer_tasks(merged), part_col)
+        merged.hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
@@ -41,6 +46,10 @@ def _upsert(spark: SparkSession, batch: DataFrame, path: str, schema, merge, par
     return spark.read.schema(schemas.nullable(schema)).parquet(path).select(*cols)
 
 
+def _with_partition(spark: SparkSession, path: str, schema, part_col: str) -> DataFrame:
+    return spark.read.schema(schemas.nullable(schema).add(part_col, "string")).parquet(path)
+
+
 def upsert_snapshots(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Upsert raw snapshot rows into the deduplicated snapshot table at
     ``path`` (partitioned by snapshot date) and return the table."""
@@ -49,32 +58,15 @@ def upsert_snapshots(spark: SparkSession, batch: DataFrame, path: str) -> DataFr
 
 def upsert_candles(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Upsert raw candle rows into the deduplicated candle table at ``path``
-    (partitioned by run date) and return the table.
+    and return the table.
 
-    A candle key (symbol, candle time) can come from runs of different
-    dates, so the merge spans all stored rows sharing a key with the batch.
+    A candle key (symbol, candle time) can come from runs of different dates,
+    so the table is partitioned by the day of the candle time, which is part of
+    the key: every stored row of a key lies in a partition that is rewritten.
     """
-    cols = schemas.CANDLE_COLUMNS
-    checkpoint_root(spark)
-    batch = batch.select(*cols)
-    if table_exists(spark, path):
-        stored = spark.read.schema(schemas.nullable(schemas.OHLC_CANDLES)).parquet(path).select(*cols)
-        keys = batch.select(F.upper("symbol").alias("__s"), F.col("candle_time").alias("__t")).distinct()
-        hit = stored.join(keys, (F.upper("symbol") == F.col("__s")) & (F.col("candle_time") == F.col("__t")), "left_semi")
-        dates = hit.select("snapshot_date").union(batch.select("snapshot_date")).distinct()
-        affected = stored.join(dates, "snapshot_date", "left_semi")
-        merged = merge_ohlc_candles(affected, batch)
-    else:
-        merged = merge_ohlc_candles(batch)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(writer_tasks(merged), "snapshot_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    return spark.read.schema(schemas.nullable(schemas.OHLC_CANDLES)).parquet(path).select(*cols)
+    day = F.regexp_extract("candle_time", r"^\d{4}-\d{2}-\d{2}", 0)
+    day = F.when(day == "", "none").otherwise(day)
+    return _upsert(spark, batch, path, schemas.OHLC_CANDLES, merge_ohlc_candles, "candle_day", day)
 
 
 def maintain_versions(spark: SparkSession, day: DataFrame, path: str) -> DataFrame:

@@ -74,9 +74,10 @@ def write_hour_partitioned(
 
 
 def write_date_folders(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:
-    """Write one folder per date; a rerun replaces only the dates it writes."""
+    """Write one folder per date; a rerun replaces only the dates it writes.
+    Rows are balanced by size, so a large date is written by several tasks."""
     (
-        df.repartition(writer_tasks(df), date_col)
+        df.hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)

@@ -90,14 +90,19 @@ def stream_half_hour_candles(spark: SparkSession, messages: DataFrame, out: str,
 
 
 def trade_bursts(spark: SparkSession, tick_stream: DataFrame, out: str, checkpoint: str,
-                 gap: str = "30 seconds") -> DataFrame:
-    """Event-time trading sessions per symbol from a tick stream."""
+                 gap_seconds: int = 30) -> DataFrame:
+    """Event-time trading sessions per symbol from a tick stream: each tick
+    comes less than ``gap_seconds`` after the one before it."""
+    # Spark joins ticks that are exactly the gap apart, so it gets a
+    # microsecond less, which the end of the session gets back.
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    end = F.timestamp_micros(F.unix_micros("s.end") + 1)
     sessions = (
         tick_stream.withWatermark("event_timestamp", TICK_WATERMARK)
         .groupBy("symbol", F.session_window("event_timestamp", gap).alias("s"))
         .agg(F.count(F.lit(1)).alias("trades"), F.min("price_usd").alias("min_price"),
              F.max("price_usd").alias("max_price"))
-        .select("symbol", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        .select("symbol", F.col("s.start").alias("session_start"), end.alias("session_end"),
                 "trades", "min_price", "max_price")
     )
     drain(sessions.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
