@@ -100,7 +100,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     half or more is whole; documents without words are left out too. Equal
     rows share evenly what they take together."""
     named = ["doc_id", "source", "text_hash"]
-    plan = mix_sources(docs, **options).groupBy(*named).agg((F.sum("taken") / F.sum("size")).alias("times"))
+    plan = mix_sources(docs, **options).groupBy(*named).agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("times"))
     plan = plan.select(*(F.col(n).alias(f"_{n}") for n in named), F.round("times").cast("int").alias("_times")).where("_times > 0")
     same = [
         F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")), F.col("source").cast("string").eqNullSafe(F.col("_source")),

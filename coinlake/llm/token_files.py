@@ -58,9 +58,6 @@ class EliasFano:
         pack = lambda x: np.packbits(x.astype(np.uint8).ravel(), bitorder="little").tobytes()
         return cls(n, first, width, pack(bits), pack(high), ones[::SAMPLE].astype("<u4").tobytes())
 
-    def _value(self, i, one, low):
-        return np.int64(self.first) + ((one - i) << self.width) + low
-
     def __getitem__(self, i: int) -> int:
         """Number ``i``, by select."""
         if not 0 <= i < self.count:
@@ -79,7 +76,7 @@ class EliasFano:
         if self.width:
             chunk = int.from_bytes(self.low[place // 8 : (place + self.width + 7) // 8], "little")
             low = (chunk >> (place % 8)) & ((1 << self.width) - 1)
-        return int(self._value(i, one, low))
+        return self.first + ((one - i) << self.width) + low
 
     def all(self) -> np.ndarray:
         if not self.count:
@@ -87,7 +84,7 @@ class EliasFano:
         ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
         bits = np.unpackbits(np.frombuffer(self.low, np.uint8), count=self.count * self.width, bitorder="little")
         low = bits.reshape(self.count, self.width).astype(np.int64) @ (np.int64(1) << np.arange(self.width, dtype=np.int64))
-        return self._value(np.arange(self.count), ones, low)
+        return np.int64(self.first) + ((ones - np.arange(self.count)) << self.width) + low  # may pass 2**63 on its way
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
