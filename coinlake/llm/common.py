@@ -121,7 +121,6 @@ def linked_groups(blocks: DataFrame, near: Callable[[Column, Column], Column], v
     are still in different components are verified. No link between
     components is missed, and large groups cost what their size costs.
     """
-    blocks = stored(blocks, "blocks")
     several = blocks.groupBy("block").count().where("count > 1")
     shared = stored(blocks.join(several, "block", "left_semi"), "shared-blocks")
     leaders = [F.max(F.when(F.pmod("item.id", F.lit(4)) == k, F.col("item"))).alias(f"leader{k}") for k in range(4)]

@@ -126,12 +126,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     part = lambda i: F.shiftrightunsigned("simhash", _PARTS[i][0]).bitwiseAND(F.lit((1 << _PARTS[i][1]) - 1))
     tables = [F.shiftleft(part(i), 13).bitwiseOR(part(j)).bitwiseOR(F.lit(k << 26)) for k, (i, j) in enumerate(combinations(range(len(_PARTS)), 2))]
-    item = F.struct((-F.col("n_words")).alias("rank"), F.col("key").alias("id"), "simhash", "n_words")
+    item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "simhash")
     blocks = different.select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
         close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= BITS
-        return close & (F.least(a["n_words"], b["n_words"]) >= SIMILAR * F.greatest(a["n_words"], b["n_words"]))
+        return close & (F.least(a["rank"], b["rank"]) >= SIMILAR * F.greatest(a["rank"], b["rank"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
