@@ -4,7 +4,6 @@ made up here: null and empty texts, repeated rows, null ids, clashing columns.""
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pytest
