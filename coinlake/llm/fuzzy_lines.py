@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from coinlake.llm.common import PLACE, linked_groups, mixed, stored, word_hashes
 MIN_WORDS = 5  # shorter lines are left alone
 BITS = 3  # SimHash bits in which similar lines may differ
 SIMILAR = 0.9  # least edit similarity, over words
+# In shorter lines a single edit is already too much, so only equal ones match.
+EDITABLE = ceil(SIMILAR / (1 - SIMILAR) - 1e-9)
 
 # Upper to lower case, digits to 0, other ASCII signs but line ends to spaces.
 _PLAIN = bytes(48 if 48 <= b < 58 else b if b > 127 or b == 10 or chr(b).isalpha() else 32 for b in range(256)).lower()
@@ -127,7 +130,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     part = lambda i: F.shiftrightunsigned("simhash", _PARTS[i][0]).bitwiseAND(F.lit((1 << _PARTS[i][1]) - 1))
     tables = [F.shiftleft(part(i), 13).bitwiseOR(part(j)).bitwiseOR(F.lit(k << 26)) for k, (i, j) in enumerate(combinations(range(len(_PARTS)), 2))]
     item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "simhash")
-    blocks = different.select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
+    blocks = different.where(F.col("n_words") >= EDITABLE).select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
         close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= BITS
