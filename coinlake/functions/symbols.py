@@ -12,19 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The asset dictionary is joined by broadcast only while it stays below this
-# many rows; above it the join falls back to a shuffle join.
-DICTIONARY_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking its row count is within
-    ``max_rows``; a larger table is returned unmarked so the planner shuffles."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def asset_aliases(assets: DataFrame) -> DataFrame:
     """One row per label a symbol may carry: ``alias`` (upper-case) to
     ``canonical`` (upper-cased coin id). Coin ids win over tickers."""
@@ -43,7 +30,7 @@ def asset_aliases(assets: DataFrame) -> DataFrame:
 
 def canonical_symbols(df: DataFrame, assets: DataFrame, col: str = "symbol", out: str = "symbol") -> DataFrame:
     """Replace (or add, when ``out`` differs) ``col`` with its canonical symbol."""
-    aliases = bounded_broadcast(asset_aliases(assets)).withColumnRenamed("alias", "__alias")
+    aliases = asset_aliases(assets).withColumnRenamed("alias", "__alias")
     joined = df.join(aliases, F.upper(F.col(col)) == F.col("__alias"), "left")
     value = F.coalesce(F.col("canonical"), F.upper(F.col(col)))
     return joined.withColumn(out, value).drop("__alias", "canonical")

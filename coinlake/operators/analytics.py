@@ -8,10 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coinlake.functions.numeric import fits_decimal, round_half_away
-from coinlake.functions.symbols import asset_aliases, bounded_broadcast, canonical_symbols
+from coinlake.functions.symbols import asset_aliases, canonical_symbols
 from coinlake.functions.timeparse import hour_of
 from coinlake.schemas import BAR_COLUMNS
 
@@ -91,38 +90,29 @@ def rolling_24h_volatility(staged_bars: DataFrame, hours: int = 24, min_returns:
     )
 
 
-def _ewma_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("symbol", T.StringType()),
-        T.StructField("window_hour", T.TimestampType()),
-        T.StructField("log_return", T.DoubleType()),
-        T.StructField("ewma_vol", T.DoubleType()),
-    ])
-
-
 def ewma_volatility(staged_bars: DataFrame, lam: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility of each symbol's defined hourly
     returns: v1 = r1^2, v_t = lam * v_(t-1) + (1 - lam) * r_t^2, vol = sqrt(v).
 
-    The recursion runs per symbol over its hourly return series (one row
-    per hour, already reduced by Spark), which is bounded by the length of
-    the history."""
+    A week's own part of v is a weighted running sum. What earlier weeks leave
+    over is carried in from one summary row per symbol and week, so no task
+    holds a symbol's whole series."""
+    square, n = F.col("log_return") * F.col("log_return"), F.col("__n")
+    power = lambda e: F.pow(F.lit(lam), e)
+    week = Window.partitionBy("symbol", "__week").orderBy("window_hour")
     r = hourly_log_returns(hourly_closes(staged_bars)).where(F.col("log_return").isNotNull())
+    r = r.withColumn("__week", F.date_trunc("week", "window_hour")).withColumn("__n", F.row_number().over(week))
+    r = r.withColumn("__own", (1 - lam) * power(n) * F.sum(square * power(-n)).over(week))
 
-    def recurse(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("window_hour")
-        sq = pdf["log_return"].to_numpy(dtype="float64") ** 2
-        v = np.empty_like(sq)
-        acc = 0.0
-        for i, x in enumerate(sq):
-            acc = x if i == 0 else lam * acc + (1.0 - lam) * x
-            v[i] = acc
-        return pd.DataFrame({
-            "symbol": pdf["symbol"].to_numpy(), "window_hour": pdf["window_hour"].to_numpy(),
-            "log_return": pdf["log_return"].to_numpy(), "ewma_vol": np.sqrt(v),
-        })
-
-    return r.select("symbol", "window_hour", "log_return").groupBy("symbol").applyInPandas(recurse, _ewma_schema())
+    weeks = r.groupBy("symbol", "__week").agg(
+        F.max("__n").alias("n"), F.max_by("__own", "__n").alias("own"), F.min_by(square, "__n").alias("first"))
+    series = Window.partitionBy("symbol").orderBy("__week")
+    before = F.collect_list(F.struct("n", "own")).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    weeks = weeks.select("symbol", "__week", before.alias("before"), F.first("first").over(series).alias("start"))
+    carried = F.aggregate("before", F.col("start"), lambda v, w: v * power(w["n"]) + w["own"])
+    weeks = weeks.select("symbol", "__week", carried.alias("__carried"))
+    return r.join(weeks, ["symbol", "__week"]).select(
+        "symbol", "window_hour", "log_return", F.sqrt(F.col("__own") + power(n) * F.col("__carried")).alias("ewma_vol"))
 
 
 def max_drawdown(staged_bars: DataFrame) -> DataFrame:
@@ -311,7 +301,7 @@ def return_correlations(staged_bars: DataFrame, min_hours: int = 24, block: int
     schema = "symbol_a string, symbol_b string, n_hours int, correlation double"
     if n_sym < 2:
         return staged_bars.sparkSession.createDataFrame([], schema)
-    cells = r.join(bounded_broadcast(syms, 1_000_000), "symbol").select("window_hour", "__i", "log_return")
+    cells = r.join(syms, "symbol").select("window_hour", "__i", "log_return")
     rows = cells.groupBy("window_hour").agg(F.collect_list(F.struct("__i", "log_return")).alias("__v"))
     n_hours = rows.count()
     tasks = max(1, _math.ceil(n_hours * n_sym * 16 / partition_bytes))
@@ -353,8 +343,10 @@ def return_correlations(staged_bars: DataFrame, min_hours: int = 24, block: int
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    corr = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    names = bounded_broadcast(syms, 1_000_000)
+    # Constant returns leave a rounding error of their sum of squares.
+    varies = (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))
+    corr = F.when(varies, cov / F.sqrt(vx * vy))
+    names = syms
     out = (
         total.where(n >= min_hours)
         .join(names.select(F.col("__i").alias("a"), F.col("symbol").alias("symbol_a")), "a")
@@ -396,8 +388,8 @@ def unresolved_symbols(frame_pairs: DataFrame, bars: DataFrame, snapshots: DataF
     """Per source, labels that do not resolve through the asset dictionary
     and how many rows carry each. Labels are counted first (map-side), then
     checked against the dictionary."""
-    pairs = bounded_broadcast(assets.where(F.col("pair").isNotNull()).select(F.col("pair").alias("label")).distinct())
-    aliases = bounded_broadcast(asset_aliases(assets).select(F.col("alias").alias("__u")))
+    pairs = assets.where(F.col("pair").isNotNull()).select(F.col("pair").alias("label")).distinct()
+    aliases = asset_aliases(assets).select(F.col("alias").alias("__u"))
 
     def count_labels(df: DataFrame, col: str, source: str) -> DataFrame:
         return df.groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("row_count")).withColumn(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlake.functions.numeric import exact_mean, round_half_away, safe_ratio
-from coinlake.functions.symbols import bounded_broadcast, canonical_symbols
+from coinlake.functions.symbols import canonical_symbols
 from coinlake.functions.timeparse import hour_of
 from coinlake.operators.staging import STG_MARKET_COLUMNS, STG_STREAM_COLUMNS
 
@@ -141,7 +141,7 @@ def price_mart(staged_bars: DataFrame, latest: DataFrame, assets: DataFrame | No
         F.col("price_change").alias("daily_price_change_pct"),
         F.col("rank").alias("market_cap_rank"), "fdv", "market_cap_category",
     )
-    return keyed.join(bounded_broadcast(snap), "__key", "left").select(*PRICE_MART_COLUMNS)
+    return keyed.join(snap, "__key", "left").select(*PRICE_MART_COLUMNS)
 
 
 def lookback_start(as_of, hours: int):

@@ -153,8 +153,13 @@ def merge_day_into_versions(history: DataFrame, day: DataFrame) -> DataFrame:
 
     An asset whose values are unchanged keeps its open version; a changed or
     new asset gets its open version closed on that date and a new version
-    opened. Closed versions pass through untouched.
+    opened. Closed versions pass through untouched. A day that is loaded again
+    replaces the versions that its earlier load opened or closed.
     """
+    date = day.select(F.min("snapshot_date")).scalar()
+    known = F.coalesce(F.col("valid_from") < date, F.lit(True))
+    still = F.coalesce(F.col("valid_to") < date, F.lit(True))
+    history = history.where(known).withColumn("valid_to", F.when(still, F.col("valid_to")))
     new = day.select(
         "symbol", F.col("snapshot_date").alias("__d"), F.col("name").alias("__name"),
         _rank().alias("__rank"), market_cap_category(F.col("market_cap")).alias("__cat"),

@@ -170,9 +170,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trades
 def trade_frames_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed JSON ticks from the raw trade frames."""
-    t = Tables(spark, data_dir)
-    return trades.trade_frames_to_ticks(t.trade_frames, t.assets)
+    """Keyed JSON ticks published from the stream of landed trade frames
+    (``trades.trade_frames_to_ticks`` is the same as a batch, for backfill)."""
+    out, ckpt = _stream_dirs(spark, "trade_frames_to_ticks")
+    frames = table_stream(spark, data_dir, "trade_frames")
+    return sjobs.publish_ticks(spark, frames, Tables(spark, data_dir).assets, out, ckpt)
 
 
 def trade_frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,8 +268,13 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned name, rank and category history per asset."""
-    return snapshots.snapshot_versions(_daily(Tables(spark, data_dir)))
+    """Versioned name, rank and category history per asset: stored for all
+    days but the last, which is then merged in as a daily run does."""
+    daily = _daily(Tables(spark, data_dir)).checkpoint()
+    last = F.lit(daily.agg(F.max("snapshot_date")).first()[0])
+    path = run_folder(spark, "snapshot_versions") + "/history"
+    upserts.maintain_versions(spark, daily.where(F.col("snapshot_date") < last), path)
+    return upserts.maintain_versions(spark, daily.where(F.col("snapshot_date") == last), path)
 
 
 def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        # One process lists partition folders: one listing task per core,
-        # not one per folder.
-        cores = str(max(1, spark.sparkContext.defaultParallelism))
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    # Partition folders are listed by one task per core, not one per folder.
+    cores = str(max(1, spark.sparkContext.defaultParallelism))
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     return spark
 
 

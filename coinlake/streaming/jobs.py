@@ -5,22 +5,29 @@ or repeating rows."""
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from coinlake import schemas
 from coinlake.functions.numeric import exact_mean, round_half_away, safe_ratio
-from coinlake.functions.symbols import asset_aliases, bounded_broadcast, canonical_symbols
+from coinlake.functions.symbols import asset_aliases, canonical_symbols
 from coinlake.operators import marts, staging, ticks
 from coinlake.operators.marts import HOURLY_COLUMNS
 from coinlake.operators.reports import direction
 from coinlake.sources.sinks import writer_tasks
-from coinlake.streaming.runner import drain
+from coinlake.streaming.runner import drain, rows_in_windows
+from coinlake.streaming.tables import StreamTable, newest_by_count
 
 # Delay after which an event-time window is final.
 TICK_WATERMARK = "10 seconds"
+# Tasks that share the rows of one hour folder in a micro-batch.
+WRITERS_PER_HOUR = 4
+
+log = logging.getLogger(__name__)
 
 
 def _hour_folders(df: DataFrame, ts: str) -> DataFrame:
@@ -32,36 +39,48 @@ def _hour_folders(df: DataFrame, ts: str) -> DataFrame:
     )
 
 
+def _writer(*cols: str):
+    """Deals the rows of one folder to ``WRITERS_PER_HOUR`` tasks."""
+    return F.pmod(F.xxhash64(*cols), F.lit(WRITERS_PER_HOUR))
+
+
 def _tick_windows(messages: DataFrame, size: str, slide: str | None = None):
-    valid = ticks.valid_ticks(messages).withWatermark("event_timestamp", TICK_WATERMARK)
+    valid = ticks.valid_ticks(messages).observe("ticks", F.count(F.lit(1)).alias("n"))
+    valid = valid.withWatermark("event_timestamp", TICK_WATERMARK)
     win = F.window("event_timestamp", size, slide) if slide else F.window("event_timestamp", size)
     return valid.groupBy("symbol", win.alias("w"))
 
 
 # ---------------------------------------------------------------- tick streams
 def stream_minute_bars(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
-                       report: str | None = None) -> DataFrame:
+                       report: str | None = None, every: str | None = None) -> DataFrame:
     """Final one-minute bars from a tick stream under a 10-second watermark,
     appended as JSON lines in ``year/month/day/hour`` folders of the window
     end. A tick whose window was already emitted is dropped and counted: each
     run appends its input and late-dropped tick counts to ``report`` (a
-    Parquet table) when given, and logs them."""
+    Parquet table) when given, and logs them. With ``every`` the stream runs on
+    and looks for new ticks at that interval."""
+    open_before = rows_in_windows(spark, checkpoint)
     agg = _tick_windows(messages, "1 minute").agg(
         F.avg("price_usd").alias("avg_price"), F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"), F.stddev_pop("price_usd").alias("price_stddev"),
         F.min_by("price_usd", "msg_id").alias("open_price"), F.max_by("price_usd", "msg_id").alias("close_price"),
         F.count(F.lit(1)).alias("record_count"),
     )
-    # One writer per hour folder: without the exchange every state partition
-    # would write its own file into every hour it holds.
-    bars = _hour_folders(ticks.bar_format(agg), "window_end").repartition("year", "month", "day", "hour")
+    # A few writers per hour folder: without the exchange every state
+    # partition would write its own file into every hour it holds.
+    bars = ticks.bar_format(agg).observe("in_bars", F.sum("record_count").alias("n"))
+    bars = _hour_folders(bars, "window_end").repartition("year", "month", "day", "hour", _writer("symbol"))
     stats = drain(
         bars.writeStream.format("json").outputMode("append").partitionBy("year", "month", "day", "hour")
-        .option("path", out), checkpoint,
+        .option("path", out), checkpoint, every,
     )
+    # Ticks that are neither in bars nor in open windows came too late.
+    late = stats.get("ticks", 0) + open_before - stats.get("in_bars", 0) - rows_in_windows(spark, checkpoint)
+    log.info("%d of %d ticks came too late for their bar", late, stats.get("ticks", 0))
     if report:
         spark.createDataFrame(
-            [(stats["input_rows"], stats["dropped_late"])], "input_rows long, dropped_late long"
+            [(stats["input_rows"], late)], "input_rows long, dropped_late long"
         ).withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(report)
     return spark.read.schema(schemas.nullable(schemas.MINUTE_BARS)).json(out).select(*ticks.BAR_COLUMNS)
 
@@ -123,7 +142,8 @@ def land_tick_topic(spark: SparkSession, messages: DataFrame, out: str, checkpoi
 
 
 def publish_ticks(spark: SparkSession, frames: DataFrame, assets: DataFrame, out: str, checkpoint: str,
-                  now=None, kafka_servers: str | None = None, topic: str | None = None) -> DataFrame:
+                  now=None, kafka_servers: str | None = None, topic: str | None = None,
+                  every: str | None = None) -> DataFrame:
     """Landed trade frames, streamed, published as keyed JSON ticks.
 
     Each micro-batch is parsed once; usable frames become ``key``/``value``
@@ -131,8 +151,9 @@ def publish_ticks(spark: SparkSession, frames: DataFrame, assets: DataFrame, out
     ``kafka_servers`` and ``topic`` the ticks go to that topic; otherwise to
     ``out/ticks``. Counts go to ``out/drop_counts``. A batch writes folders
     named by its id and replaces them when retried, so a restart from the
-    checkpoint neither loses nor repeats ticks. Returns the published ticks
-    when they were written to folders."""
+    checkpoint neither loses nor repeats ticks; a topic gets a retried batch
+    again. With ``every`` the stream runs on. Returns the published ticks when
+    they were written to folders."""
     from coinlake.operators import trades
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +168,7 @@ def publish_ticks(spark: SparkSession, frames: DataFrame, assets: DataFrame, out
          .write.mode("overwrite").parquet(f"{out}/drop_counts/batch={batch_id}"))
         parsed.unpersist()
 
-    drain(frames.writeStream.foreachBatch(publish), checkpoint)
+    drain(frames.writeStream.foreachBatch(publish), checkpoint, every)
     if kafka_servers and topic:
         return spark.createDataFrame([], "seq long, symbol string, price_usd double, event_timestamp timestamp, "
                                          "key string, value string")
@@ -158,10 +179,11 @@ def publish_ticks(spark: SparkSession, frames: DataFrame, assets: DataFrame, out
 def load_bar_files(spark: SparkSession, json_root: str, out: str, rejects: str, checkpoint: str) -> DataFrame:
     """Load landed bar JSON-lines files (any folder depth under
     ``json_root``) into the hour-partitioned bars table, under the fixed bar
-    schema. Lines missing a required column go to ``rejects``. The file
-    source's checkpoint remembers loaded files, so a rerun adds only new ones."""
+    schema. Lines missing a required column go to ``rejects``, unreadable ones
+    with their text in ``_corrupt_record``. The file source's checkpoint
+    remembers loaded files, so a rerun adds only new ones."""
     lines = (
-        spark.readStream.schema(schemas.nullable(schemas.MINUTE_BARS))
+        spark.readStream.schema(schemas.nullable(schemas.MINUTE_BARS).add("_corrupt_record", "string"))
         .option("recursiveFileLookup", "true")
         .json(json_root)
     )
@@ -169,12 +191,12 @@ def load_bar_files(spark: SparkSession, json_root: str, out: str, rejects: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("__ok", F.expr(required)).persist()
-        good = batch.where("__ok").drop("__ok").withColumn(
+        good = batch.where("__ok").drop("__ok", "_corrupt_record").withColumn(
             "hour_partition", F.date_format(F.date_trunc("hour", "event_timestamp"), "yyyy-MM-dd'T'HH")
         )
         # Each micro-batch writes its own folder, replaced on re-execution,
         # so a retried batch never duplicates rows.
-        (good.repartition(writer_tasks(good), "hour_partition").sortWithinPartitions("hour_partition", "symbol")
+        (good.repartition(writer_tasks(good), "hour_partition", _writer("symbol")).sortWithinPartitions("hour_partition", "symbol")
          .write.mode("overwrite").partitionBy("hour_partition").parquet(f"{out}/batch={batch_id}"))
         batch.where(~F.col("__ok")).drop("__ok").write.mode("overwrite").json(f"{rejects}/batch={batch_id}")
         batch.unpersist()
@@ -183,75 +205,36 @@ def load_bar_files(spark: SparkSession, json_root: str, out: str, rejects: str,
     return spark.read.schema(schemas.nullable(schemas.MINUTE_BARS)).parquet(out).select(*schemas.BAR_COLUMNS)
 
 
-def _upsert_keyed(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                  partition_by: str | None = None) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path``.
-
-    With ``partition_by`` only the partitions the batch touches are read and
-    rewritten (dynamic overwrite); the merged rows are checkpointed first so
-    the write does not read the files it replaces. Re-running a batch gives
-    the same table."""
-    from coinlake.sources.sinks import table_exists
-
-    if table_exists(spark, path):
-        stored = spark.read.schema(batch.schema).parquet(path)
-        if partition_by:
-            stored = stored.join(batch.select(partition_by).distinct(), partition_by, "left_semi")
-        merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    merged = merged.checkpoint(eager=True)
-    if partition_by:
-        (merged.repartition(writer_tasks(merged), partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
-    else:
-        merged.write.mode("overwrite").parquet(path)
+def _two_newest(rows: DataFrame) -> DataFrame:
+    """Per symbol, its two newest event times with their best bar."""
+    per_time = rows.groupBy("symbol", "event_timestamp").agg(F.max("best").alias("best"))
+    newest = Window.partitionBy("symbol").orderBy(F.col("event_timestamp").desc())
+    return per_time.withColumn("__n", F.row_number().over(newest)).where("__n <= 2").drop("__n")
 
 
 def stream_latest_prices(spark: SparkSession, bars: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Serving table of each symbol's latest bar price and direction. State
-    per symbol is its two newest event times with their representative bar
-    (most ticks, then highest price); a late bar can still become the
-    previous price but never displaces a newer latest one."""
-    staged = staging.stg_stream_prices(bars).select("symbol", "event_timestamp", "record_count", "price_usd")
-    state_path = f"{out}/_state"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        from coinlake.sources.sinks import table_exists
-
-        cand = batch.select("symbol", "event_timestamp", F.struct("record_count", "price_usd").alias("best"))
-        if table_exists(spark, state_path):
-            cand = cand.unionByName(spark.read.parquet(state_path))
-        per_ts = cand.groupBy("symbol", "event_timestamp").agg(F.max("best").alias("best"))
-        top2 = marts.first_per_key(
-            per_ts.withColumn("__k", F.lit(1)), ["symbol", "__k"], [F.col("event_timestamp").desc()]
-        ).drop("__k")
-        rest = per_ts.join(top2.select("symbol", F.col("event_timestamp").alias("__t1")), "symbol").where(
-            F.col("event_timestamp") < F.col("__t1")).drop("__t1")
-        second = marts.first_per_key(rest, ["symbol"], [F.col("event_timestamp").desc()])
-        state = top2.unionByName(second).checkpoint(eager=True)
-        state.write.mode("overwrite").parquet(state_path)
-        s = spark.read.parquet(state_path)
-        latest = s.groupBy("symbol").agg(F.max(F.struct("event_timestamp", "best")).alias("__l"),
-                                         F.min(F.struct("event_timestamp", "best")).alias("__p"),
-                                         F.count(F.lit(1)).alias("__n"))
-        prev = F.when(F.col("__n") > 1, F.col("__p.best.price_usd"))
-        serving = latest.select(
-            "symbol", F.col("__l.event_timestamp").alias("event_timestamp"),
-            F.col("__l.best.price_usd").alias("price_usd"), prev.alias("previous_price"),
-            direction(F.col("__l.best.price_usd"), prev).alias("direction"),
-        )
-        serving.write.mode("overwrite").parquet(f"{out}/serving")
-
-    drain(staged.writeStream.foreachBatch(upsert), checkpoint)
-    return spark.read.parquet(f"{out}/serving")
+    """Serving table of each symbol's latest bar price and direction. It keeps
+    the two newest event times per symbol with their representative bar (most
+    ticks, then highest price); a late bar can still become the previous price
+    but never displaces a newer latest one."""
+    best = F.struct("record_count", "price_usd").alias("best")
+    staged = staging.stg_stream_prices(bars).select("symbol", "event_timestamp", best)
+    table = StreamTable(spark, out, staged.schema, _two_newest)
+    drain(staged.writeStream.foreachBatch(table.write), checkpoint)
+    row = F.struct("event_timestamp", "best")
+    both = table.read().groupBy("symbol").agg(F.max(row).alias("last"), F.min(row).alias("first"), F.count("*").alias("n"))
+    price, previous = F.col("last.best.price_usd"), F.when(F.col("n") > 1, F.col("first.best.price_usd"))
+    return both.select(
+        "symbol", "last.event_timestamp", price.alias("price_usd"), previous.alias("previous_price"),
+        direction(price, previous).alias("direction"),
+    )
 
 
 def stream_hourly_volatility(spark: SparkSession, bars: DataFrame, assets: DataFrame, out: str,
                              checkpoint: str, delay: str = "2 hours") -> DataFrame:
     """Hourly bar statistics per canonical symbol, kept current in a stored
     table: update-mode aggregation with a watermark (state for hours behind
-    it is dropped), each micro-batch upserting the hours it changed."""
+    it is dropped), each micro-batch adding the hours it changed."""
     staged = canonical_symbols(staging.stg_stream_prices(bars), assets)
     agg = (
         staged.withWatermark("event_timestamp", delay)
@@ -261,18 +244,15 @@ def stream_hourly_volatility(spark: SparkSession, bars: DataFrame, assets: DataF
              F.max("max_price").alias("hourly_high"))
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rng = F.col("hourly_high") - F.col("hourly_low")
-        rows = batch.select(
-            "symbol", F.col("w.start").alias("window_hour"), "avg_price_stddev", rng.alias("hourly_range"),
-            round_half_away(safe_ratio(rng, F.col("hourly_avg_price")) * 100, 4).alias(
-                "hourly_range_pct"),
-            "window_count", "hourly_avg_price", "hourly_low", "hourly_high",
-        ).withColumn("day_partition", F.date_format("window_hour", "yyyy-MM-dd"))
-        _upsert_keyed(spark, rows, out, ["symbol", "window_hour"], partition_by="day_partition")
-
-    drain(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return spark.read.parquet(out).select(*HOURLY_COLUMNS)
+    rng = F.col("hourly_high") - F.col("hourly_low")
+    rows = agg.select(
+        "symbol", F.col("w.start").alias("window_hour"), "avg_price_stddev", rng.alias("hourly_range"),
+        round_half_away(safe_ratio(rng, F.col("hourly_avg_price")) * 100, 4).alias("hourly_range_pct"),
+        "window_count", "hourly_avg_price", "hourly_low", "hourly_high",
+    )
+    table = StreamTable(spark, out, rows.schema, newest_by_count(["symbol", "window_hour"], "window_count"))
+    drain(rows.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table.read().select(*HOURLY_COLUMNS)
 
 
 def stream_enriched_bars(spark: SparkSession, bars: DataFrame, latest: DataFrame, assets: DataFrame, out: str,
@@ -282,7 +262,7 @@ def stream_enriched_bars(spark: SparkSession, bars: DataFrame, latest: DataFrame
     the hour-partitioned price mart."""
     rows = marts.price_mart(staging.stg_stream_prices(bars), latest, assets).withColumn(
         "hour_partition", F.date_format(F.date_trunc("hour", "event_timestamp"), "yyyy-MM-dd'T'HH")
-    ).repartition("hour_partition")
+    ).repartition("hour_partition", _writer("symbol", "event_timestamp"))
     drain(rows.writeStream.format("parquet").outputMode("append").partitionBy("hour_partition")
           .option("path", out), checkpoint)
     return spark.read.parquet(out).select(*marts.PRICE_MART_COLUMNS)
@@ -290,9 +270,9 @@ def stream_enriched_bars(spark: SparkSession, bars: DataFrame, latest: DataFrame
 
 def stream_quality_counts(spark: SparkSession, bars: DataFrame, assets: DataFrame, out: str,
                           checkpoint: str) -> DataFrame:
-    """Running per-symbol quality counts over the raw bar stream, upserted
-    into a monitoring table in update mode."""
-    names = bounded_broadcast(asset_aliases(assets).where(F.col("alias") == F.col("canonical"))
+    """Running per-symbol quality counts over the raw bar stream, kept current
+    in a monitoring table."""
+    names = (asset_aliases(assets).where(F.col("alias") == F.col("canonical"))
                               .select(F.col("alias").alias("__u"), F.lit(True).alias("__known")))
     lo, hi = 0.001, 10_000_000.0
 
@@ -314,11 +294,9 @@ def stream_quality_counts(spark: SparkSession, bars: DataFrame, assets: DataFram
         F.count_if(F.col("__known").isNull()).alias("unknown_symbol"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_keyed(spark, batch, out, ["symbol"])
-
-    drain(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return spark.read.parquet(out)
+    table = StreamTable(spark, out, agg.schema, newest_by_count(["symbol"], "bars"))
+    drain(agg.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table.read()
 
 
 # ---------------------------------------------------------------- trade frames
@@ -388,7 +366,6 @@ def redeliveries_removed(frames: DataFrame, memory_seconds: int = 3600) -> DataF
     is cut by arrival hour (a hot text never lands in one task); each hour's
     first frame looks back to the previous hour's last arrival of that text."""
     hour = F.date_trunc("hour", "received_at")
-    from pyspark.sql import Window
 
     w = Window.partitionBy("value", "__h").orderBy("received_at", "frame_id")
     inner = frames.withColumn("__h", hour).withColumn("__prev", F.lag("received_at").over(w))
