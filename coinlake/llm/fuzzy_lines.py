@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from coinlake.llm.common import PLACE, linked_groups, mixed, stored, word_hashes
+from coinlake.llm.common import PLACE, groups_in_order, linked_groups, mixed, stored, word_hashes
 
 MIN_WORDS = 5  # shorter lines are left alone
 BITS = 3  # SimHash bits in which similar lines may differ
@@ -25,6 +25,10 @@ EDITABLE = ceil(SIMILAR / (1 - SIMILAR) - 1e-9)
 _PLAIN = bytes(48 if 48 <= b < 58 else b if b > 127 or b == 10 or chr(b).isalpha() else 32 for b in range(256)).lower()
 # Five parts of a SimHash; if at most BITS = 3 bits differ, two parts are equal.
 _PARTS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# One table for each two parts: the bits that lines of one of its blocks share.
+_TABLES = [sum(((1 << bits) - 1) << at for at, bits in two) for two in combinations(_PARTS, 2)]
+BUCKET = 1 << 18  # SimHashes of one table that a task compares at a time, on average
+CROWD = 1000  # in larger blocks, all lines count as close until their pairs are checked
 
 _SCHEMA = "doc_id long, line int, key long, simhash long, n_words int, words binary"
 
@@ -72,6 +76,74 @@ def _simhash(h: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
     return out
 
 
+def _dealt(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """SimHashes dealt to the buckets of every table, packed many to a row.
+    What occurs more than twice in a batch goes out twice."""
+    for batch in batches:
+        found, times = np.unique(batch.column(0).to_numpy().view(np.uint64), return_counts=True)
+        found = np.repeat(found, np.minimum(times, 2))
+        for k, shared in enumerate(_TABLES):
+            bucket = (mixed(found & np.uint64(shared)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            names, start = np.unique(bucket[order], return_index=True)
+            packed = [x.tobytes() for x in np.split(found[order], start[1:])] if len(found) else []
+            yield pa.RecordBatch.from_arrays([pa.array(names * len(_TABLES) + k), pa.array(packed, pa.binary())], ["bucket", "simhashes"])
+
+
+def close_to_another(hashes: np.ndarray, shared: int) -> np.ndarray:
+    """Which SimHashes, sorted by their ``shared`` bits, have another one with
+    the same shared bits within ``BITS`` bits; in blocks over ``CROWD``, all."""
+    block = hashes & np.uint64(shared)
+    close = np.zeros(len(hashes), dtype=bool)
+    start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]][: len(block)])
+    size = np.diff(np.r_[start, len(block)])
+    close[np.repeat(size > CROWD, size)] = True
+    at = np.flatnonzero(~close)
+    for step in range(1, CROWD):
+        at = at[at + step < len(block)]
+        at = at[block[at] == block[at + step]]
+        if not len(at):
+            break
+        near = at[np.bitwise_count(hashes[at] ^ hashes[at + step]) <= BITS]
+        close[near] = close[near + step] = True
+    return close
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in groups_in_order(batches, ["bucket"]):
+        shared = _TABLES[group.column("bucket")[0].as_py() % len(_TABLES)]
+        hashes = np.frombuffer(b"".join(group.column("simhashes").to_pylist()), np.uint64)
+        hashes = hashes[np.argsort(hashes & np.uint64(shared))]
+        found = np.unique(hashes[close_to_another(hashes, shared)])
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["simhash"])
+
+
+def close_simhashes(lines: DataFrame) -> DataFrame:
+    """The different values of ``simhash`` that may have another row within
+    ``BITS`` bits. No such value is missed.
+
+    Most lines have no similar one, so this pass over bare SimHashes, eight
+    bytes for each table, spares them the joins on blocks.
+    """
+    spark = lines.sparkSession
+    buckets = max(32, lines.count() // BUCKET)
+    dealt = lines.select("simhash").mapInArrow(lambda batches: _dealt(_gathered(batches), buckets), "bucket long, simhashes binary")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_close, "simhash long").distinct()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BUCKET``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= BUCKET:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """1 - edit distance / longer length, for two sequences."""
     longest = max(len(a), len(b))
@@ -130,7 +202,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     part = lambda i: F.shiftrightunsigned("simhash", _PARTS[i][0]).bitwiseAND(F.lit((1 << _PARTS[i][1]) - 1))
     tables = [F.shiftleft(part(i), 13).bitwiseOR(part(j)).bitwiseOR(F.lit(k << 26)) for k, (i, j) in enumerate(combinations(range(len(_PARTS)), 2))]
     item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "simhash")
-    blocks = different.where(F.col("n_words") >= EDITABLE).select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
+    editable = different.where(F.col("n_words") >= EDITABLE)
+    close = editable.join(close_simhashes(editable), "simhash", "left_semi")
+    blocks = close.select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
         close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= BITS

@@ -234,3 +234,22 @@ def test_mix_meets_targets(spark, docs, empty, texts):
     assert mixing.mix_sources(empty).count() == 0
     whole = mixing.mixed_documents(docs)
     assert whole.columns == docs.columns and 0 < whole.count() <= 2 * len(texts)
+
+
+def test_close_simhashes_misses_no_pair(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 64, (5, 60), dtype=np.uint64)
+    near3 = np.bitwise_xor.reduce(flips[:3], axis=0) ^ base
+    far = np.bitwise_xor.reduce(flips, axis=0) ^ base
+    crowd = base[0] ^ np.arange(30, dtype=np.uint64)
+    values = np.concatenate([base[:20], near3[:20], base[20:40], far[20:40], base[40:], base[40:50], crowd])
+    apart = np.bitwise_count(values[:, None] ^ values[None, :]) + 64 * np.eye(len(values), dtype=int)
+    want = set(values[apart.min(axis=1) <= fuzzy_lines.BITS].view(np.int64).tolist())
+    lines = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "simhash long").repartition(3)
+    assert {r.simhash for r in fuzzy_lines.close_simhashes(lines).collect()} == want
+    assert fuzzy_lines.close_simhashes(lines.where("simhash is null")).count() == 0
+    monkeypatch.setattr(fuzzy_lines, "CROWD", 8)
+    shared = fuzzy_lines._TABLES[-1]
+    ordered = values[np.argsort(values & np.uint64(shared))]
+    assert fuzzy_lines.close_to_another(ordered, shared)[np.isin(ordered, crowd)].all()
