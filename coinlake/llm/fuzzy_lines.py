@@ -144,9 +144,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """1 - edit distance / longer length, for two sequences."""
-    longest = max(len(a), len(b))
+def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     k = min(len(a), len(b))
     same = a[:k] == b[:k]
     head = k if same.all() else int(same.argmin())
@@ -154,7 +152,13 @@ def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     k = min(len(a), len(b))
     same = a[len(a) - k :][::-1] == b[len(b) - k :][::-1]
     tail = k if same.all() else int(same.argmin())
-    a, b = a[: len(a) - tail], b[: len(b) - tail]
+    return a[: len(a) - tail], b[: len(b) - tail]
+
+
+def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """1 - edit distance / longer length, for two sequences."""
+    longest = max(len(a), len(b))
+    a, b = _without_common_ends(a, b)
     if not len(a) or not len(b):
         return 1 - max(len(a), len(b)) / longest
     place = np.arange(len(b) + 1)
@@ -165,10 +169,21 @@ def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return 1 - int(row[-1]) / longest
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether ``edit_similarity`` is at least ``SIMILAR``; most pairs are
+    settled by the length of what differs between their common ends."""
+    longest = max(len(a), len(b))
+    x, y = _without_common_ends(a, b)
+    most = max(len(x), len(y))  # edits that always suffice; more than one takes at least two
+    if 1 - most / longest >= SIMILAR:
+        return True
+    return 1 - min(most, 2) / longest >= SIMILAR and edit_similarity(a, b) >= SIMILAR
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = [[np.frombuffer(x.as_py(), "<u2") for x in batch.column(c)] for c in ("words_a", "words_b")]
-        keep = pa.array([edit_similarity(a, b) >= SIMILAR for a, b in zip(*codes)], pa.bool_())
+        keep = pa.array(list(map(similar, *codes)), pa.bool_())
         yield batch.select(["a", "b"]).filter(keep)
 
 
@@ -203,7 +218,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     tables = [F.shiftleft(part(i), 13).bitwiseOR(part(j)).bitwiseOR(F.lit(k << 26)) for k, (i, j) in enumerate(combinations(range(len(_PARTS)), 2))]
     item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "simhash")
     editable = different.where(F.col("n_words") >= EDITABLE)
-    close = editable.join(close_simhashes(editable), "simhash", "left_semi")
+    close = stored(editable.join(close_simhashes(editable), "simhash", "left_semi"), "close-lines")
+    words = lines.join(close.select("key"), "key", "left_semi").groupBy("key").agg(F.min("words").alias("words"))
+    words = stored(words, "line-words")
     blocks = close.select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
@@ -211,14 +228,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return close & (F.least(a["rank"], b["rank"]) >= SIMILAR * F.greatest(a["rank"], b["rank"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        words = lines.join(ends, "key", "left_semi").groupBy("key").agg(F.min("words").alias("words"))
-        words = stored(words, "line-words")
         left, right = words.toDF("a", "words_a"), words.toDF("b", "words_b")
         return pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "a long, b long")
 
     groups = linked_groups(blocks, near, verify).toDF("key", "group")
-    grouped = different.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    # The smallest key of a group isn't listed in it, so it is added here.
+    members = groups.union(groups.select(F.col("group").alias("key"), "group").distinct())
+    grouped = different.join(members, "key", "left").where("times > 1 or group is not null")
+    grouped = grouped.withColumn("group", F.coalesce("group", "key"))
     first = grouped.groupBy("group").agg(F.min("first").alias("first"), F.sum("times").alias("times")).where("times > 1")
     again = grouped.select("key", "group").join(first, "group").select("key", "first")
     return lines.join(again, "key").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))

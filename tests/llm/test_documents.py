@@ -253,3 +253,15 @@ def test_close_simhashes_misses_no_pair(spark, monkeypatch):
     shared = fuzzy_lines._TABLES[-1]
     ordered = values[np.argsort(values & np.uint64(shared))]
     assert fuzzy_lines.close_to_another(ordered, shared)[np.isin(ordered, crowd)].all()
+
+
+def test_similar_lines_are_those_of_few_edits():
+    rng = np.random.default_rng(6)
+    for _ in range(3000):
+        a = rng.integers(0, 3, rng.integers(9, 45)).astype("<u2")
+        b = a.tolist()
+        for _ in range(rng.integers(0, 6)):
+            at = int(rng.integers(0, len(b)))
+            b[at : at + int(rng.integers(0, 2))] = rng.integers(0, 3, rng.integers(0, 2)).tolist()
+        b = np.array(b, "<u2")
+        assert fuzzy_lines.similar(a, b) == (fuzzy_lines.edit_similarity(a, b) >= fuzzy_lines.SIMILAR)
