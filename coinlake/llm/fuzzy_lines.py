@@ -170,14 +170,29 @@ def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether ``edit_similarity`` is at least ``SIMILAR``; most pairs are
-    settled by the length of what differs between their common ends."""
-    longest = max(len(a), len(b))
-    x, y = _without_common_ends(a, b)
-    most = max(len(x), len(y))  # edits that always suffice; more than one takes at least two
-    if 1 - most / longest >= SIMILAR:
-        return True
-    return 1 - min(most, 2) / longest >= SIMILAR and edit_similarity(a, b) >= SIMILAR
+    """Whether ``edit_similarity`` is at least ``SIMILAR``.
+
+    For each number of edits that leaves lines similar, follows how far into
+    ``a`` each diagonal of the table of edits gets, instead of filling it.
+    """
+    allowed = int((1 - SIMILAR) * max(len(a), len(b)) + 1e-9)
+    x, y = (part.tolist() for part in _without_common_ends(a, b))
+    n, m = len(x), len(y)
+    if abs(n - m) > allowed:
+        return False
+    before: dict[int, int] = {}
+    for edits in range(allowed + 1):
+        reached = {}
+        for d in range(-min(edits, n), min(edits, m) + 1):
+            i = max(before.get(d, -1) + 1, before.get(d - 1, 0), before.get(d + 1, -1) + 1)
+            i = min(i, n, m - d)
+            while i < n and i + d < m and x[i] == y[i + d]:
+                i += 1
+            reached[d] = i
+        if reached.get(m - n) == n:
+            return True
+        before = reached
+    return False
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
