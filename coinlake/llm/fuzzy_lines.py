@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -16,27 +15,22 @@ from pyspark.sql.types import StringType
 from coinlake.llm.common import PLACE, groups_in_order, linked_groups, mixed, stored, word_hashes
 
 MIN_WORDS = 5  # shorter lines are left alone
-BITS = 3  # SimHash bits in which similar lines may differ
 SIMILAR = 0.9  # least edit similarity, over words
 # In shorter lines a single edit is already too much, so only equal ones match.
 EDITABLE = ceil(SIMILAR / (1 - SIMILAR) - 1e-9)
 
 # Upper to lower case, digits to 0, other ASCII signs but line ends to spaces.
 _PLAIN = bytes(48 if 48 <= b < 58 else b if b > 127 or b == 10 or chr(b).isalpha() else 32 for b in range(256)).lower()
-# Five parts of a SimHash; if at most BITS = 3 bits differ, two parts are equal.
-_PARTS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-# One table for each two parts: the bits that lines of one of its blocks share.
-_TABLES = [sum(((1 << bits) - 1) << at for at, bits in two) for two in combinations(_PARTS, 2)]
-BUCKET = 1 << 18  # SimHashes of one table that a task compares at a time, on average
+BATCH = 1 << 21  # word pairs that a task deals out at a time
 CROWD = 1000  # in larger blocks, all lines count as close until their pairs are checked
 
-_SCHEMA = "doc_id long, line int, key long, simhash long, n_words int, words binary"
+_SCHEMA = "doc_id long, line int, key long, parity long, n_words int, words binary"
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Normalised lines: a key of all words, a SimHash of the set of words in
-    them, and the words as 16-bit codes for the edit distance."""
-    names = ["doc_id", "line", "key", "simhash", "n_words", "words"]
+    """Normalised lines: a key of all words, 64 parities of their numbers of
+    words, and the words as 16-bit codes for the edit distance."""
+    names = ["doc_id", "line", "key", "parity", "n_words", "words"]
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
@@ -57,91 +51,147 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             h = word_hashes(words)
             place = (np.arange(len(h)) - np.repeat(start, n)).astype(np.uint64)
             key = mixed(np.add.reduceat(mixed(h + place * PLACE[0]), start))
+            # An added or missing word flips one bit, a replaced one at most two.
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), start)
             codes = h.astype("<u2").tobytes()
             column = pa.array([codes[2 * s : 2 * (s + k)] for s, k in zip(start.tolist(), sizes)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(key.view(np.int64)), pa.array(_simhash(h, start, n).view(np.int64)), pa.array(n, pa.int32()), column], names
+                [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(key.view(np.int64)), pa.array(parity.view(np.int64)), pa.array(n, pa.int32()), column], names
             )
 
 
-def _simhash(h: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each run of word hashes, the majority of each of their 64 bits."""
-    out = np.empty(len(start), dtype=np.uint64)
-    step = max(1, int(2e5 // max(1, n.mean())))  # lines at a time: 64 bytes a word
-    for at in range(0, len(start), step):
-        s, k = start[at : at + step], n[at : at + step]
-        bits = np.unpackbits(h[s[0] : s[-1] + k[-1]].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, s - s[0], axis=0, dtype=np.int32)
-        out[at : at + step] = np.packbits(2 * ones > k[:, None], axis=1).view("<u8").ravel()
-    return out
+def allowed_edits(longest: int | np.ndarray) -> np.ndarray:
+    """How many edits leave two lines similar, by the length of the longer one."""
+    return np.floor((1 - SIMILAR) * longest + 1e-9).astype(np.int64)
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """SimHashes dealt to the buckets of every table, packed many to a row.
-    What occurs more than twice in a batch goes out twice."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << 16, dtype=np.int64)
     for batch in batches:
-        found, times = np.unique(batch.column(0).to_numpy().view(np.uint64), return_counts=True)
-        found = np.repeat(found, np.minimum(times, 2))
-        for k, shared in enumerate(_TABLES):
-            bucket = (mixed(found & np.uint64(shared)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            names, start = np.unique(bucket[order], return_index=True)
-            packed = [x.tobytes() for x in np.split(found[order], start[1:])] if len(found) else []
-            yield pa.RecordBatch.from_arrays([pa.array(names * len(_TABLES) + k), pa.array(packed, pa.binary())], ["bucket", "simhashes"])
-
-
-def close_to_another(hashes: np.ndarray, shared: int) -> np.ndarray:
-    """Which SimHashes, sorted by their ``shared`` bits, have another one with
-    the same shared bits within ``BITS`` bits; in blocks over ``CROWD``, all."""
-    block = hashes & np.uint64(shared)
-    close = np.zeros(len(hashes), dtype=bool)
-    start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]][: len(block)])
-    size = np.diff(np.r_[start, len(block)])
+        counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2"), minlength=len(counts))
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found])], ["word", "n"])
+
+
+def commonness(lines: DataFrame) -> np.ndarray:
+    """For each word code, a number below 2 ** 15 that grows with its frequency
+    in a sixteenth of the lines. It only orders words, so a sample will do."""
+    counts = lines.where("key % 16 = 0").select("words").mapInArrow(_counted, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << 16, dtype=np.uint64)
+    table[counts["word"].to_numpy()] = 512 * np.log2(1 + counts["n"].to_numpy())
+    return table
+
+
+def rare_pairs(words: list[bytes], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``line, pair``: the rarest pairs of neighbouring words of each line, so
+    many that similar lines have one of them in common.
+
+    An edit breaks at most two pairs of a line, and one if the other line only
+    has a word more. So with k edits, at most 2 * k different pairs of a line
+    are missing in the other, and the rarest pair that both have is among the
+    2 * k + 1 rarest of each. A longer line may allow one edit more, but then
+    has a word more, hence ``allowed_edits(n + 1)``.
+    """
+    lines, pairs = [], []
+    for at in range(0, len(words), 1024):
+        part = words[at : at + 1024]
+        n = np.array([len(x) // 2 for x in part])
+        codes = np.frombuffer(b"".join(part), "<u2")
+        pair = (codes[:-1].astype(np.uint32) << np.uint32(16) | codes[1:]) * np.uint32(0x9E3779B1)
+        line = np.repeat(np.arange(len(n), dtype=np.uint64), n)
+        order = line[:-1] << np.uint64(48) | (common[codes[:-1]] + common[codes[1:]]) << np.uint64(32) | pair
+        order = np.unique(order[line[:-1] == line[1:]])
+        line = (order >> np.uint64(48)).astype(np.int64)
+        place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(n)))[line]
+        kept = place <= 2 * allowed_edits(n + 1)[line]
+        lines.append(line[kept] + at)
+        pairs.append((order[kept] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+    return np.concatenate(lines or [np.empty(0, np.int64)]), np.concatenate(pairs or [np.empty(0, np.uint32)])
+
+
+_PAIR = np.dtype([("n", "<u2"), ("pair", "<u4"), ("parity", "<u8")])
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The rare pairs of lines (``words, parity, n_words``) dealt to buckets,
+    packed many to a row. What occurs more than twice at a time goes out twice."""
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(held)
+        rows = rows[np.lexsort((rows["parity"], rows["pair"], rows["pair"] % buckets))]
+        rows = rows[np.r_[True, True, rows[2:] != rows[:-2]][: len(rows)]]
+        names, start = np.unique(rows["pair"] % buckets, return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([x.tobytes() for x in np.split(rows, start[1:])], pa.binary())], ["bucket", "pairs"])
+
+    held: list[np.ndarray] = []
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            line, pair = rare_pairs(part.column(0).to_pylist(), common)
+            rows = np.empty(len(line), _PAIR)
+            rows["pair"], rows["parity"] = pair, part.column(1).to_numpy().view(np.uint64)[line]
+            rows["n"] = np.minimum(part.column(2).to_numpy(), 65535)[line]
+            held.append(rows)
+            if sum(map(len, held)) >= BATCH:
+                yield packed(held)
+                held = []
+    if sum(map(len, held)):
+        yield packed(held)
+
+
+def close_to_another(rows: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by ``pair`` and ``n``, have another one with the same
+    pair whose length and parities a similar line could have; in blocks over
+    ``CROWD``, all."""
+    pair, n, parity = rows["pair"].copy(), rows["n"].astype(np.int64), rows["parity"].copy()
+    close = np.zeros(len(rows), dtype=bool)
+    start = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]][: len(pair)])
+    size = np.diff(np.r_[start, len(pair)])
     close[np.repeat(size > CROWD, size)] = True
     at = np.flatnonzero(~close)
     for step in range(1, CROWD):
-        at = at[at + step < len(block)]
-        at = at[block[at] == block[at + step]]
+        at = at[at + step < len(pair)]
+        at = at[pair[at] == pair[at + step]]
+        more, allowed = n[at + step] - n[at], allowed_edits(n[at + step])
+        fits = more <= allowed  # and if not, no later line fits
+        at, flips = at[fits], (2 * allowed - more)[fits]
         if not len(at):
             break
-        near = at[np.bitwise_count(hashes[at] ^ hashes[at + step]) <= BITS]
+        near = at[np.bitwise_count(parity[at] ^ parity[at + step]) <= flips]
         close[near] = close[near + step] = True
     return close
 
 
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in groups_in_order(batches, ["bucket"]):
-        shared = _TABLES[group.column("bucket")[0].as_py() % len(_TABLES)]
-        hashes = np.frombuffer(b"".join(group.column("simhashes").to_pylist()), np.uint64)
-        hashes = hashes[np.argsort(hashes & np.uint64(shared))]
-        found = np.unique(hashes[close_to_another(hashes, shared)])
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["simhash"])
+        rows = np.frombuffer(b"".join(group.column("pairs").to_pylist()), _PAIR)
+        rows = rows[np.argsort(rows["pair"].astype(np.uint64) << np.uint64(16) | rows["n"])]
+        found = np.unique(rows["parity"][close_to_another(rows)])
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["parity"])
 
 
-def close_simhashes(lines: DataFrame) -> DataFrame:
-    """The different values of ``simhash`` that may have another row within
-    ``BITS`` bits. No such value is missed.
+def close_parities(lines: DataFrame, common: np.ndarray) -> DataFrame:
+    """The different values of ``parity`` of lines that may have a similar or
+    equal one. No such value is missed.
 
-    Most lines have no similar one, so this pass over bare SimHashes, eight
-    bytes for each table, spares them the joins on blocks.
+    Most lines have no similar one, so this pass over bare numbers spares them
+    the joins on blocks.
     """
     spark = lines.sparkSession
-    buckets = max(32, lines.count() // BUCKET)
-    dealt = lines.select("simhash").mapInArrow(lambda batches: _dealt(_gathered(batches), buckets), "bucket long, simhashes binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_close, "simhash long").distinct()
+    buckets = max(4 * parts, lines.count() // 50_000)
+    dealt = lines.select("words", "parity", "n_words").mapInArrow(lambda batches: _dealt(batches, common, buckets), "bucket long, pairs binary")
+    return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_close, "parity long").distinct()
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BUCKET``."""
-    held: list[pa.RecordBatch] = []
+def _blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each line (``words`` and other columns) once for each of its rare pairs."""
     for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= BUCKET:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            line, pair = rare_pairs(part.column(0).to_pylist(), common)
+            rest = [c.take(pa.array(line)) for c in part.columns[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest], ["block", *part.schema.names[1:]])
 
 
 def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,10 +225,13 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     For each number of edits that leaves lines similar, follows how far into
     ``a`` each diagonal of the table of edits gets, instead of filling it.
     """
-    allowed = int((1 - SIMILAR) * max(len(a), len(b)) + 1e-9)
+    allowed = int(allowed_edits(max(len(a), len(b))))
+    if len(a) == len(b) and np.count_nonzero(a != b) <= allowed:
+        return True
     x, y = (part.tolist() for part in _without_common_ends(a, b))
     n, m = len(x), len(y)
-    if abs(n - m) > allowed:
+    # A replaced word changes the set of words by two at most, others by one.
+    if abs(n - m) > allowed or len(set(x) ^ set(y)) > 2 * allowed - abs(n - m):
         return False
     before: dict[int, int] = {}
     for edits in range(allowed + 1):
@@ -216,31 +269,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: the lines of each document that repeat an earlier one.
 
     Lines with at least ``MIN_WORDS`` words are compared without case,
-    punctuation and digit values. Different ones are similar when their
-    SimHashes differ in at most ``BITS`` bits and their edit similarity over
-    words is at least ``SIMILAR``. Of each group connected by similarity the
+    punctuation and digit values. Different ones are similar when their edit
+    similarity over words is at least ``SIMILAR``. Of each group connected by similarity the
     first occurrence stays, by document id and line.
     """
     rows = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").where("doc_id is not null")
     lines = stored(rows.mapInArrow(_lines, _SCHEMA), "lines")
     place = F.struct("doc_id", "line")
-    different = stored(
-        lines.groupBy("key").agg(F.count("*").alias("times"), F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.min("n_words").alias("n_words")),
-        "different-lines",
-    )
-
-    part = lambda i: F.shiftrightunsigned("simhash", _PARTS[i][0]).bitwiseAND(F.lit((1 << _PARTS[i][1]) - 1))
-    tables = [F.shiftleft(part(i), 13).bitwiseOR(part(j)).bitwiseOR(F.lit(k << 26)) for k, (i, j) in enumerate(combinations(range(len(_PARTS)), 2))]
-    item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "simhash")
-    editable = different.where(F.col("n_words") >= EDITABLE)
-    close = stored(editable.join(close_simhashes(editable), "simhash", "left_semi"), "close-lines")
-    words = lines.join(close.select("key"), "key", "left_semi").groupBy("key").agg(F.min("words").alias("words"))
-    words = stored(words, "line-words")
-    blocks = close.select(F.explode(F.array(*tables)).alias("block"), item.alias("item"))
+    different = stored(lines.groupBy("key").agg(F.count("*").alias("times"), F.min(place).alias("first")), "different-lines")
+
+    editable = lines.where(F.col("n_words") >= EDITABLE)
+    common = commonness(editable)
+    close = editable.join(close_parities(editable, common), "parity", "left_semi")
+    close = stored(close.groupBy("key").agg(*[F.min(c).alias(c) for c in ("words", "parity", "n_words")]), "close-lines")
+    words = close.select("key", "words")
+    item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "parity")
+    blocks = close.select("words", "key", "parity", "n_words").mapInArrow(lambda batches: _blocks(batches, common), "block long, key long, parity long, n_words int")
+    blocks = blocks.select("block", item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
-        close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= BITS
-        return close & (F.least(a["rank"], b["rank"]) >= SIMILAR * F.greatest(a["rank"], b["rank"]))
+        more = F.abs(a["rank"] - b["rank"])
+        allowed = F.floor((1 - SIMILAR) * F.greatest(a["rank"], b["rank"]) + 1e-9)
+        return (more <= allowed) & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= 2 * allowed - more)
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = words.toDF("a", "words_a"), words.toDF("b", "words_b")

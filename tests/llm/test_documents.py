@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,8 +173,7 @@ def test_repeated_lines_leave_once(spark):
     result = fuzzy_lines.remove_repeated_lines(docs)
     got = {r.doc_id: r.text for r in result.collect()}
     assert result.columns == docs.columns
-    assert {i: got[i] for i in (1, 2, 4, 5, 6, 7)} == {1: texts[1], 2: "short line", 4: "", 5: None, 6: "", 7: words(9, 23)}
-    assert got[3] in (texts[3], words(15, 22))  # one changed word may move more than three bits
+    assert got == {1: texts[1], 2: "short line", 3: words(15, 22), 4: "", 5: None, 6: "", 7: words(9, 23)}
     assert fuzzy_lines.remove_repeated_lines(docs.where("doc_id < 0")).count() == 0
 
 
@@ -236,23 +236,49 @@ def test_mix_meets_targets(spark, docs, empty, texts):
     assert whole.columns == docs.columns and 0 < whole.count() <= 2 * len(texts)
 
 
-def test_close_simhashes_misses_no_pair(spark, monkeypatch):
-    rng = np.random.default_rng(5)
-    base = rng.integers(0, 2**63, 60, dtype=np.uint64)
-    flips = np.uint64(1) << rng.integers(0, 64, (5, 60), dtype=np.uint64)
-    near3 = np.bitwise_xor.reduce(flips[:3], axis=0) ^ base
-    far = np.bitwise_xor.reduce(flips, axis=0) ^ base
-    crowd = base[0] ^ np.arange(30, dtype=np.uint64)
-    values = np.concatenate([base[:20], near3[:20], base[20:40], far[20:40], base[40:], base[40:50], crowd])
-    apart = np.bitwise_count(values[:, None] ^ values[None, :]) + 64 * np.eye(len(values), dtype=int)
-    want = set(values[apart.min(axis=1) <= fuzzy_lines.BITS].view(np.int64).tolist())
-    lines = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "simhash long").repartition(3)
-    assert {r.simhash for r in fuzzy_lines.close_simhashes(lines).collect()} == want
-    assert fuzzy_lines.close_simhashes(lines.where("simhash is null")).count() == 0
+@pytest.fixture(scope="module")
+def edited_lines():
+    """Lines of 9 to 80 words, each with a copy of up to a tenth and one more edits."""
+    rng, lines = random.Random(8), []
+    for k in range(150):
+        line = words(rng.choice((9, 10, 11, 19, 20, 29, 30, 50, 80)), 100 + k).split()
+        copy = list(line)
+        for _ in range(rng.randint(1, len(line) // 10 + 1)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 1)] = [f"x{rng.choice('abcdefgh')}"] * rng.randint(0, 1)
+        lines += [" ".join(line), " ".join(copy)]
+    return lines
+
+
+def similar_pairs(lines):
+    codes = [np.array([hash(w) for w in x.split()]) for x in lines]
+    return [(i, j) for j in range(len(lines)) for i in range(j) if abs(len(codes[i]) - len(codes[j])) < 9 and fuzzy_lines.edit_similarity(codes[i], codes[j]) >= fuzzy_lines.SIMILAR - 1e-9]
+
+
+def test_all_similar_lines_leave(spark, edited_lines):
+    group = list(range(len(edited_lines)))
+    pairs = similar_pairs(edited_lines)
+    for i, j in pairs:
+        group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert len(pairs) > 50
+    docs = spark.createDataFrame(list(enumerate(edited_lines)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert got == {i for i, g in enumerate(group) if g != i}
+
+
+def test_close_parities_miss_no_similar_line(spark, edited_lines, monkeypatch):
+    docs = pa.record_batch({"doc_id": range(len(edited_lines)), "text": edited_lines})
+    table = pa.Table.from_batches(fuzzy_lines._lines(iter([docs])))
+    lines = spark.createDataFrame(table.to_pandas()).repartition(3)
+    common = fuzzy_lines.commonness(lines)
+    got = {r.parity for r in fuzzy_lines.close_parities(lines, common).collect()}
+    parity = table["parity"].to_pylist()
+    assert {parity[i] for pair in similar_pairs(edited_lines) for i in pair} <= got
+    assert len(got) < len(set(parity))
+    assert fuzzy_lines.close_parities(lines.where("parity is null"), common).count() == 0
     monkeypatch.setattr(fuzzy_lines, "CROWD", 8)
-    shared = fuzzy_lines._TABLES[-1]
-    ordered = values[np.argsort(values & np.uint64(shared))]
-    assert fuzzy_lines.close_to_another(ordered, shared)[np.isin(ordered, crowd)].all()
+    crowd = np.array([(20, 1, 2**k - 1) for k in range(0, 60, 6)] + [(20, 2, 0), (20, 2, 2**60 - 1)], fuzzy_lines._PAIR)
+    assert fuzzy_lines.close_to_another(crowd).tolist() == [True] * 10 + [False] * 2
 
 
 def test_similar_lines_are_those_of_few_edits():
