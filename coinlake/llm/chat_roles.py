@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 MAX_MARKERS = 1000  # different markers that the model knows; the others are "?"
+SPEAKER = 0.001  # a speaker's marker starts at least this share of a role's turns
 
 # A short label that ends in a colon or stands in brackets, or a quote sign.
 _MARKER = re.compile(r"\s*(?:([*_#\[<(]{0,3}[^\W\d_][\w ]{0,18}[*_\])]{0,3}\s?:[*_]{0,2}|[\[<(][^\W\d_][\w ]{0,18}[\])>]|>+)(?:\s+|$))")
@@ -42,14 +43,14 @@ def look(rest: str, after_blank: bool) -> int:
 
 
 def observed(text: str | None) -> list[tuple[str, int, str]]:
-    """Marker, features and text of each line that isn't blank."""
+    """Marker, features and the whole of each line that isn't blank."""
     out, blank = [], False
     for line in (text or "").split("\n"):
         if not line.strip():
             blank = True
             continue
         name, rest = marker(line)
-        out.append((name, look(rest, blank), rest))
+        out.append((name, look(rest, blank), line))
         blank = False
     return out
 
@@ -79,15 +80,23 @@ class RoleModel:
             states.append(int(b[states[-1]]))
         return states[::-1]
 
+    def speaks(self, name: str, state: int) -> bool:
+        """Whether a marker names the speaker where ``state`` starts a turn, and
+        isn't a label within the text, which lines that go on have as often."""
+        seen = self.markers.get(name) if name else None
+        return seen is not None and seen[state] >= max(np.log(SPEAKER), seen[1::2].max())
+
     def turns(self, text: str | None) -> list[dict[str, str]]:
-        """The roles and texts of a transcript's turns."""
+        """The roles and texts of a transcript's turns. Only the speaker's marker
+        at the start of a turn is left out of its text."""
         out: list[dict[str, str]] = []
         lines = observed(text)
-        for (_, _, rest), state in zip(lines, self.path(lines)):
+        for (name, _, line), state in zip(lines, self.path(lines)):
             if state % 2 == 0 or not out:
-                out.append({"role": ROLES[state // 2], "text": rest})
+                said = marker(line)[1] if state % 2 == 0 and self.speaks(name, state) else line
+                out.append({"role": ROLES[state // 2], "text": said})
             else:
-                out[-1]["text"] += "\n" + rest
+                out[-1]["text"] += "\n" + line
         return out
 
 

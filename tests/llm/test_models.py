@@ -104,3 +104,16 @@ def test_transcripts_give_back_held_out_roles(spark):
     assert sum(got[i] == roles[i] for i in held_out) >= 0.9 * len(held_out)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, " \n ")], "conv_id long, text string")
     assert all(r.turns == [] and r.rendered == "" for r in chat_roles.parsed_transcripts(odd, model).collect())
+
+
+def test_turns_keep_labels_and_quotes_in_their_text(spark):
+    # Made-up chat turns.
+    said = ["Here is the code:\nNote: use X\n> quoted\n  [sic] and so on", "Thanks, that works", "Summary: all done\nNote: keep it"]
+    text = f"User: how do I do it?\nAssistant: {said[0]}\nUser: {said[1]}\nAssistant: {said[2]}"
+    starts = ["user", "assistant", "", "", "", "user", "assistant", ""]
+    transcripts = spark.createDataFrame([(i, text, starts) for i in range(20)], "conv_id long, text string, starts array<string>")
+    model = chat_roles.fit(transcripts)
+    assert [t["text"] for t in model.turns(text)] == ["how do I do it?", *said]
+    # Without a speaker's marker, a turn starts with its own label.
+    assert model.turns("Warning: it is hot")[0]["text"] == "Warning: it is hot"
+    assert model.turns("Note: it is hot")[0]["text"] == "Note: it is hot"
