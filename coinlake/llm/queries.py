@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.llm import fuzzy_lines, mixing, ngram_join, packing, pseudonyms, quality_ledger, token_files, toxicity, vector_index
+from coinlake.llm import collocations, fuzzy_lines, mixing, ngram_join, packing, pseudonyms, quality_ledger
+from coinlake.llm import rule_ensemble, token_files, toxicity, vector_index, whitening
 from coinlake.llm.tokens import tokenizer_file
 from coinlake.session import prepare, run_folder, table_path
 
@@ -76,3 +77,22 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the mix of sources takes each document, in words."""
     return mixing.mix_sources(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "virtual_finish")
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 phrases whose words attract each other most."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; one fold is held out of the fit. The
+    limit is below one half because a lost good document costs more than a bad
+    one that stays."""
+    docs, labels = (read(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = rule_ensemble.quality_scores(docs, rule_ensemble.fit(docs, labels.where(~_held_out())))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest uncorrelated components of every usable vector."""
+    return whitening.whitened_vectors(read(spark, data_dir, "embeddings"))
