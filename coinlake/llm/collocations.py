@@ -26,7 +26,8 @@ from coinlake.llm.common import PLACE, mixed, stored
 RANKED = 1 << 20  # phrases of one length that get a rank, at most (8 bytes each in every worker)
 TILE = 10  # bits of a rank within a tile
 DENSE = 1 << 15  # pairs from which a tile is counted as an array
-CHUNK = 1 << 22  # positions counted at a time
+CHUNK = 1 << 21  # positions counted at a time
+BLOCK = 1 << 18  # positions looked up at a time
 SLICE = 1 << 20  # bytes of a text split at a time
 WORDS = 1 << 19  # different words a task counts before it hands them on
 
@@ -190,10 +191,12 @@ def _longer_sequences(sequences: DataFrame, before: Ranks, ranks: Ranks) -> Data
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.column(0):
-                old = np.frombuffer(row.as_py(), before.width).astype(np.uint64)
+                old = np.frombuffer(row.as_py(), before.width)
                 ids = np.zeros(max(0, len(old) - 1), np.uint64)
-                at = np.flatnonzero((old[:-1] != 0) & (old[1:] != 0))
-                ids[at] = ranks.ids(_pair_keys(before.keys_of(old[at]), before.keys_of(old[at + 1])))
+                for start in range(0, len(ids), BLOCK):
+                    part = old[start : start + BLOCK + 1].astype(np.uint64)
+                    at = np.flatnonzero((part[:-1] != 0) & (part[1:] != 0))
+                    ids[start + at] = ranks.ids(_pair_keys(before.keys_of(part[at]), before.keys_of(part[at + 1])))
                 yield _sequences([ids], ranks.width)
 
     return sequences.mapInArrow(encode, "ids binary")
