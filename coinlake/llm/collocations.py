@@ -203,19 +203,22 @@ def _longer_sequences(sequences: DataFrame, before: Ranks, ranks: Ranks) -> Data
 
 
 def _frequent_pairs(sequences: DataFrame, ranks: Ranks, least: int) -> DataFrame:
-    """``key, left, right, n`` of neighbours that occur ``least`` times or more."""
+    """``key, left, right, n`` of neighbours that occur ``least`` times or more.
+
+    Ranks are shuffled rather than keys, as they compress well."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.column(0):
-                left, right, n = count_pairs(np.frombuffer(row.as_py(), ranks.width).astype(np.uint64))
-                keys = [pa.array(ranks.keys_of(x).view(np.int64)) for x in (left, right)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(n, pa.int64())], ["left", "right", "n"])
+                counted = count_pairs(np.frombuffer(row.as_py(), ranks.width).astype(np.uint64))
+                rows = pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in counted], ["left", "right", "n"])
+                yield from (rows.slice(at, BLOCK) for at in range(0, rows.num_rows, BLOCK))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(left, right).view(np.int64)), *batch.columns], ["key", "left", "right", "n"])
+            left, right = (ranks.keys_of(batch.column(c).to_numpy().view(np.uint64)) for c in (0, 1))
+            keys = [pa.array(x.view(np.int64)) for x in (_pair_keys(left, right), left, right)]
+            yield pa.RecordBatch.from_arrays([*keys, batch.column(2)], ["key", "left", "right", "n"])
 
     counts = sequences.mapInArrow(count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= least).mapInArrow(keyed, "key long, left long, right long, n long")

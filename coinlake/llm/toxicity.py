@@ -23,7 +23,8 @@ FIT_ROWS = 20_000  # labelled documents that the model is fitted on, at most
 STEM = range(4, 13)  # lengths of the stems tried
 FUZZY = 5  # shortest term that may be misspelled
 WINDOW = 60  # characters before and after a term that are its context
-MAX_WORDS = 1_000_000  # words a worker remembers
+MAX_WORDS = 1 << 19  # words a worker remembers
+SLICE = 1 << 20  # bytes of a text split at a time
 
 # ASCII letters in lower case, digits and non-ASCII bytes make words.
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -38,6 +39,16 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
 
 
+def word_sets(text: str | None) -> Iterator[set[bytes]]:
+    """The different words of a text, part by part if it is long."""
+    plain, at = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS), 0
+    while at < len(plain):
+        end = plain.find(b" ", at + SLICE)
+        end = len(plain) if end < 0 else end
+        yield set(plain[at:end].split())
+        at = end
+
+
 class FuzzyLexicon:
     """A trie of terms that runs as one automaton accepting up to one edit.
 
@@ -112,23 +123,25 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
     def features(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Per text: terms used, terms misspelled, terms quoted (logarithms)."""
+        """Per text: terms used, terms misspelled, terms quoted (logarithms).
+
+        Holds the words of one part of one text at a time."""
         if not hasattr(self, "_lexicon"):
             self._lexicon, self._seen, self._hits = FuzzyLexicon(self.terms), set(), {}
-        texts = list(texts)
-        split = [words_of(t) for t in texts]
-        if len(self._seen) > MAX_WORDS:
-            self._seen.clear()
-        new = set().union(*split) - self._seen
-        self._seen |= new
-        for word in new:
-            if (hit := self._lexicon.match(word)) and word not in self.clean:
-                self._hits[word] = hit[1]
-        out = np.zeros((len(texts), 3))
-        for i, (text, words) in enumerate(zip(texts, split)):
-            if found := self._hits.keys() & set(words):
-                out[i] = self._in_context(text, found)
-        return np.log1p(out)
+        out = []
+        for text in texts:
+            found: set[bytes] = set()
+            for words in word_sets(text):
+                if len(self._seen) > MAX_WORDS:
+                    self._seen.clear()
+                new = words - self._seen
+                self._seen |= new
+                for word in new:
+                    if (hit := self._lexicon.match(word)) and word not in self.clean:
+                        self._hits[word] = hit[1]
+                found |= self._hits.keys() & words
+            out.append(self._in_context(text, found) if found else [0, 0, 0])
+        return np.log1p(np.array(out, dtype=float).reshape(-1, 3))
 
     def _in_context(self, text: str, found: set[bytes]) -> list[int]:
         used = misspelled = quoted = 0
