@@ -18,6 +18,8 @@ PLACE = np.array(
     dtype=np.uint64,
 )
 
+FEW = 0.02  # share of new links under which another round doesn't pay
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read
@@ -116,23 +118,33 @@ def linked_groups(blocks: DataFrame, near: Callable[[Column, Column], Column], v
     distinct pairs ``a, b`` of ids and returns the true links among them.
 
     A block of a thousand copies would make a million pairs, nearly all of
-    them inside one component. So each block's items first meet only four of
-    its members, those of highest rank; then all pairs of a block whose ends
-    are still in different components are verified. No link between
-    components is missed, and large groups cost what their size costs.
+    them inside one component. So a block's items first meet only four of its
+    members in other components: those of highest rank, then others in each
+    round, until a round adds few links. Then all pairs of a block whose ends are
+    still in different components are verified. No link between components is
+    missed, and large groups cost what their size costs.
     """
     several = blocks.groupBy("block").count().where("count > 1")
     shared = stored(blocks.join(several, "block", "left_semi"), "shared-blocks")
-    leaders = [F.max(F.when(F.pmod("item.id", F.lit(4)) == k, F.col("item"))).alias(f"leader{k}") for k in range(4)]
-    led = shared.join(shared.groupBy("block").agg(*leaders), "block")
-    first = led.select(F.col("item").alias("a"), F.explode(F.array(*[f"leader{k}" for k in range(4)])).alias("b"))
-    groups = connected_components(verify(stored(_pairs(first, near), "pairs")))
-
-    grouped = shared.join(groups, F.col("item.id") == F.col("id"), "left")
-    grouped = grouped.select("block", "item", F.coalesce("component", "item.id").alias("component"))
-    divided = grouped.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_items = stored(grouped.join(divided, "block", "left_semi"), "open-blocks")
-    a, b = open_items.alias("a"), open_items.alias("b")
+    divided = shared.select("block", "item", F.col("item.id").alias("component"))
+    groups, total, round_no, pays = None, 0, 0, True
+    while pays:
+        part = F.pmod(F.xxhash64("component"), F.lit(4))
+        order = F.xxhash64("item.id", F.lit(round_no)) if round_no else F.lit(0)
+        leaders = [F.max(F.when(part == k, F.struct(order.alias("order"), "item", "component"))).alias(f"leader{k}") for k in range(4)]
+        led = divided.join(divided.groupBy("block").agg(*leaders), "block")
+        met = led.select("item", "component", F.explode(F.array(*[f"leader{k}" for k in range(4)])).alias("leader"))
+        met = met.where("component <> leader.component").select(F.col("item").alias("a"), F.col("leader.item").alias("b"))
+        links = stored(verify(stored(_pairs(met, near), "pairs")), "verified")
+        new = links.count()
+        pays, total, round_no = new > FEW * total, total + new, round_no + 1
+        groups = connected_components(groups.toDF("a", "b").union(links) if groups else links)
+
+        grouped = shared.join(groups, F.col("item.id") == F.col("id"), "left")
+        grouped = grouped.select("block", "item", F.coalesce("component", "item.id").alias("component"))
+        open_blocks = grouped.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        divided = stored(grouped.join(open_blocks, "block", "left_semi"), "open-blocks")
+    a, b = divided.alias("a"), divided.alias("b")
     apart = F.col("a.component") < F.col("b.component")
     rest = a.join(b, (F.col("a.block") == F.col("b.block")) & apart & near(F.col("a.item"), F.col("b.item")))
     more = verify(stored(_pairs(rest.select(F.col("a.item").alias("a"), F.col("b.item").alias("b")), near), "pairs"))

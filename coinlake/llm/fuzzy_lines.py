@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 
 from coinlake.llm.common import PLACE, groups_in_order, linked_groups, mixed, stored, word_hashes
 
-MIN_WORDS = 5  # shorter lines are left alone
+MIN_WORDS = 5  # shorter lines only match if they are equal to the letter
 SIMILAR = 0.9  # least edit similarity, over words
 # In shorter lines a single edit is already too much, so only equal ones match.
 EDITABLE = ceil(SIMILAR / (1 - SIMILAR) - 1e-9)
@@ -24,22 +24,24 @@ _PLAIN = bytes(48 if 48 <= b < 58 else b if b > 127 or b == 10 or chr(b).isalpha
 BATCH = 1 << 21  # word pairs that a task deals out at a time
 CROWD = 1000  # in larger blocks, all lines count as close until their pairs are checked
 
+_CODE = "<u4"  # of a word; two different words share one once in four billion
 _SCHEMA = "doc_id long, line int, key long, parity long, n_words int, words binary"
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Normalised lines: a key of all words, 64 parities of their numbers of
-    words, and the words as 16-bit codes for the edit distance."""
+    words, and the words as 32-bit codes for the edit distance."""
     names = ["doc_id", "line", "key", "parity", "n_words", "words"]
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             docs, numbers, sizes, words = [], [], [], []
             for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                plain = (text.as_py() or "").encode("utf-8", "surrogatepass").translate(_PLAIN)
-                for number, line in enumerate(plain.split(b"\n")):
-                    found = line.split()
-                    if len(found) >= MIN_WORDS:
+                raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
+                for number, (exact, line) in enumerate(zip(raw.split(b"\n"), raw.translate(_PLAIN).split(b"\n"))):
+                    if found := line.split():
+                        if len(found) < MIN_WORDS:
+                            found = [b"\n" + exact.strip()]  # one word, unlike any other
                         docs.append(doc)
                         numbers.append(number)
                         sizes.append(len(found))
@@ -53,8 +55,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = mixed(np.add.reduceat(mixed(h + place * PLACE[0]), start))
             # An added or missing word flips one bit, a replaced one at most two.
             parity = np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), start)
-            codes = h.astype("<u2").tobytes()
-            column = pa.array([codes[2 * s : 2 * (s + k)] for s, k in zip(start.tolist(), sizes)], pa.binary())
+            codes = h.astype(_CODE).tobytes()
+            column = pa.array([codes[4 * s : 4 * (s + k)] for s, k in zip(start.tolist(), sizes)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(key.view(np.int64)), pa.array(parity.view(np.int64)), pa.array(n, pa.int32()), column], names
             )
@@ -68,13 +70,13 @@ def allowed_edits(longest: int | np.ndarray) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << 16, dtype=np.int64)
     for batch in batches:
-        counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2"), minlength=len(counts))
+        counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), _CODE).astype("<u2"), minlength=len(counts))
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found])], ["word", "n"])
 
 
 def commonness(lines: DataFrame) -> np.ndarray:
-    """For each word code, a number below 2 ** 15 that grows with its frequency
+    """For the low 16 bits of a word's code, a number below 2 ** 15 that grows with its frequency
     in a sixteenth of the lines. It only orders words, so a sample will do."""
     counts = lines.where("key % 16 = 0").select("words").mapInArrow(_counted, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(1 << 16, dtype=np.uint64)
@@ -95,8 +97,8 @@ def rare_pairs(words: list[bytes], common: np.ndarray) -> tuple[np.ndarray, np.n
     lines, pairs = [], []
     for at in range(0, len(words), 1024):
         part = words[at : at + 1024]
-        n = np.array([len(x) // 2 for x in part])
-        codes = np.frombuffer(b"".join(part), "<u2")
+        n = np.array([len(x) // 4 for x in part])
+        codes = np.frombuffer(b"".join(part), _CODE).astype("<u2")
         pair = (codes[:-1].astype(np.uint32) << np.uint32(16) | codes[1:]) * np.uint32(0x9E3779B1)
         line = np.repeat(np.arange(len(n), dtype=np.uint64), n)
         order = line[:-1] << np.uint64(48) | (common[codes[:-1]] + common[codes[1:]]) << np.uint64(32) | pair
@@ -194,65 +196,59 @@ def _blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[p
             yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest], ["block", *part.schema.names[1:]])
 
 
-def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    k = min(len(a), len(b))
-    same = a[:k] == b[:k]
-    head = k if same.all() else int(same.argmin())
-    a, b = a[head:], b[head:]
-    k = min(len(a), len(b))
-    same = a[len(a) - k :][::-1] == b[len(b) - k :][::-1]
-    tail = k if same.all() else int(same.argmin())
-    return a[: len(a) - tail], b[: len(b) - tail]
-
-
-def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """1 - edit distance / longer length, for two sequences."""
-    longest = max(len(a), len(b))
-    a, b = _without_common_ends(a, b)
-    if not len(a) or not len(b):
-        return 1 - max(len(a), len(b)) / longest
-    place = np.arange(len(b) + 1)
-    row = place
-    for i, x in enumerate(a, 1):
-        change = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (b != x))])
-        row = np.minimum.accumulate(change - place) + place  # insertions
-    return 1 - int(row[-1]) / longest
-
-
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether ``edit_similarity`` is at least ``SIMILAR``.
-
-    For each number of edits that leaves lines similar, follows how far into
-    ``a`` each diagonal of the table of edits gets, instead of filling it.
+def similar_lines(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """For each pair of lines, given as codes of words, whether its edit
+    similarity over words is at least ``SIMILAR``. Compares many pairs at once."""
+    sizes = [np.array([len(x) // 4 for x in side]) for side in (left, right)]
+    longest = np.maximum(*sizes)
+    allowed = allowed_edits(longest)
+    close = np.zeros(len(left), dtype=bool)
+    todo = np.flatnonzero(np.abs(sizes[0] - sizes[1]) <= allowed)
+    todo = todo[np.argsort(longest[todo], kind="stable")]
+    at = 0
+    while at < len(todo):
+        # Pairs of about one length, few enough to fit a small table.
+        n = longest[todo[at]]
+        most = max(1, BATCH // int(8 * (n + 8)))
+        part = todo[at : at + most]
+        part = part[longest[part] <= n + n // 8 + 2]
+        at += len(part)
+        a, b = ([side[i] for i in part] for side in (left, right))
+        close[part] = _edits(a, b, int(allowed[part].max())) <= allowed[part]
+    return close
+
+
+def _edits(left: list[bytes], right: list[bytes], most: int) -> np.ndarray:
+    """Edit distances of pairs of lines that differ by ``most`` words at most in
+    length; distances beyond ``most`` come out as some larger number.
+
+    Fills the table of edits row by row for all pairs together, but only
+    ``most`` places to each side of the diagonal.
     """
-    allowed = int(allowed_edits(max(len(a), len(b))))
-    if len(a) == len(b) and np.count_nonzero(a != b) <= allowed:
-        return True
-    x, y = (part.tolist() for part in _without_common_ends(a, b))
-    n, m = len(x), len(y)
-    # A replaced word changes the set of words by two at most, others by one.
-    if abs(n - m) > allowed or len(set(x) ^ set(y)) > 2 * allowed - abs(n - m):
-        return False
-    before: dict[int, int] = {}
-    for edits in range(allowed + 1):
-        reached = {}
-        for d in range(-min(edits, n), min(edits, m) + 1):
-            i = max(before.get(d, -1) + 1, before.get(d - 1, 0), before.get(d + 1, -1) + 1)
-            i = min(i, n, m - d)
-            while i < n and i + d < m and x[i] == y[i + d]:
-                i += 1
-            reached[d] = i
-        if reached.get(m - n) == n:
-            return True
-        before = reached
-    return False
+    n, m = (np.array([len(x) // 4 for x in side]) for side in (left, right))
+    a = np.zeros((len(n), n.max(initial=0)), dtype=np.int64) - 1
+    b = np.zeros((len(m), n.max(initial=0) + 2 * most + 1), dtype=np.int64) - 2
+    a[np.arange(a.shape[1]) < n[:, None]] = np.frombuffer(b"".join(left), _CODE)
+    places = np.arange(b.shape[1])
+    b[(places >= most) & (places < most + m[:, None])] = np.frombuffer(b"".join(right), _CODE)
+
+    band = np.arange(2 * most + 1, dtype=np.int32)
+    far = np.int32(1 << 20)
+    row = np.tile(np.where(band >= most, band - most, far).astype(np.int32), (len(n), 1))
+    out = np.where(n == 0, m, far)
+    for i in range(1, a.shape[1] + 1):
+        change = row + (a[:, i - 1, None] != b[:, i - 1 : i + 2 * most])
+        change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(change - band, axis=1) + band  # words that only the right line has
+        ends = np.flatnonzero(n == i)
+        out[ends] = row[ends, m[ends] - i + most]
+    return out
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes = [[np.frombuffer(x.as_py(), "<u2") for x in batch.column(c)] for c in ("words_a", "words_b")]
-        keep = pa.array(list(map(similar, *codes)), pa.bool_())
-        yield batch.select(["a", "b"]).filter(keep)
+        words = [batch.column(c).to_pylist() for c in ("words_a", "words_b")]
+        yield batch.select(["a", "b"]).filter(pa.array(similar_lines(*words)))
 
 
 def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
@@ -269,7 +265,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: the lines of each document that repeat an earlier one.
 
     Lines with at least ``MIN_WORDS`` words are compared without case,
-    punctuation and digit values. Different ones are similar when their edit
+    punctuation and digit values; shorter ones as they stand; those without a
+    word never repeat. Different ones are similar when their edit
     similarity over words is at least ``SIMILAR``. Of each group connected by similarity the
     first occurrence stays, by document id and line.
     """
@@ -283,13 +280,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     close = editable.join(close_parities(editable, common), "parity", "left_semi")
     close = stored(close.groupBy("key").agg(*[F.min(c).alias(c) for c in ("words", "parity", "n_words")]), "close-lines")
     words = close.select("key", "words")
-    item = F.struct(F.col("n_words").alias("rank"), F.col("key").alias("id"), "parity")
+    item = F.struct(F.xxhash64("key").alias("rank"), F.col("key").alias("id"), "parity", "n_words")
     blocks = close.select("words", "key", "parity", "n_words").mapInArrow(lambda batches: _blocks(batches, common), "block long, key long, parity long, n_words int")
     blocks = blocks.select("block", item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
-        more = F.abs(a["rank"] - b["rank"])
-        allowed = F.floor((1 - SIMILAR) * F.greatest(a["rank"], b["rank"]) + 1e-9)
+        more = F.abs(a["n_words"] - b["n_words"])
+        allowed = F.floor((1 - SIMILAR) * F.greatest(a["n_words"], b["n_words"]) + 1e-9)
         return (more <= allowed) & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= 2 * allowed - more)
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -313,8 +310,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     id or text are as before; rows with one id count as one document, so what
     they repeat of each other stays.
     """
-    repeated = repeated_lines(docs).toDF("_doc", "_lines")
-    both = docs.join(repeated, F.col("doc_id").cast("long") == F.col("_doc"), "left")
-    cut = F.pandas_udf(_without, StringType())(F.when(F.col("_lines").isNotNull(), F.col("text")), "_lines")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut).alias("text")
-    return both.select(*(text if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    rows, found = docs.select(F.struct("*").alias("row")), repeated_lines(docs)
+    both = rows.join(found, F.col("row.doc_id").cast("long") == F.col("doc_id"), "left")
+    cut = F.pandas_udf(_without, StringType())(F.when(F.col("lines").isNotNull(), F.col("row.text")), "lines")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(cut).alias("text")
+    return both.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

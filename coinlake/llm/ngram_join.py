@@ -9,6 +9,8 @@ nothing, so most documents drop out before anything is joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -178,8 +180,9 @@ def _shared(buckets: int):
 
 def _candidates(percent: int):
     """Sets with enough shared shingles to be similar to another: ``id, n``,
-    how much they share with others (``rank``), how many of their shared
-    shingles fall in each of 16 parts, and these, rare first."""
+    how much they share with others (``rank``), their shared shingles, rare
+    first, and 512 parities of these as a sketch: two sets differ in at least
+    as many shingles as their sketches in bits."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_in_order(batches, ["bucket"]):
@@ -189,7 +192,7 @@ def _candidates(percent: int):
                 continue
             found = found[_runs(found["key"], found["gram"])[:-1]]
             cuts = _runs(found["key"])
-            ids, ns, ranks, parts, grams = [], [], [], [], []
+            ids, ns, ranks, sketches, grams = [], [], [], [], []
             for start, end in zip(cuts, cuts[1:]):
                 n = int(found["n"][start])
                 if 100 * (end - start) >= percent * n:
@@ -197,11 +200,12 @@ def _candidates(percent: int):
                     ns.append(n)
                     ranks.append(float(found["count"][start:end].sum()) / n)
                     own = found["gram"][start:end]
-                    parts.append(np.bincount((own & np.uint64(15)).astype(np.int64), minlength=16).astype(np.int32))
+                    odd = np.bincount((own & np.uint64(511)).astype(np.int64), minlength=512) & 1
+                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                     grams.append(own.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(ns, pa.int64()), pa.array(ranks, pa.float64()), pa.array(parts, pa.list_(pa.int32())), pa.array(grams, pa.list_(pa.int64()))],
-                ["id", "n", "rank", "parts", "grams"],
+                [pa.array(ids, pa.int64()), pa.array(ns, pa.int64()), pa.array(ranks, pa.float64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(grams, pa.list_(pa.int64()))],
+                ["id", "n", "rank", "sketch", "grams"],
             )
 
     return candidates
@@ -231,7 +235,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 
     dealt = _occurrences(docs, width, buckets, common).repartition("bucket").sortWithinPartitions("bucket")
     shared = dealt.mapInArrow(_shared(buckets), _BLOBS_SQL).repartition("bucket").sortWithinPartitions("bucket")
-    found = stored(shared.mapInArrow(_candidates(percent), "id long, n long, rank double, parts array<int>, grams array<long>"), "candidates")
+    found = stored(shared.mapInArrow(_candidates(percent), "id long, n long, rank double, sketch array<long>, grams array<long>"), "candidates")
 
     def overlap_needed(a: Column, b: Column) -> Column:
         return percent * (a + b)
@@ -239,18 +243,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     def near(a: Column, b: Column) -> Column:
         """Length, positional and suffix filters for two sets with a common
         shingle at ``place`` of their shared ones: what can match before it,
-        itself, and what can match after it; then the same bound summed over
-        16 parts of the shingle space."""
+        itself, and what can match after it; then what the sketches leave."""
         length = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
         position = F.least(a["place"], b["place"]) + 1 + F.least(a["size"] - a["place"] - 1, b["size"] - b["place"] - 1)
-        suffix = sum((F.least(a["parts"][i], b["parts"][i]) for i in range(1, 16)), F.least(a["parts"][0], b["parts"][0]))
+        differ = reduce(add, (F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(8)))
+        suffix = a["size"] + b["size"] - differ  # twice what may match
         need = overlap_needed(a["n"], b["n"])
-        return length & ((100 + percent) * position >= need) & ((100 + percent) * suffix >= need)
+        return length & ((100 + percent) * position >= need) & ((100 + percent) * suffix >= 2 * need)
 
     size = F.size("grams")
     prefix = F.slice("grams", F.lit(1), size - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    placed = found.select("id", "n", "rank", size.alias("size"), "parts", F.posexplode(prefix).alias("place", "block"))
-    blocks = placed.select("block", F.struct("rank", "id", "n", "size", "place", "parts").alias("item"))
+    placed = found.select("id", "n", "rank", size.alias("size"), "sketch", F.posexplode(prefix).alias("place", "block"))
+    blocks = placed.select("block", F.struct("rank", "id", "n", "size", "place", "sketch").alias("item"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = found.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
@@ -268,5 +272,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one of
     the smallest ``doc_id``; all columns stay. Rows without an id stay."""
-    found = similar_documents(docs, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(found, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    found = similar_documents(docs, **options).where("doc_id <> component_id").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(found, F.col("row.doc_id").cast("long") == F.col("doc_id"), "left_anti").select("row.*")

@@ -166,27 +166,26 @@ def test_components_of_a_long_path(spark):
 def test_repeated_lines_leave_once(spark):
     line = words(20, 20)
     texts = {
-        1: f"{line}\nshort line\n{words(12, 21)}", 2: f"short line\n{line}", 3: f"{near(line, 10)}\n{words(15, 22)}",
+        1: f"{line}\nshort line\n{words(12, 21)}", 2: f"Short line\n--\n{line}\nPage 1", 8: "short line\nPage 2\n--\nshort line", 3: f"{near(line, 10)}\n{words(15, 22)}",
         4: line.upper() + "!", 5: None, 6: "", 7: f"{words(9, 23)}\n{line}\n{line}",
     }
-    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, lines int")
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, lines int").withColumn("_lines", F.lit(1)).withColumn("row", F.lit(2))
     result = fuzzy_lines.remove_repeated_lines(docs)
     got = {r.doc_id: r.text for r in result.collect()}
     assert result.columns == docs.columns
-    assert got == {1: texts[1], 2: "short line", 3: words(15, 22), 4: "", 5: None, 6: "", 7: words(9, 23)}
+    assert got == {1: texts[1], 2: "Short line\n--\nPage 1", 8: "Page 2\n--", 3: words(15, 22), 4: "", 5: None, 6: "", 7: words(9, 23)}
     assert fuzzy_lines.remove_repeated_lines(docs.where("doc_id < 0")).count() == 0
 
 
-def test_edit_similarity_matches_the_textbook():
-    rng = np.random.default_rng(3)
-    for _ in range(200):
-        a, b = (rng.integers(0, 4, rng.integers(1, 12)) for _ in range(2))
-        d = np.zeros((len(a) + 1, len(b) + 1), int)
-        d[:, 0], d[0] = range(len(a) + 1), range(len(b) + 1)
-        for i in range(len(a)):
-            for j in range(len(b)):
-                d[i + 1, j + 1] = min(d[i, j + 1] + 1, d[i + 1, j] + 1, d[i, j] + (a[i] != b[j]))
-        assert fuzzy_lines.edit_similarity(a, b) == pytest.approx(1 - d[-1, -1] / max(len(a), len(b)))
+def edit_similarity(a, b):
+    """1 - edit distance / longer length, by the textbook."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[j - 1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return 1 - row[-1] / max(len(a), len(b))
 
 
 def test_quality_measurements_and_ablation(spark, docs, empty, texts):
@@ -251,8 +250,8 @@ def edited_lines():
 
 
 def similar_pairs(lines):
-    codes = [np.array([hash(w) for w in x.split()]) for x in lines]
-    return [(i, j) for j in range(len(lines)) for i in range(j) if abs(len(codes[i]) - len(codes[j])) < 9 and fuzzy_lines.edit_similarity(codes[i], codes[j]) >= fuzzy_lines.SIMILAR - 1e-9]
+    codes = [x.split() for x in lines]
+    return [(i, j) for j in range(len(lines)) for i in range(j) if abs(len(codes[i]) - len(codes[j])) < 9 and edit_similarity(codes[i], codes[j]) >= fuzzy_lines.SIMILAR - 1e-9]
 
 
 def test_all_similar_lines_leave(spark, edited_lines):
@@ -282,12 +281,29 @@ def test_close_parities_miss_no_similar_line(spark, edited_lines, monkeypatch):
 
 
 def test_similar_lines_are_those_of_few_edits():
-    rng = np.random.default_rng(6)
-    for _ in range(3000):
-        a = rng.integers(0, 3, rng.integers(9, 45)).astype("<u2")
-        b = a.tolist()
+    rng, left, right = np.random.default_rng(6), [], []
+    for k in range(2000):
+        a = rng.integers(0, 3, rng.integers(9, 45)).tolist() * (1 + 4 * (k % 200 == 0))
+        b = list(a)
         for _ in range(rng.integers(0, 6)):
             at = int(rng.integers(0, len(b)))
             b[at : at + int(rng.integers(0, 2))] = rng.integers(0, 3, rng.integers(0, 2)).tolist()
-        b = np.array(b, "<u2")
-        assert fuzzy_lines.similar(a, b) == (fuzzy_lines.edit_similarity(a, b) >= fuzzy_lines.SIMILAR)
+        left.append(a)
+        right.append(b)
+    expected = [edit_similarity(a, b) >= fuzzy_lines.SIMILAR - 1e-9 for a, b in zip(left, right)]
+    got = fuzzy_lines.similar_lines(*([np.array(x, "<u4").tobytes() for x in side] for side in (left, right)))
+    assert got.tolist() == expected and 300 < sum(expected) < 1700
+    assert fuzzy_lines.similar_lines([], []).tolist() == []
+
+
+def test_lines_whose_words_share_16_bits_of_their_codes_stay(spark):
+    """Two of ten words are replaced, one by a word whose short code is the same."""
+    codes = {}
+    for k in range(100_000):
+        word = f"w{k}"
+        other = codes.setdefault(int(common.word_hashes([word.encode()])[0]) & 0xFFFF, word)
+        if other != word:
+            break
+    line = words(8, 31)
+    docs = spark.createDataFrame([(1, f"{line} {word} last"), (2, f"{line} {other} end")], "doc_id long, text string")
+    assert fuzzy_lines.repeated_lines(docs).count() == 0
