@@ -102,9 +102,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     named = ["doc_id", "source", "text_hash"]
     plan = mix_sources(docs, **options).groupBy(*named).agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("times"))
     plan = plan.select(*(F.col(n).alias(f"_{n}") for n in named), F.round("times").cast("int").alias("_times")).where("_times > 0")
+    rows = docs.select(F.struct("*").alias("row"))
     same = [
-        F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")), F.col("source").cast("string").eqNullSafe(F.col("_source")),
-        F.xxhash64("text") == F.col("_text_hash"),
+        F.col("row.doc_id").cast("long").eqNullSafe(F.col("_doc_id")), F.col("row.source").cast("string").eqNullSafe(F.col("_source")),
+        F.xxhash64("row.text") == F.col("_text_hash"),
     ]
-    taken = docs.join(plan, same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    copies = rows.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), "_times")))
+    return copies.select("row.*")
