@@ -49,11 +49,12 @@ def exact_mean(col: Column, scale: int = 12) -> Column:
     decimals), so the result does not depend on how rows are partitioned or
     in which order partial sums meet; the exact sum is then divided by the
     count. A group with a NaN, an infinite value, or one too large or too small
-    for such a decimal gets the floating-point mean instead.
+    for such a decimal gets the floating-point mean instead, and so does one
+    whose sum is too large.
     """
-    exact_sum = F.sum(col.try_cast(f"decimal(38,{scale})"))
+    exact_sum = F.try_sum(col.try_cast(f"decimal(38,{scale})"))
     plain = F.count_if(~fits_decimal(col, 38, scale))
-    return F.when(plain > 0, F.avg(col)).otherwise(F.try_divide(exact_sum.cast("double"), F.count(col)))
+    return F.when((plain > 0) | exact_sum.isNull(), F.avg(col)).otherwise(F.try_divide(exact_sum.cast("double"), F.count(col)))
 
 
 def fits_decimal(col: Column, precision: int, scale: int) -> Column:

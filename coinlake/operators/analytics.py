@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.functions.numeric import fits_decimal, round_half_away
+from coinlake.functions.numeric import fits_decimal, round_half_away, safe_ratio
 from coinlake.functions.symbols import asset_aliases, canonical_symbols
 from coinlake.functions.timeparse import hour_of
 from coinlake.schemas import BAR_COLUMNS
@@ -234,14 +234,14 @@ def rollup_minute_bars(staged_bars: DataFrame, size_minutes: int = 60) -> DataFr
         F.sum(n * (s * s + m * m)).alias("__sq"),
     )
     total = F.when(F.col("__plain") > 0, F.col("__fm")).otherwise(F.col("__sm").cast("double"))
-    mean = total / F.col("record_count")
-    var = F.col("__sq") / F.col("record_count") - mean * mean
+    mean = safe_ratio(total, F.col("record_count"))
+    var = safe_ratio(F.col("__sq"), F.col("record_count")) - mean * mean
     return agg.select(
         "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         F.col("__o.v").alias("open_price"), F.col("__c.v").alias("close_price"),
         "min_price", "max_price",
         round_half_away(mean, 6).alias("avg_price"),
-        round_half_away(F.sqrt(F.greatest(var, F.lit(0.0))), 6).alias("price_stddev"),
+        round_half_away(F.sqrt(F.when(var > 0, var).otherwise(var * 0.0)), 6).alias("price_stddev"),
         "record_count", "bars",
     )
 

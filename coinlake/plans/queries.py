@@ -24,6 +24,7 @@ from coinlake.session import run_folder
 from coinlake.sources.sinks import write_quarantine
 from coinlake.sources.tables import Tables
 from coinlake.streaming import jobs as sjobs
+from coinlake.streaming import lane
 from coinlake.streaming.runner import table_stream
 
 log = logging.getLogger(__name__)
@@ -177,6 +178,18 @@ def trade_frames_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sjobs.publish_ticks(spark, frames, Tables(spark, data_dir).assets, out, ckpt)
 
 
+def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade feed published as messages with partition and offset."""
+    out, ckpt = _stream_dirs(spark, "publish_ticks")
+    return lane.publish_to_topic(spark, table_stream(spark, data_dir, "trade_frames"), Tables(spark, data_dir).assets, out, ckpt)
+
+
+def stream_lane_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live lane end to end: trade frames to the stored bars table."""
+    frames = table_stream(spark, data_dir, "trade_frames")
+    return lane.run_lane(spark, frames, Tables(spark, data_dir).assets, run_folder(spark, "stream_lane_run"))
+
+
 def trade_frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade frames that cannot become ticks, with the reason, written to
     quarantine."""
