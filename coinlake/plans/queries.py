@@ -18,7 +18,7 @@ from coinlake.operators import analytics, candles, marts, reports, snapshots, st
 from coinlake.operators import ingest as ingest_ops
 from coinlake.operators import quality, regimes
 from coinlake.plans import ingest as ingest_jobs
-from coinlake.plans import transform, upserts
+from coinlake.plans import cycle, transform, upserts
 from coinlake.plans import refresh
 from coinlake.session import run_folder
 from coinlake.sources.sinks import write_quarantine
@@ -414,6 +414,15 @@ def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_jobs.daily_ingest_run(spark, t.market_responses, t.candle_responses, t.assets, day, root)
 
 
+def daily_cycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily schedule over all landed dates, from empty tables on, and the
+    quality rules over what the last run leaves."""
+    t, root = Tables(spark, data_dir), run_folder(spark, "daily_cycle")
+    runs = cycle.run_dates(spark, t.market_responses, t.candle_responses, t.minute_bars, t.assets, root)
+    cycle.store_quality_report(spark, t.assets, root)
+    return runs
+
+
 # ---------------------------------------------------------------- quality
 def _models(t: Tables) -> dict[str, DataFrame]:
     bars = staging.stg_stream_prices(t.minute_bars)
