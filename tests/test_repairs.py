@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 
 from coinlake import schemas
 from coinlake.functions import jsonparse, numeric, timeparse
-from coinlake.operators import candles, ingest, trades
+from coinlake.operators import analytics, candles, ingest, trades
 from coinlake.plans import refresh, upserts
 from coinlake.streaming import jobs
 
 
-@pytest.mark.parametrize("values, mean", [([2e27, 2.0], 1e27), ([2e-13, 2e-13], 2e-13), ([0.1, 0.2, 0.3], 0.2), ([None, 5.0], 5.0)])
+@pytest.mark.parametrize("values, mean", [([2e27, 2.0], 1e27), ([6e25, 7e25], 6.5e25), ([2e-13, 2e-13], 2e-13), ([0.1, 0.2, 0.3], 0.2), ([None, 5.0], 5.0)])
 def test_exact_mean_holds_any_double(spark, values, mean):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert df.agg(numeric.exact_mean(F.col("v"))).first()[0] == pytest.approx(mean, rel=1e-12)
 
 
+@pytest.mark.parametrize("time, taken", [("1000", 1.0), ("true", 7.0), ('"1000"', 7.0), ("0", 7.0), ("null", 7.0)])
+def test_only_a_number_is_a_trade_time(spark, time, taken):
+    assets = spark.createDataFrame([("abc", "ABCUSDT")], "coin_id string, pair string")
+    frame = '{"data": {"s": "ABCUSDT", "p": "1", "T": %s}}' % time
+    frames = spark.createDataFrame([(1, frame)], "frame_id long, value string").withColumn("received_at", F.timestamp_seconds(F.lit(7)))
+    ticks = trades.trade_frames_to_ticks(frames, assets)
+    assert ticks.select(F.col("event_timestamp").cast("double")).first()[0] == taken
+
+
+def test_bars_without_ticks_roll_up_to_no_mean(spark):
+    at = dt.datetime(2026, 3, 2, 12)
+    bar = ("ABC", 2.0, 2.0, 1.0, 3.0, 0.5, 2.0, 2.0, 0, at, at + dt.timedelta(minutes=1), at + dt.timedelta(minutes=1))
+    row = analytics.rollup_minute_bars(spark.createDataFrame([bar], schemas.nullable(schemas.MINUTE_BARS)), 60).first()
+    assert (row.avg_price, row.price_stddev, row.record_count, row.max_price) == (None, None, 0, 3.0)
+
+
 @pytest.mark.parametrize("text", ["2026-04-15T10:00Z", "2026-04-15T12:00:00+02", "20260415T100000Z", "2026-04-15 10:00:00.000"])
 def test_iso_forms_are_one_instant(spark, text):
     got = spark.createDataFrame([(text,)], "t string").select(F.unix_micros(timeparse.parse_instant(F.col("t")))).first()[0]
