@@ -128,14 +128,19 @@ def top_movers(daily: DataFrame, d=None, k: int = 10) -> DataFrame:
 VERSION_COLUMNS = ["symbol", "valid_from", "valid_to", "name", "rank", "market_cap_category"]
 
 
-def snapshot_versions(daily: DataFrame) -> DataFrame:
-    """Versioned history of name, rank (0 as null) and market-cap category:
-    a version starts on an asset's first date and wherever one of them
-    differs from the previous date, and lasts until the next version."""
-    vals = daily.select(
+def version_values(daily: DataFrame) -> DataFrame:
+    """What a version records of each day: name, rank (0 as null) and
+    market-cap category."""
+    return daily.select(
         "symbol", "snapshot_date", "name", _rank().alias("rank"),
         market_cap_category(F.col("market_cap")).alias("market_cap_category"),
     )
+
+
+def versions_of_values(vals: DataFrame) -> DataFrame:
+    """Versions from :func:`version_values`: one starts on an asset's first date
+    and wherever a value differs from the previous date, and lasts until the
+    next version."""
     w = Window.partitionBy("symbol").orderBy("snapshot_date")
     changed = (
         F.lag("snapshot_date").over(w).isNull()
@@ -148,6 +153,11 @@ def snapshot_versions(daily: DataFrame) -> DataFrame:
     return starts.withColumn("valid_to", F.lead("valid_from").over(wv)).select(*VERSION_COLUMNS)
 
 
+def snapshot_versions(daily: DataFrame) -> DataFrame:
+    """Versioned history of each asset's name, rank and market-cap category."""
+    return versions_of_values(version_values(daily))
+
+
 def merge_day_into_versions(history: DataFrame, day: DataFrame) -> DataFrame:
     """Fold one later day of daily prices into a stored version history.
 

@@ -16,9 +16,9 @@ from coinlake import schemas
 
 from coinlake.operators import analytics, candles, marts, reports, snapshots, staging, ticks, trades
 from coinlake.operators import ingest as ingest_ops
-from coinlake.operators import quality, regimes
+from coinlake.operators import completeness, quality, regimes
 from coinlake.plans import ingest as ingest_jobs
-from coinlake.plans import cycle, transform, upserts
+from coinlake.plans import cycle, maintained, transform, upserts
 from coinlake.plans import refresh
 from coinlake.session import run_folder
 from coinlake.sources.sinks import write_quarantine
@@ -141,6 +141,14 @@ def top_markets_by_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_markets_by_cap(staging.stg_market_snapshots(t.market_snapshots), t.assets)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard panels stored in one step; the board with each asset's
+    latest figures."""
+    t = Tables(spark, data_dir)
+    return maintained.refresh_dashboard(spark, t.minute_bars, t.market_snapshots, t.ohlc_candles, t.assets,
+                                        run_folder(spark, "dashboard"))
+
+
 # ---------------------------------------------------------------- ticks
 def backfill_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars per symbol from the whole tick table."""
@@ -290,6 +298,17 @@ def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.maintain_versions(spark, daily.where(F.col("snapshot_date") == last), path)
 
 
+def maintain_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same history kept up as loads arrive: here in two batches, the last
+    week's loads first, so that all older days come late."""
+    t, root = Tables(spark, data_dir), run_folder(spark, "snapshot_history")
+    loaded = F.to_date(F.substring("ingested_at", 1, 10))
+    week = t.market_snapshots.agg(F.date_sub(F.max(loaded), 7)).first()[0]
+    recent = F.coalesce(loaded > F.lit(week), F.lit(False))
+    maintained.add_to_snapshot_history(spark, t.market_snapshots.where(recent), t.assets, root)
+    return maintained.add_to_snapshot_history(spark, t.market_snapshots.where(~recent), t.assets, root)
+
+
 def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asset-days loaded more than once."""
     return snapshots.duplicate_snapshot_report(Tables(spark, data_dir).market_snapshots)
@@ -362,6 +381,12 @@ def bars_vs_ticks_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return analytics.bars_vs_ticks(t.minute_bars, recomputed)
 
 
+def repair_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per asset and minute, the fullest of stored and recomputed ones."""
+    t = Tables(spark, data_dir)
+    return maintained.repair_minute_bars(spark, t.minute_bars, ticks.valid_ticks(t.tick_messages), run_folder(spark, "bar_repair"))
+
+
 def asset_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-asset data volume in each lane."""
     t = Tables(spark, data_dir)
@@ -398,6 +423,12 @@ def ingest_ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.nullable(schemas.OHLC_CANDLES)).parquet(f"{root}/raw/ohlc_candles")
 
 
+def load_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses against loaded tables: which dates need loading again."""
+    t = Tables(spark, data_dir)
+    return completeness.load_completeness(t.market_responses, t.candle_responses, t.market_snapshots, t.ohlc_candles, t.assets)
+
+
 def candle_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed candle response: ok, cut, empty or failed."""
     return ingest_ops.candle_response_audit(Tables(spark, data_dir).candle_responses)
