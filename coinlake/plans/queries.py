@@ -502,6 +502,12 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
                                     report=ckpt + "_late_ticks")
 
 
+def stream_minute_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted price per coin and minute, kept up from the trade feed."""
+    out, ckpt = _stream_dirs(spark, "stream_minute_vwap")
+    return sjobs.stream_minute_vwap(spark, table_stream(spark, data_dir, "trade_frames"), Tables(spark, data_dir).assets, out, ckpt)
+
+
 def sliding_avg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute sliding average tick prices from the tick stream."""
     out, ckpt = _stream_dirs(spark, "sliding_avg_prices")

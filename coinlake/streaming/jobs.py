@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from coinlake import schemas
 from coinlake.functions.numeric import exact_mean, round_half_away, safe_ratio
 from coinlake.functions.symbols import asset_aliases, canonical_symbols
-from coinlake.operators import marts, staging, ticks
+from coinlake.operators import marts, staging, ticks, trades
 from coinlake.operators.marts import HOURLY_COLUMNS
 from coinlake.operators.reports import direction
 from coinlake.sources.sinks import writer_tasks
@@ -128,6 +128,37 @@ def trade_bursts(spark: SparkSession, tick_stream: DataFrame, out: str, checkpoi
     return spark.read.parquet(out)
 
 
+def stream_minute_vwap(spark: SparkSession, frames: DataFrame, assets: DataFrame, out: str, checkpoint: str,
+                       every: str | None = None) -> DataFrame:
+    """Final volume-weighted price and volume per coin and minute from a stream
+    of trade frames, equal to ``trades.minute_vwap`` on closed minutes.
+
+    The state holds each different frame text of the open minutes, by its hash,
+    so a repeat counts once however late it comes. All frames of a minute leave
+    the state in one micro-batch, which adds them up and writes them to a folder
+    of its own; a retried batch replaces it. Frames that come after their minute
+    was written are dropped, logged and added to ``out/late``."""
+    volumes = trades.traded_volumes(frames, assets).observe("frames", F.count(F.lit(1)).alias("n"))
+    window = F.window("traded_at", "1 minute").alias("w")
+    different = volumes.withWatermark("traded_at", TICK_WATERMARK).groupBy("symbol", window, F.md5("value").alias("text")).agg(
+        F.first("price").alias("price"), F.first("quantity").alias("quantity"), F.count(F.lit(1)).alias("copies")
+    )
+    closed = different.observe("closed", F.sum("copies").alias("n"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        minutes = trades.volume_weighted(batch.withColumn("minute", F.col("w.start")))
+        minutes.write.mode("overwrite").parquet(f"{out}/minutes/batch={batch_id}")
+
+    open_before = rows_in_windows(spark, checkpoint)
+    stats = drain(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, every)
+    late = stats.get("frames", 0) + open_before - stats.get("closed", 0) - rows_in_windows(spark, checkpoint)
+    log.info("%d of %d frames came too late for their minute", late, stats.get("frames", 0))
+    run = spark.createDataFrame([(stats["input_rows"], late)], "input_rows long, dropped_late long")
+    run.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/late")
+    schema = "symbol string, minute timestamp, trades long, base_volume double, quote_volume double, vwap double"
+    return spark.read.schema(schema).parquet(f"{out}/minutes/batch=*")
+
+
 def land_tick_topic(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Land topic messages byte for byte with partition and offset into a raw
     table partitioned by publish date. The file sink's commit log and the

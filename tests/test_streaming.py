@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coinlake import schemas
 from coinlake.streaming import jobs
-from tests.helpers import bars, tick_messages, ts
+from tests.helpers import assets, bars, frames, tick_messages, ts
 
 
 def _tick_stream(spark, folder):
@@ -161,3 +161,24 @@ def test_bar_streams_over_several_batches(spark, small_dir, scratch):
     counts = jobs.stream_quality_counts(spark, stream(), t.assets, f"{scratch}/qc", f"{scratch}/qc_ckpt")
     assert counts.agg(F.sum("bars")).first()[0] == bars.count()
     assert counts.count() == bars.select(F.upper("symbol")).distinct().count()
+
+
+def test_minute_vwap_stream_counts_repeats_once_over_restarts(spark, scratch):
+    # Made-up trades: (seconds after 10:00, price, quantity).
+    def land(name, trades):
+        values = [f'{{"data":{{"s":"BTCUSDT","p":"{p}","q":"{q}","T":{1776247200000 + 1000 * s}}}}}' for s, p, q in trades]
+        frames(spark, values).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+
+    def run():
+        stream = spark.readStream.schema(schemas.nullable(schemas.TRADE_FRAMES)).parquet(f"{scratch}/in/*")
+        got = jobs.stream_minute_vwap(spark, stream, assets(spark), f"{scratch}/out", f"{scratch}/ckpt")
+        late = spark.read.parquet(f"{scratch}/out/late").agg(F.sum("dropped_late")).first()[0]
+        return sorted((r.minute.minute, r.trades, r.base_volume, r.vwap) for r in got.collect()), late
+
+    land("a", [(5, 10, 1), (5, 10, 1), (50, 20, 3), (65, 5, 0)])
+    assert run() == ([], 0)
+    land("b", [(50, 20, 3), (6, 30, 0), (75, 5, 0)])  # a repeat of the first run, and a trade older than the watermark
+    assert run() == ([(0, 3, 4.0, 17.5)], 0)
+    land("c", [(7, 99, 9), (50, 20, 3), (131, 1, 1)])  # two too late
+    assert run() == ([(0, 3, 4.0, 17.5), (1, 2, 0.0, None)], 2)
+    assert run() == ([(0, 3, 4.0, 17.5), (1, 2, 0.0, None)], 2)
