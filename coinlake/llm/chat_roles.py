@@ -42,16 +42,17 @@ def look(rest: str, after_blank: bool) -> int:
     return 4 * length + 2 * rest.rstrip().endswith("?") + after_blank
 
 
-def observed(text: str | None) -> list[tuple[str, int, str]]:
-    """Marker, features and the whole of each line that isn't blank."""
-    out, blank = [], False
+def observed(text: str | None) -> list[tuple[str, int, str, str]]:
+    """Marker, features and the whole of each line that isn't blank, and the
+    blank lines before it."""
+    out, blank = [], ""
     for line in (text or "").split("\n"):
         if not line.strip():
-            blank = True
+            blank += line + "\n"
             continue
         name, rest = marker(line)
-        out.append((name, look(rest, blank), line))
-        blank = False
+        out.append((name, look(rest, bool(blank)), line, blank))
+        blank = ""
     return out
 
 
@@ -65,11 +66,11 @@ class RoleModel:
     unknown: np.ndarray
     looks: np.ndarray
 
-    def path(self, lines: list[tuple[str, int, str]]) -> list[int]:
+    def path(self, lines: list[tuple[str, int, str, str]]) -> list[int]:
         """The most likely states (Viterbi)."""
         if not lines:
             return []
-        seen = np.array([self.markers.get(m, self.unknown) + self.looks[k] for m, k, _ in lines])
+        seen = np.array([self.markers.get(m, self.unknown) + self.looks[k] for m, k, *_ in lines])
         best, back = self.start + seen[0], []
         for s in seen[1:]:
             each = best[:, None] + self.move
@@ -88,15 +89,15 @@ class RoleModel:
 
     def turns(self, text: str | None) -> list[dict[str, str]]:
         """The roles and texts of a transcript's turns. Only the speaker's marker
-        at the start of a turn is left out of its text."""
+        at the start of a turn, and blank lines between turns, are left out."""
         out: list[dict[str, str]] = []
         lines = observed(text)
-        for (name, _, line), state in zip(lines, self.path(lines)):
+        for (name, _, line, blank), state in zip(lines, self.path(lines)):
             if state % 2 == 0 or not out:
                 said = marker(line)[1] if state % 2 == 0 and self.speaks(name, state) else line
                 out.append({"role": ROLES[state // 2], "text": said})
             else:
-                out[-1]["text"] += "\n" + line
+                out[-1]["text"] += "\n" + blank + line
         return out
 
 
@@ -118,7 +119,7 @@ def fit(transcripts: DataFrame) -> RoleModel:
                 if not lines or len(lines) != len(starts or []) or starts[0] not in ROLES or not set(starts) <= {*ROLES, ""}:
                     continue
                 before, role = "start", 0
-                for (name, features, _), start in zip(lines, starts):
+                for (name, features, *_), start in zip(lines, starts):
                     role = ROLES.index(start) if start else role
                     state = 2 * role + (not start)
                     counts.update([("move", str(before), state), ("marker", name, state), ("look", str(features), state)])
@@ -150,8 +151,13 @@ def fit(transcripts: DataFrame) -> RoleModel:
 
 
 def render(turns: list[dict[str, str]]) -> str:
-    """Turns in one format, each between its role's marks."""
-    return "".join(f"<|{t['role']}|>\n{t['text'].strip()}\n<|end|>\n" for t in turns)
+    """Turns in one format, each between its role's marks.
+
+    No text can pass for a mark: in texts, a backslash is added before the bar
+    of ``<|``, and one more where there are some already, so taking one away
+    there gives the text back."""
+    plain = lambda text: re.sub(r"<(\\*)\|", r"<\1\\|", text.strip("\n"))
+    return "".join(f"<|{t['role']}|>\n{plain(t['text'])}\n<|end|>\n" for t in turns)
 
 
 def parsed_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:

@@ -1,10 +1,11 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Phone, card and identity numbers, IP addresses, dates, mail addresses and
-access keys are replaced by others of the same format. The replacement is a
-keyed permutation (a Feistel network over the value's own characters), so equal
-values get equal pseudonyms in every document, different values stay different,
-and a holder of the key can restore them.
+Phone, card, account and identity numbers, IP addresses, dates, mail addresses
+and access keys are replaced by others of the same format. The replacement is a
+keyed permutation (a Feistel network over the value's own letters and digits), so
+equal values get equal pseudonyms in every document, also where one is written
+with other spaces or signs, different values stay different, and a holder of the
+key can restore them.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ KEY = r"(?:AKIA|ASIA)[A-Z0-9]{16}"
 SECRET = r"""(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?["']?[A-Za-z0-9_+/-]{8,}"""
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"(?:19|20)\d\d-\d\d-\d\d"
+# IBANs in one piece, or in fours; of those only the first may lack a digit, so
+# that words in capitals after the number don't count as its end.
+ACCOUNT = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]*\d)[A-Z0-9]{1,3})?)"
 CARD = r"\d(?:[ -]?\d){12,18}"
 IDENTITY = r"\d{3}-\d\d-\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}"
 #: What may be personal; numbers not inside longer words or numbers.
-FOUND = rf"{MAIL}|\b{KEY}\b|\b{SECRET}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{PHONE}|{CARD}|{IDENTITY})(?![\w-]|\.\d)"
+FOUND = rf"{MAIL}|\b{KEY}\b|\b{SECRET}|\b{ACCOUNT}\b|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{PHONE}|{CARD}|{IDENTITY})(?![\w-]|\.\d)"
 #: A text without these can hold none of the above, whatever its length.
-_HINT = r"@|\d[\d). -]{5}|AKIA|ASIA|[=:]\s?[\"']?[A-Za-z0-9_+/-]{8}"
+_HINT = r"@|\d[\d). -]{5}|[A-Z]{2}\d\d ?[A-Z0-9]{4}|AKIA|ASIA|[=:]\s?[\"']?[A-Za-z0-9_+/-]{8}"
 
 _DAYS = 73_049  # 1900-01-01 to 2099-12-31, which is 229 * 319
 _SIDES = (229, 319)
@@ -62,14 +66,44 @@ def _network(left: Column, right: Column, key: Column, step, back: bool) -> Colu
     return F.aggregate(rounds, F.struct(left.alias("a"), right.alias("b")), one)
 
 
-def permuted(value: Column, key: Column, back: bool = False) -> Column:
-    """``value`` with its ASCII digits and letters permuted, all else in place."""
-    half = F.ceil(F.length(value) / 2).cast("int")
-    left, right = F.substring(value, F.lit(1), half), F.substring(value, half + 1, F.length(value))
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+
+
+def _written_as(value: Column, bare: Column) -> Column:
+    """``bare`` with the spaces and signs that ``value`` has between its letters
+    and digits."""
+    runs = F.regexp_extract_all(value, F.lit("([0-9A-Za-z]+)"), F.lit(1))
+    signs = F.split(value, "[0-9A-Za-z]+", -1)
+    each = F.zip_with(runs, F.slice(signs, F.lit(2), F.size(signs)), lambda run, after: F.struct(F.length(run).alias("n"), after.alias("after")))
+
+    def add(done: Column, x: Column) -> Column:
+        text = F.concat(done["text"], F.left(done["rest"], x["n"]), x["after"])
+        return F.struct(text.alias("text"), F.substring(done["rest"], x["n"] + 1, F.length(done["rest"])).alias("rest"))
+
+    return F.aggregate(each, F.struct(F.element_at(signs, 1).alias("text"), bare.alias("rest")), add)["text"]
+
+
+def _mixed(bare: Column, key: Column, back: bool) -> Column:
+    half = F.ceil(F.length(bare) / 2).cast("int")
+    left, right = F.substring(bare, F.lit(1), half), F.substring(bare, half + 1, F.length(bare))
     pair = _network(left, right, key, lambda a, b, r, sign: _shifted(a, b, key, r, sign), back)
     return F.concat(pair["a"], pair["b"])
 
 
+def permuted(value: Column, key: Column, back: bool = False) -> Column:
+    """``value`` with its ASCII digits and letters permuted, all else in place."""
+    return _written_as(value, _mixed(_bare(value), key, back))
+
+
+def _phone(value: Column, key: Column, back: bool) -> Column:
+    """Another phone number: its last ten digits permuted. What stands before
+    them is a country code, which not everyone writes."""
+    digits = _bare(value)
+    before = F.greatest(F.length(digits) - 10, F.lit(0))
+    return _written_as(value, F.concat(F.left(digits, before), _mixed(F.substring(digits, before + 1, F.lit(10)), key, back)))
+
+
 def _date(value: Column, key: Column, back: bool) -> Column:
     """Another day from 1900 to 2099, by a network over day number = 319 * a + b."""
     first = F.lit("1900-01-01").cast("date")
@@ -101,9 +135,27 @@ def _check_sum(digits: Column) -> Column:
 
 def _card(value: Column, key: Column, back: bool) -> Column:
     """Another card number: all but the last digit permuted, then its check digit."""
-    body = permuted(F.substring(value, F.lit(1), F.length(value) - 1), key, back)
-    rest = _check_sum(F.concat(F.regexp_replace(body, "[^0-9]", ""), F.lit("0"))) % 10
-    return F.concat(body, ((10 - rest) % 10).cast("string"))
+    digits = _bare(value)
+    body = _mixed(F.left(digits, F.length(digits) - 1), key, back)
+    rest = _check_sum(F.concat(body, F.lit("0"))) % 10
+    return _written_as(value, F.concat(body, ((10 - rest) % 10).cast("string")))
+
+
+def _account_check(country: Column, number: Column) -> Column:
+    """The two check digits of an IBAN: 98 less the remainder by 97, where the
+    country and two zeros stand last and letters count from 10 on."""
+    values = F.transform(F.split(F.concat(number, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10).cast("long"))
+    rest = F.aggregate(values, F.lit(0).cast("long"), lambda a, x: (a * F.when(x > 9, 100).otherwise(10) + x) % 97)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def _account(value: Column, key: Column, back: bool) -> Column:
+    """Another IBAN of the same country; as it is if its check digits are wrong."""
+    bare = _bare(value)
+    country, check, number = F.left(bare, F.lit(2)), F.substring(bare, 3, 2), F.substring(bare, F.lit(5), F.length(bare))
+    other = _mixed(number, key, back)
+    changed = _written_as(value, F.concat(country, _account_check(country, other), other))
+    return F.when(check == _account_check(country, number), changed).otherwise(value)
 
 
 def pseudonym(value: Column, key: Column, back: bool = False) -> Column:
@@ -119,7 +171,8 @@ def pseudonym(value: Column, key: Column, back: bool = False) -> Column:
         .when(value.rlike("[=:]"), F.concat(label, permuted(F.substring(value, F.length(label) + 1, F.length(value)), key, back)))
         .when(is_all(ADDRESS), F.when(octets, _ip(value, key, back)).otherwise(value))
         .when(is_all(DATE), F.coalesce(_date(value, key, back), value))
-        .when(is_all(PHONE), F.concat(F.regexp_extract(value, r"^(?:\+1\b[ .-]?)?", 0), permuted(F.regexp_replace(value, r"^\+1\b[ .-]?", ""), key, back)))
+        .when(is_all(PHONE), _phone(value, key, back))
+        .when(is_all(ACCOUNT), _account(value, key, back))
         .when(is_all(IDENTITY), permuted(value, key, back))
         .when(_check_sum(digits) % 10 == 0, _card(value, key, back))
         .otherwise(value)
@@ -129,8 +182,8 @@ def pseudonym(value: Column, key: Column, back: bool = False) -> Column:
 def pseudonymize(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all columns stay.
 
-    Found numbers must be valid: cards by their check digit, addresses by
-    their octets, dates by the calendar. Others are left alone, as are null
+    Found numbers must be valid: cards and accounts by their check digits,
+    addresses by their octets, dates by the calendar. Others are left alone, as are null
     and empty texts. ``back=True`` with the same ``key`` restores the texts.
     """
     secret = F.lit(key)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from coinlake.llm.common import connected_components, groups_in_order, stored
 SAMPLE = 8192  # vectors that codebooks and reach are fitted on
 CELL = 32  # vectors a cell should hold
 MAX_CENTRES = 512  # a half
+FEW = 4 * CELL  # fewer vectors than this of one length share a single cell
 BLOCK = 2048  # members of a cell that one group compares
 TARGET_RECALL = 0.99
 
@@ -158,8 +160,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 0) -> D
 
     Vectors of equal, non-null labels link when their cosine in double
     precision is at least ``cosine``; no pair below it links, and at least
-    nine in ten pairs above it are found. Null, zero or non-finite vectors,
-    and those of another length than most, link with nothing. Equal vectors
+    nine in ten pairs above it are found. Null, zero or non-finite vectors link
+    with nothing, and vectors of different lengths don't link; each length, so
+    each model that the vectors come from, gets an index of its own. Equal vectors
     are compared once and link with each other. ``component_id`` is the
     smallest ``vec_id`` reachable, and ``kept`` marks the rows that have it.
     """
@@ -167,22 +170,17 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 0) -> D
     bad = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))
     usable = F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~F.exists("embedding", bad) & F.exists("embedding", lambda v: v != 0)
     rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), "embedding",
+        F.col("vec_id").cast("long").alias("vec_id"), F.concat_ws(" ", F.size("embedding"), F.col("label").cast("string")).alias("label"), "embedding",
         F.when(usable, F.xxhash64("label", "embedding")).alias("id"),
     )
-    lengths = rows.where("id is not null").groupBy(F.size("embedding").alias("length")).count()
-    length = lengths.orderBy(F.desc("count"), "length").first()
-    fits = F.size("embedding") == (length["length"] if length else 0)
-    rows = stored(rows.withColumn("id", F.when(fits, F.col("id"))), "vectors")
+    rows = stored(rows, "vectors")
     nodes = rows.where("id is not null").groupBy("id").agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     nodes = stored(nodes, "different-vectors")
-    count = nodes.count()
-    if count:
-        sample = nodes.orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLE).select("embedding").toArrow()
-        index = fit(_unit(sample["embedding"].combine_chunks()), count, cosine, seed)
-        links = stored(_links(nodes, index, cosine), "vector-links")
-    else:
-        links = spark.createDataFrame([], "a long, b long, n long")
+    indexes = {}
+    for length, count in nodes.groupBy(F.size("embedding")).count().where(F.col("count") >= FEW).collect():
+        some = nodes.where(F.size("embedding") == length).orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLE).select("embedding").toArrow()
+        indexes[length] = fit(_unit(some["embedding"].combine_chunks()), count, cosine, seed)
+    links = stored(_links(nodes, indexes, cosine), "vector-links")
     met = links.where("n is not null").groupBy("a").agg(F.sum("n").alias("met")).withColumnRenamed("a", "id")
     groups = connected_components(links.where("b is not null").select("a", "b"))
     found = nodes.select("id", "copies").join(met, "id", "left").join(groups, "id", "left")
@@ -195,21 +193,26 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 0) -> D
     )
 
 
-def _links(nodes: DataFrame, index: MultiIndex, cosine: float) -> DataFrame:
-    """Compare every vector with the members of the cells that it visits."""
+def _links(nodes: DataFrame, indexes: dict[int, MultiIndex], cosine: float) -> DataFrame:
+    """Compare every vector with the members of the cells that it visits, by the
+    index of its length."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = _unit(batch.column("embedding"))
-            home = index.cells(x)
-            # Of two cells the lower one's vectors ask, so a pair meets once.
-            visits = [v[v >= h].tolist() for v, h in zip(index.visits(x), home)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "label", "copies")), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(home, pa.int32()), pa.array(visits, pa.list_(pa.int32()))],
-                ["id", "label", "copies", "vector", "home", "visits"],
-            )
+        for mixed in batches:
+            lengths = pc.list_value_length(mixed.column("embedding"))
+            for length in pc.unique(lengths).to_pylist():
+                batch = mixed.filter(pc.equal(lengths, length))
+                x = _unit(batch.column("embedding"))
+                if length in indexes:
+                    home = indexes[length].cells(x)
+                    # Of two cells the lower one's vectors ask, so a pair meets once.
+                    visits = [v[v >= h].tolist() for v, h in zip(indexes[length].visits(x), home)]
+                else:
+                    home, visits = np.zeros(len(x), dtype=np.int64), [[0]] * len(x)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("id", "label", "copies")), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(home, pa.int32()), pa.array(visits, pa.list_(pa.int32()))],
+                    ["id", "label", "copies", "vector", "home", "visits"],
+                )
 
     placed = stored(nodes.select("id", "label", "copies", "embedding").mapInArrow(place, "id long, label string, copies long, vector binary, home int, visits array<int>"), "cells")
     members = placed.withColumn("cell", F.col("home"))

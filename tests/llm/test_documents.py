@@ -220,6 +220,30 @@ def test_pseudonyms_keep_format_and_links_and_come_back(spark):
     assert {r.doc_id: r.text for r in pseudonyms.pseudonymize(hidden, "secret", back=True).collect()} == {1: text, 2: f"again {card}", 3: plain, 4: None, 5: ""}
 
 
+def test_a_value_has_one_pseudonym_however_it_is_written(spark):
+    # Made-up numbers with valid check digits.
+    same = [
+        ["4532015112830366", "4532 0151 1283 0366", "4532-0151-1283-0366"],
+        ["+1 (456) 555-2186", "456-555-2186", "(456) 555-2186", "456.555.2186", "+14565552186"],
+        ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+    ]
+    texts = [f"see {value} PAID" for values in same for value in values] + ["see GB83 WEST 1234 5698 7654 32 PAID"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    hidden = pseudonyms.pseudonymize(docs, "secret").orderBy("doc_id")
+    got = [r.text for r in hidden.collect()]
+    assert got[-1] == texts[-1]  # its check digits are wrong
+    at = 0
+    for values in same:
+        found = got[at : at + len(values)]
+        bare = {re.sub(r"[^0-9A-Z]", "", t.removesuffix(" PAID"))[-10:] for t in found}
+        assert len(bare) == 1 and not set(found) & set(texts)
+        assert [re.sub(r"[0-9A-Z]", "0", t) for t in found] == [re.sub(r"[0-9A-Z]", "0", t) for t in texts[at : at + len(values)]]
+        at += len(values)
+    account = re.sub("[^0-9A-Z]", "", got[8][4:-5])
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert [r.text for r in pseudonyms.pseudonymize(hidden, "secret", back=True).orderBy("doc_id").collect()] == texts
+
+
 def test_mix_meets_targets(spark, docs, empty, texts):
     rows = mixing.mix_sources(docs).collect()
     sizes = {i: len(WORD.findall(t or "")) for i, t in texts.items()}
