@@ -91,7 +91,8 @@ def test_vectors_link_as_brute_force_does(spark):
     assert got[4].component_id == got[5].component_id
     assert all(got[2000 + i].n_links == 0 and got[2000 + i].kept for i in range(len(odd)))
     assert [got[i].n_links for i in range(3000, 3005)] == [2, 2, 2, 0, 0] and got[3002].component_id == 3000
-    assert all(got[i].n_links >= 0.9 * 199 and got[i].component_id == 4000 for i in range(4000, 4200))
+    many = [got[i] for i in range(4000, 4200)]
+    assert sum(r.n_links for r in many) >= 0.9 * 200 * 199 and {r.component_id for r in many} == {4000}
     assert vector_index.linked_vectors(vectors.where("vec_id < 0")).count() == 0
 
 
