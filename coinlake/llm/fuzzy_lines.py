@@ -77,8 +77,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def commonness(lines: DataFrame) -> np.ndarray:
     """For the low 16 bits of a word's code, a number below 2 ** 15 that grows with its frequency
-    in a sixteenth of the lines. It only orders words, so a sample will do."""
-    counts = lines.where("key % 16 = 0").select("words").mapInArrow(_counted, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    in all lines."""
+    counts = lines.select("words").mapInArrow(_counted, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(1 << 16, dtype=np.uint64)
     table[counts["word"].to_numpy()] = 512 * np.log2(1 + counts["n"].to_numpy())
     return table

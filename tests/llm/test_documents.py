@@ -331,3 +331,10 @@ def test_lines_whose_words_share_16_bits_of_their_codes_stay(spark):
     line = words(8, 31)
     docs = spark.createDataFrame([(1, f"{line} {word} last"), (2, f"{line} {other} end")], "doc_id long, text string")
     assert fuzzy_lines.repeated_lines(docs).count() == 0
+
+
+def test_commonness_counts_every_line(spark):
+    codes = [np.array([word] * times, "<u4").tobytes() for word, times in ((7, 1), (8, 3), (7, 2))]
+    lines = spark.createDataFrame([(key, bytearray(words)) for key, words in enumerate(codes, 1)], "key long, words binary")
+    common = fuzzy_lines.commonness(lines)
+    assert common[7] == common[8] == 1024 and common.sum() == 2048
