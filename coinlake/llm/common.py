@@ -35,8 +35,26 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)  # masks of the first n of eight
+
+
+def spelling_hashes(text: bytes, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word; ``start`` and ``size`` say which bytes of
+    ``text`` it has. Reads eight bytes of all words at a time."""
+    eight = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    h = size.astype(np.uint64) * PLACE[0]
+    left, at = np.flatnonzero(size > 0), 0
+    while len(left):
+        part = eight[start[left] + at] & _BYTES[np.minimum(size[left] - at, 8)]
+        h[left] = mixed((h[left] ^ part) * PLACE[2])
+        at += 8
+        left = left[size[left] > at]
+    return h
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    return spelling_hashes(b"".join(words), np.cumsum(size) - size, size)
 
 
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
@@ -55,7 +73,8 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     total = np.zeros(n, dtype=np.uint64)
     for k in range(width):
         total += h[k : k + n] * PLACE[k % len(PLACE)] + np.uint64(k)
-    return np.unique(mixed(total))
+    total = np.sort(mixed(total))
+    return total[np.diff(total, prepend=~total[:1]) != 0]
 
 
 def groups_in_order(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from coinlake.llm.common import PLACE, groups_in_order, linked_groups, mixed, stored, word_hashes
+from coinlake.llm.common import PLACE, groups_in_order, linked_groups, mixed, spelling_hashes, stored, word_hashes
 
 MIN_WORDS = 5  # shorter lines only match if they are equal to the letter
 SIMILAR = 0.9  # least edit similarity, over words
@@ -24,6 +26,8 @@ _PLAIN = bytes(48 if 48 <= b < 58 else b if b > 127 or b == 10 or chr(b).isalpha
 BATCH = 1 << 21  # word pairs that a task deals out at a time
 CROWD = 1000  # in larger blocks, all lines count as close until their pairs are checked
 
+LONG = 200  # words from which lines are compared by runs of five words
+
 _CODE = "<u4"  # of a word; two different words share one once in four billion
 _SCHEMA = "doc_id long, line int, key long, parity long, n_words int, words binary"
 
@@ -35,30 +39,40 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            docs, numbers, sizes, words = [], [], [], []
-            for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                for number, (exact, line) in enumerate(zip(raw.split(b"\n"), raw.translate(_PLAIN).split(b"\n"))):
-                    if found := line.split():
-                        if len(found) < MIN_WORDS:
-                            found = [b"\n" + exact.strip()]  # one word, unlike any other
-                        docs.append(doc)
-                        numbers.append(number)
-                        sizes.append(len(found))
-                        words += found
-            if not docs:
+            texts = [(text.as_py() or "").encode("utf-8", "surrogatepass") for text in part.column(1)]
+            exact = b"\n".join(texts)
+            plain = exact.translate(_PLAIN)
+            signs = np.frombuffer(plain, np.uint8)
+            edges = np.flatnonzero(np.diff((signs != 32) & (signs != 10), prepend=False, append=False))
+            if not len(edges):
                 continue
-            n = np.array(sizes)
+            h = spelling_hashes(plain, edges[::2], edges[1::2] - edges[::2])
+            ends = np.append(np.flatnonzero(signs == 10), len(signs))  # of lines
+            n = np.diff(np.searchsorted(edges[::2], ends), prepend=0)
+            line = np.flatnonzero(n)
+            n = n[line]
+            first = np.cumsum(n) - n
+
+            short = n < MIN_WORDS  # one word, unlike any other
+            if short.any():
+                whole = [b"\n" + exact[ends[i - 1] + 1 if i else 0 : ends[i]].strip() for i in line[short].tolist()]
+                rest = np.repeat(short, n)
+                rest[first] = False
+                h[first[short]] = word_hashes(whole)
+                h, n = h[~rest], np.where(short, 1, n)
             start = np.cumsum(n) - n
-            h = word_hashes(words)
             place = (np.arange(len(h)) - np.repeat(start, n)).astype(np.uint64)
             key = mixed(np.add.reduceat(mixed(h + place * PLACE[0]), start))
             # An added or missing word flips one bit, a replaced one at most two.
             parity = np.bitwise_xor.reduceat(np.uint64(1) << (h & np.uint64(63)), start)
-            codes = h.astype(_CODE).tobytes()
-            column = pa.array([codes[4 * s : 4 * (s + k)] for s, k in zip(start.tolist(), sizes)], pa.binary())
+            offsets = np.append(4 * start, 4 * len(h)).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(h.astype(_CODE))])
+
+            last = np.cumsum([text.count(b"\n") + 1 for text in texts])
+            doc = np.searchsorted(last, line, side="right")
+            number = line - np.append(0, last)[doc]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(key.view(np.int64)), pa.array(parity.view(np.int64)), pa.array(n, pa.int32()), column], names
+                [part.column(0).take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(parity.view(np.int64)), pa.array(n, pa.int32()), words], names
             )
 
 
@@ -93,21 +107,32 @@ def rare_pairs(words: list[bytes], common: np.ndarray) -> tuple[np.ndarray, np.n
     are missing in the other, and the rarest pair that both have is among the
     2 * k + 1 rarest of each. A longer line may allow one edit more, but then
     has a word more, hence ``allowed_edits(n + 1)``.
+
+    Long lines share some pair with most others. So if the longer of two lines has
+    ``LONG`` words or more, runs of five words take the place of pairs, for which the
+    same holds with 5 for 2 and up to four words more.
     """
     lines, pairs = [], []
     for at in range(0, len(words), 1024):
         part = words[at : at + 1024]
         n = np.array([len(x) // 4 for x in part])
-        codes = np.frombuffer(b"".join(part), _CODE).astype("<u2")
-        pair = (codes[:-1].astype(np.uint32) << np.uint32(16) | codes[1:]) * np.uint32(0x9E3779B1)
-        line = np.repeat(np.arange(len(n), dtype=np.uint64), n)
-        order = line[:-1] << np.uint64(48) | (common[codes[:-1]] + common[codes[1:]]) << np.uint64(32) | pair
-        order = np.unique(order[line[:-1] == line[1:]])
-        line = (order >> np.uint64(48)).astype(np.int64)
-        place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(n)))[line]
-        kept = place <= 2 * allowed_edits(n + 1)[line]
-        lines.append(line[kept] + at)
-        pairs.append((order[kept] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+        for width, chosen in ((2, n < LONG), (5, n + allowed_edits(LONG) >= LONG)):
+            own = np.flatnonzero(chosen)
+            codes = np.frombuffer(b"".join([part[i] for i in own]), _CODE).astype("<u2")
+            line = np.repeat(own.astype(np.uint64), n[own])
+            size = max(0, len(codes) - width + 1)
+            pair, often, weight = np.zeros(size, np.uint32), np.zeros(size, np.uint64), common[codes]
+            for k in range(width):
+                pair = pair * np.uint32(0x9E3779B1) + codes[k : k + size]
+                often += weight[k : k + size]
+            order = line[:size] << np.uint64(48) | (often * np.uint64(2) // np.uint64(width)) << np.uint64(32) | pair
+            order = np.sort(order[line[:size] == line[width - 1 :]])
+            order = order[np.diff(order, prepend=~order[:1]) != 0]
+            line = (order >> np.uint64(48)).astype(np.int64)
+            place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(n)))[line]
+            kept = place <= width * allowed_edits(n + width - 1)[line]
+            lines.append(line[kept] + at)
+            pairs.append((order[kept] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
     return np.concatenate(lines or [np.empty(0, np.int64)]), np.concatenate(pairs or [np.empty(0, np.uint32)])
 
 
@@ -168,7 +193,8 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in groups_in_order(batches, ["bucket"]):
         rows = np.frombuffer(b"".join(group.column("pairs").to_pylist()), _PAIR)
         rows = rows[np.argsort(rows["pair"].astype(np.uint64) << np.uint64(16) | rows["n"])]
-        found = np.unique(rows["parity"][close_to_another(rows)])
+        found = np.sort(rows["parity"][close_to_another(rows)])
+        found = found[np.diff(found, prepend=~found[:1]) != 0]
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["parity"])
 
 
@@ -186,14 +212,31 @@ def close_parities(lines: DataFrame, common: np.ndarray) -> DataFrame:
     return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_close, "parity long").distinct()
 
 
+def sketches(words: list[bytes]) -> np.ndarray:
+    """256 parities of what each line consists of, in four 64-bit numbers. The
+    second occurrence of a word counts as another word than the first, and so on, so
+    repetition hides nothing. An edit flips as many as in ``parity``."""
+    n = np.array([len(x) // 4 for x in words], dtype=np.int64)
+    word = np.sort(np.repeat(np.arange(len(n), dtype=np.uint64), n) << np.uint64(32) | np.frombuffer(b"".join(words), _CODE))
+    first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+    occurrence = np.arange(len(word)) - np.repeat(first, np.diff(first, append=len(word)))
+    cell = mixed((word & np.uint64(0xFFFFFFFF)) * PLACE[0] + occurrence.astype(np.uint64) * PLACE[3]) & np.uint64(255)
+    odd = np.bincount(((word >> np.uint64(32) << np.uint64(8)) + cell).astype(np.int64), minlength=256 * len(n)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 4)
+
+
+_SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each line (``words`` and other columns) once for each of its rare pairs."""
+    """Each line (``words, key, n_words``) with its sketch once for each of its rare pairs."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
-            line, pair = rare_pairs(part.column(0).to_pylist(), common)
+            words = part.column(0).to_pylist()
+            line, pair = rare_pairs(words, common)
             rest = [c.take(pa.array(line)) for c in part.columns[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest], ["block", *part.schema.names[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest, *map(pa.array, sketches(words)[line].T.copy())], ["block", "key", "n_words", *_SKETCH])
 
 
 def similar_lines(left: list[bytes], right: list[bytes]) -> np.ndarray:
@@ -261,6 +304,16 @@ def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([cut(t, d) for t, d in zip(text, lines)], dtype=object)
 
 
+def _having(lines: DataFrame, parities: DataFrame) -> DataFrame:
+    """The lines with one of these values of ``parity``. Most others are left out
+    by a table of 2 ** 26 marks before anything is shuffled."""
+    spread = F.xxhash64("parity")
+    row, mark = F.shiftrightunsigned(spread, 44), F.expr("shiftleft(1L, cast(xxhash64(parity) & 63 as int))")
+    marks = parities.groupBy(row.alias("row")).agg(F.bit_or(mark).alias("marks"))
+    marked = lines.join(F.broadcast(marks), row == F.col("row")).where(F.col("marks").bitwiseAND(mark) != 0)
+    return marked.select(*lines.columns).join(parities, "parity", "left_semi")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: the lines of each document that repeat an earlier one.
 
@@ -277,17 +330,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     editable = lines.where(F.col("n_words") >= EDITABLE)
     common = commonness(editable)
-    close = editable.join(close_parities(editable, common), "parity", "left_semi")
-    close = stored(close.groupBy("key").agg(*[F.min(c).alias(c) for c in ("words", "parity", "n_words")]), "close-lines")
+    close = _having(editable, stored(close_parities(editable, common), "close-parities"))
+    close = stored(close.groupBy("key").agg(*[F.min(c).alias(c) for c in ("words", "n_words")]), "close-lines")
     words = close.select("key", "words")
-    item = F.struct(F.xxhash64("key").alias("rank"), F.col("key").alias("id"), "parity", "n_words")
-    blocks = close.select("words", "key", "parity", "n_words").mapInArrow(lambda batches: _blocks(batches, common), "block long, key long, parity long, n_words int")
+    item = F.struct(F.xxhash64("key").alias("rank"), F.col("key").alias("id"), "n_words", *_SKETCH)
+    columns = "block long, key long, n_words int, " + ", ".join(f"{c} long" for c in _SKETCH)
+    blocks = close.select("words", "key", "n_words").mapInArrow(lambda batches: _blocks(batches, common), columns)
     blocks = blocks.select("block", item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:
         more = F.abs(a["n_words"] - b["n_words"])
         allowed = F.floor((1 - SIMILAR) * F.greatest(a["n_words"], b["n_words"]) + 1e-9)
-        return (more <= allowed) & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= 2 * allowed - more)
+        flips = reduce(add, (F.bit_count(a[c].bitwiseXOR(b[c])) for c in _SKETCH))
+        return (more <= allowed) & (flips <= 2 * allowed - more)
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = words.toDF("a", "words_a"), words.toDF("b", "words_b")

@@ -338,3 +338,26 @@ def test_commonness_counts_every_line(spark):
     lines = spark.createDataFrame([(key, bytearray(words)) for key, words in enumerate(codes, 1)], "key long, words binary")
     common = fuzzy_lines.commonness(lines)
     assert common[7] == common[8] == 1024 and common.sum() == 2048
+
+
+def test_long_lines_meet_only_if_they_are_similar():
+    rng, common_words = np.random.default_rng(5), np.zeros(1 << 16, np.uint64)
+    for n in (*range(176, 226, 3), 400, 1500):
+        line = rng.integers(0, 60, n).tolist()
+        copy, edits = list(line), int(fuzzy_lines.allowed_edits(n))
+        for at in np.linspace(0, n - 1, edits).astype(int)[::-1].tolist():
+            copy[at : at + int(rng.integers(0, 2))] = [99] * int(rng.integers(0, 2))
+        other = rng.integers(0, 60, n).tolist() if n >= 230 else rng.permutation(n).tolist()
+        codes = [np.array(x, "<u4").tobytes() for x in (line, copy, other)]
+        found, pairs = fuzzy_lines.rare_pairs(codes, common_words)
+        own = [set(pairs[found == k].tolist()) for k in range(3)]
+        assert own[0] & own[1]
+        assert n < 230 or not own[0] & own[2]
+        sketch = fuzzy_lines.sketches(codes).view(np.uint64)
+        assert np.bitwise_count(sketch[0] ^ sketch[1]).sum() <= 2 * edits
+
+
+def test_repeated_words_show_in_sketches():
+    twice = [np.array(2 * list(range(k, k + 40)), "<u4").tobytes() for k in (0, 100)]
+    sketch = fuzzy_lines.sketches(twice).view(np.uint64)
+    assert np.bitwise_count(sketch[0] ^ sketch[1]).sum() > 40
