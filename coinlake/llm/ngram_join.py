@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from coinlake.llm.common import groups_in_order, linked_groups, shingles, stored
 
 CHUNK = 1_000_000  # shingles sorted at once in a task; under 2**20, see _ROW
-BUCKET_BYTES = 16 << 20  # shingle occurrences per bucket, on average
+BUCKET_BYTES = 4 << 20  # shingle occurrences per bucket, on average
 COMMON = 0.001  # share of documents from which a shingle is dealt with apart
 _LOW, _ROW = np.uint64(44), np.uint64(20)  # bits of an occurrence: hash, document
 
