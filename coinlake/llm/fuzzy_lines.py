@@ -27,6 +27,7 @@ BATCH = 1 << 21  # word pairs that a task deals out at a time
 CROWD = 1000  # in larger blocks, all lines count as close until their pairs are checked
 
 LONG = 200  # words from which lines are compared by runs of five words
+CELLS = 1 << 19  # in which runs of words are counted
 
 _CODE = "<u4"  # of a word; two different words share one once in four billion
 _SCHEMA = "doc_id long, line int, key long, parity long, n_words int, words binary"
@@ -98,6 +99,48 @@ def commonness(lines: DataFrame) -> np.ndarray:
     return table
 
 
+def _runs(words: list[bytes], width: int, least: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``line, run, codes``: a hash of the ``width`` neighbouring words from each place of
+    the lines of ``least`` words or more (pairs: of less than ``LONG``), and the short
+    codes of all their words."""
+    n = np.array([len(x) // 4 for x in words], dtype=np.int64)
+    own = np.flatnonzero((n >= least) & ((width > 2) | (n < LONG)))
+    codes = np.frombuffer(b"".join([words[i] for i in own]), _CODE).astype("<u2")
+    line = np.repeat(own.astype(np.uint64), n[own])
+    run = np.zeros(max(0, len(codes) - width + 1), np.uint32)
+    for k in range(width):
+        run = run * np.uint32(0x9E3779B1) + codes[k : k + len(run)]
+    return line, run, codes
+
+
+def _runs_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CELLS, dtype=np.int64)
+    for batch in batches:
+        for width in (2, 5):
+            line, run, _ = _runs(batch.column(0).to_pylist(), width)
+            counts += np.bincount(run[line[: len(run)] == line[width - 1 :]] >> np.uint32(13), minlength=CELLS)
+    yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in np.split(counts, 64)], pa.binary())], ["part", "counts"])
+
+
+def _summed(parts: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(x, np.int64) for x in parts["counts"].to_pylist()], axis=0)
+    return pa.table({"part": parts["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def run_commonness(lines: DataFrame) -> np.ndarray:
+    """For the upper bits of a run's hash, a number below 2 ** 16 that grows with how often
+    such runs occur in all lines.
+
+    Among many versions of one line, the words of the pattern are in all of them, and
+    what was changed in few. Only counts of whole runs tell these apart, as a
+    changed place may hold a common word.
+    """
+    schema = "part int, counts binary"
+    parts = lines.select("words").mapInArrow(_runs_counted, schema).groupBy("part").applyInArrow(_summed, schema).toPandas()
+    counts = np.frombuffer(b"".join(parts.sort_values("part")["counts"]) or bytes(8 * CELLS), np.int64)
+    return np.minimum(1024 * np.log2(1 + counts), 65535).astype(np.uint16)
+
+
 def rare_pairs(words: list[bytes], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``line, pair``: the rarest pairs of neighbouring words of each line, so
     many that similar lines have one of them in common.
@@ -111,21 +154,23 @@ def rare_pairs(words: list[bytes], common: np.ndarray) -> tuple[np.ndarray, np.n
     Long lines share some pair with most others. So if the longer of two lines has
     ``LONG`` words or more, runs of five words take the place of pairs, for which the
     same holds with 5 for 2 and up to four words more.
+
+    How rare a pair is, ``common`` says: for its words (``commonness``) or for itself
+    (``run_commonness``).
     """
     lines, pairs = [], []
     for at in range(0, len(words), 1024):
         part = words[at : at + 1024]
         n = np.array([len(x) // 4 for x in part])
-        for width, chosen in ((2, n < LONG), (5, n + allowed_edits(LONG) >= LONG)):
-            own = np.flatnonzero(chosen)
-            codes = np.frombuffer(b"".join([part[i] for i in own]), _CODE).astype("<u2")
-            line = np.repeat(own.astype(np.uint64), n[own])
-            size = max(0, len(codes) - width + 1)
-            pair, often, weight = np.zeros(size, np.uint32), np.zeros(size, np.uint64), common[codes]
-            for k in range(width):
-                pair = pair * np.uint32(0x9E3779B1) + codes[k : k + size]
-                often += weight[k : k + size]
-            order = line[:size] << np.uint64(48) | (often * np.uint64(2) // np.uint64(width)) << np.uint64(32) | pair
+        for width in (2, 5):
+            line, pair, codes = _runs(part, width, 0 if width == 2 else LONG - int(allowed_edits(LONG)))
+            size = len(pair)
+            if len(common) == CELLS:
+                often = common[pair >> np.uint32(13)].astype(np.uint64)
+            else:
+                weight = common[codes]
+                often = sum(weight[k : k + size] for k in range(width)) * np.uint64(2) // np.uint64(width)
+            order = line[:size] << np.uint64(48) | often << np.uint64(32) | pair
             order = np.sort(order[line[:size] == line[width - 1 :]])
             order = order[np.diff(order, prepend=~order[:1]) != 0]
             line = (order >> np.uint64(48)).astype(np.int64)
@@ -229,63 +274,85 @@ _SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each line (``words, key, n_words``) with its sketch once for each of its rare pairs."""
+    """Each line (``words, key, n_words``) with its sketch once for each of its rare pairs.
+    The more common its runs of five words are, the higher its ``rank``: of many versions
+    of a line, the one closest to all others has the highest."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
             words = part.column(0).to_pylist()
             line, pair = rare_pairs(words, common)
-            rest = [c.take(pa.array(line)) for c in part.columns[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest, *map(pa.array, sketches(words)[line].T.copy())], ["block", "key", "n_words", *_SKETCH])
+            of, run, _ = _runs(words, 5)
+            whole = of[: len(run)] == of[4:]
+            of, run = of[: len(run)][whole].astype(np.int64), run[whole]
+            often = np.bincount(of, common[run >> np.uint32(13)], len(words)) / np.maximum(1, np.bincount(of, minlength=len(words)))
+            rest = [pa.array(often.astype(np.int32)[line]), *(c.take(pa.array(line)) for c in part.columns[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest, *map(pa.array, sketches(words)[line].T.copy())], ["block", "rank", "key", "n_words", *_SKETCH])
 
 
 def similar_lines(left: list[bytes], right: list[bytes]) -> np.ndarray:
     """For each pair of lines, given as codes of words, whether its edit
     similarity over words is at least ``SIMILAR``. Compares many pairs at once."""
-    sizes = [np.array([len(x) // 4 for x in side]) for side in (left, right)]
-    longest = np.maximum(*sizes)
-    allowed = allowed_edits(longest)
+    sizes = [np.array([len(x) // 4 for x in side], dtype=np.int64) for side in (left, right)]
+    allowed = allowed_edits(np.maximum(*sizes))
     close = np.zeros(len(left), dtype=bool)
     todo = np.flatnonzero(np.abs(sizes[0] - sizes[1]) <= allowed)
-    todo = todo[np.argsort(longest[todo], kind="stable")]
+    todo = todo[np.argsort(allowed[todo], kind="stable")]
     at = 0
     while at < len(todo):
-        # Pairs of about one length, few enough to fit a small table.
-        n = longest[todo[at]]
-        most = max(1, BATCH // int(8 * (n + 8)))
-        part = todo[at : at + most]
-        part = part[longest[part] <= n + n // 8 + 2]
+        # Pairs that allow about as many edits, few enough to fit a small table.
+        k = allowed[todo[at]]
+        part = todo[at : at + max(1, (1 << 16) // int(3 * k + 7))]
+        part = part[allowed[part] <= k + k // 4 + 1]
         at += len(part)
-        a, b = ([side[i] for i in part] for side in (left, right))
-        close[part] = _edits(a, b, int(allowed[part].max())) <= allowed[part]
+        close[part] = _within([left[i] for i in part], [right[i] for i in part], allowed[part])
     return close
 
 
-def _edits(left: list[bytes], right: list[bytes], most: int) -> np.ndarray:
-    """Edit distances of pairs of lines that differ by ``most`` words at most in
-    length; distances beyond ``most`` come out as some larger number.
+def _within(left: list[bytes], right: list[bytes], allowed: np.ndarray) -> np.ndarray:
+    """Which pairs of lines are at most ``allowed`` edits apart.
 
-    Fills the table of edits row by row for all pairs together, but only
-    ``most`` places to each side of the diagonal.
+    For one edit more at a time, finds how far the left line can be turned into the
+    right one, for every number of words that the right one is ahead. So the
+    steps grow with the edits, not with the words.
     """
-    n, m = (np.array([len(x) // 4 for x in side]) for side in (left, right))
-    a = np.zeros((len(n), n.max(initial=0)), dtype=np.int64) - 1
-    b = np.zeros((len(m), n.max(initial=0) + 2 * most + 1), dtype=np.int64) - 2
-    a[np.arange(a.shape[1]) < n[:, None]] = np.frombuffer(b"".join(left), _CODE)
-    places = np.arange(b.shape[1])
-    b[(places >= most) & (places < most + m[:, None])] = np.frombuffer(b"".join(right), _CODE)
-
-    band = np.arange(2 * most + 1, dtype=np.int32)
-    far = np.int32(1 << 20)
-    row = np.tile(np.where(band >= most, band - most, far).astype(np.int32), (len(n), 1))
-    out = np.where(n == 0, m, far)
-    for i in range(1, a.shape[1] + 1):
-        change = row + (a[:, i - 1, None] != b[:, i - 1 : i + 2 * most])
-        change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
-        row = np.minimum.accumulate(change - band, axis=1) + band  # words that only the right line has
-        ends = np.flatnonzero(n == i)
-        out[ends] = row[ends, m[ends] - i + most]
-    return out
+    n, m = (np.array([len(x) // 4 for x in side], dtype=np.int64) for side in (left, right))
+    a, b = (np.frombuffer(b"".join(side) + bytes(4 * 32), _CODE) for side in (left, right))
+    start_a, start_b = np.cumsum(n) - n, np.cumsum(m) - m
+    most = int(allowed.max(initial=0))
+    ahead = np.arange(-most, most + 1)
+    end = np.minimum(n[:, None], m[:, None] - ahead)
+    reached = np.full((len(n), 2 * most + 3), -(1 << 40), dtype=np.int64)
+    close, todo = np.zeros(len(n), dtype=bool), np.arange(len(n))
+    for edits in range(most + 1):
+        if edits:
+            step = np.maximum(np.maximum(reached[:, 1:-1], reached[:, 2:]) + 1, reached[:, :-2])
+            reached[:, 1:-1] = np.minimum(step, end[todo])
+        else:
+            reached[:, most + 1] = 0
+        # Only where the edits left can still make up for the words ahead.
+        useful = np.abs(ahead - (m - n)[todo, None]) <= (allowed[todo] - edits)[:, None]
+        row, column = np.nonzero(useful & (reached[:, 1:-1] >= 0))
+        place, pair = reached[row, column + 1], todo[row]
+        room = end[pair, column] - place
+        from_a, from_b = start_a[pair] + place, start_b[pair] + place + ahead[column]
+        live, width = np.flatnonzero(room > 0), 2
+        equal = np.zeros(len(room), dtype=np.int64)
+        while len(live):
+            words = np.arange(width)
+            differ = a[(from_a + equal)[live, None] + words] != b[(from_b + equal)[live, None] + words]
+            run = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+            equal[live] = np.minimum(equal[live] + run, room[live])
+            live, width = live[(run == width) & (equal[live] < room[live])], 32
+        reached[row, column + 1] = place + equal
+
+        done = reached[np.arange(len(todo)), np.clip(m - n, -most, most)[todo] + most + 1] >= n[todo]
+        close[todo[done]] = True
+        left_over = ~done & (allowed[todo] > edits)
+        todo, reached = todo[left_over], reached[left_over]
+        if not len(todo):
+            break
+    return close
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,9 +400,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     close = _having(editable, stored(close_parities(editable, common), "close-parities"))
     close = stored(close.groupBy("key").agg(*[F.min(c).alias(c) for c in ("words", "n_words")]), "close-lines")
     words = close.select("key", "words")
-    item = F.struct(F.xxhash64("key").alias("rank"), F.col("key").alias("id"), "n_words", *_SKETCH)
-    columns = "block long, key long, n_words int, " + ", ".join(f"{c} long" for c in _SKETCH)
-    blocks = close.select("words", "key", "n_words").mapInArrow(lambda batches: _blocks(batches, common), columns)
+    item = F.struct("rank", F.col("key").alias("id"), "n_words", *_SKETCH)
+    columns = "block long, rank int, key long, n_words int, " + ", ".join(f"{c} long" for c in _SKETCH)
+    runs = run_commonness(close)
+    blocks = close.select("words", "key", "n_words").mapInArrow(lambda batches: _blocks(batches, runs), columns)
     blocks = blocks.select("block", item.alias("item"))
 
     def near(a: Column, b: Column) -> Column:

@@ -361,3 +361,23 @@ def test_repeated_words_show_in_sketches():
     twice = [np.array(2 * list(range(k, k + 40)), "<u4").tobytes() for k in (0, 100)]
     sketch = fuzzy_lines.sketches(twice).view(np.uint64)
     assert np.bitwise_count(sketch[0] ^ sketch[1]).sum() > 40
+
+
+def test_the_pattern_of_many_versions_ranks_first(spark):
+    """Made-up versions of one line; changed places hold words that are common elsewhere."""
+    rng = np.random.default_rng(9)
+    pattern, versions = np.arange(60), []
+    for _ in range(200):
+        line = pattern.copy()
+        line[rng.choice(60, rng.integers(1, 5), replace=False)] = rng.integers(0, 60)
+        versions.append(line)
+    codes = [x.astype("<u4").tobytes() for x in (pattern, *versions)]
+    lines = spark.createDataFrame([(bytearray(x),) for x in codes], "words binary").repartition(3)
+    common = fuzzy_lines.run_commonness(lines)
+    batch = pa.record_batch({"words": codes, "key": range(len(codes)), "n_words": [60] * len(codes)})
+    blocks = pa.Table.from_batches(fuzzy_lines._blocks(iter([batch]), common)).to_pandas()
+    rank = blocks.groupby("key")["rank"].first()
+    assert rank[0] > rank[1:].max()
+    size = blocks.groupby("block")["key"].transform("size")
+    changed = np.array([(x != pattern).sum() for x in versions])
+    assert size[blocks["key"] == 1 + changed.argmax()].min() < 20 < size[blocks["key"] == 0].min()
