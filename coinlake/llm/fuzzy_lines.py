@@ -30,7 +30,8 @@ LONG = 200  # words from which lines are compared by runs of five words
 CELLS = 1 << 19  # in which runs of words are counted
 
 _CODE = "<u4"  # of a word; two different words share one once in four billion
-_SCHEMA = "doc_id long, line int, key long, parity long, n_words int, words binary"
+_PLACED = {"doc_id": "long", "line": "int", "key": "long"}
+_WORDED = {"key": "long", "parity": "long", "n_words": "int", "words": "binary"}
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +78,12 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _parsed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """These columns of the lines of ``rows`` (``doc_id, text``)."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return rows.mapInArrow(lambda batches: (batch.select(list(columns)) for batch in _lines(batches)), schema)
+
+
 def allowed_edits(longest: int | np.ndarray) -> np.ndarray:
     """How many edits leave two lines similar, by the length of the longer one."""
     return np.floor((1 - SIMILAR) * longest + 1e-9).astype(np.int64)
@@ -243,16 +250,16 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["parity"])
 
 
-def close_parities(lines: DataFrame, common: np.ndarray) -> DataFrame:
+def close_parities(lines: DataFrame, common: np.ndarray, n_lines: int | None = None) -> DataFrame:
     """The different values of ``parity`` of lines that may have a similar or
     equal one. No such value is missed.
 
     Most lines have no similar one, so this pass over bare numbers spares them
-    the joins on blocks.
+    the joins on blocks. ``n_lines`` saves counting them if it is known.
     """
     spark = lines.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * parts, lines.count() // 50_000)
+    buckets = max(4 * parts, (lines.count() if n_lines is None else n_lines) // 50_000)
     dealt = lines.select("words", "parity", "n_words").mapInArrow(lambda batches: _dealt(batches, common, buckets), "bucket long, pairs binary")
     return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_close, "parity long").distinct()
 
@@ -391,13 +398,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first occurrence stays, by document id and line.
     """
     rows = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").where("doc_id is not null")
-    lines = stored(rows.mapInArrow(_lines, _SCHEMA), "lines")
+    lines = stored(_parsed(rows, _PLACED), "lines")
     place = F.struct("doc_id", "line")
     different = stored(lines.groupBy("key").agg(F.count("*").alias("times"), F.min(place).alias("first")), "different-lines")
 
-    editable = lines.where(F.col("n_words") >= EDITABLE)
+    # The words of all lines are as large as the texts, so they are parsed again, not stored.
+    editable = _parsed(rows, _WORDED).where(F.col("n_words") >= EDITABLE)
     common = commonness(editable)
-    close = _having(editable, stored(close_parities(editable, common), "close-parities"))
+    close = _having(editable, stored(close_parities(editable, common, lines.count()), "close-parities"))
     close = stored(close.groupBy("key").agg(*[F.min(c).alias(c) for c in ("words", "n_words")]), "close-lines")
     words = close.select("key", "words")
     item = F.struct("rank", F.col("key").alias("id"), "n_words", *_SKETCH)

@@ -381,3 +381,16 @@ def test_the_pattern_of_many_versions_ranks_first(spark):
     size = blocks.groupby("block")["key"].transform("size")
     changed = np.array([(x != pattern).sum() for x in versions])
     assert size[blocks["key"] == 1 + changed.argmax()].min() < 20 < size[blocks["key"] == 0].min()
+
+
+def test_words_of_all_lines_are_not_stored(spark, monkeypatch):
+    tables = {}
+
+    def stored(df, name):
+        tables[name] = df.columns
+        return common.stored(df, name)
+
+    monkeypatch.setattr(fuzzy_lines, "stored", stored)
+    docs = spark.createDataFrame([(1, words(12, 1)), (2, words(12, 1)), (3, words(12, 2))], "doc_id long, text string")
+    assert [(r.doc_id, r.lines) for r in fuzzy_lines.repeated_lines(docs).collect()] == [(2, [0])]
+    assert tables["lines"] == ["doc_id", "line", "key"]
