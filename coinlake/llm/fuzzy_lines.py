@@ -120,12 +120,17 @@ def _runs(words: list[bytes], width: int, least: int = 0) -> tuple[np.ndarray, n
     return line, run, codes
 
 
+def _cells(runs: np.ndarray) -> np.ndarray:
+    """Where runs are counted; every word of a run counts for the cell."""
+    return runs * np.uint32(0x85EBCA6B) >> np.uint32(13)
+
+
 def _runs_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CELLS, dtype=np.int64)
     for batch in batches:
         for width in (2, 5):
             line, run, _ = _runs(batch.column(0).to_pylist(), width)
-            counts += np.bincount(run[line[: len(run)] == line[width - 1 :]] >> np.uint32(13), minlength=CELLS)
+            counts += np.bincount(_cells(run[line[: len(run)] == line[width - 1 :]]), minlength=CELLS)
     yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in np.split(counts, 64)], pa.binary())], ["part", "counts"])
 
 
@@ -135,7 +140,7 @@ def _summed(parts: pa.Table) -> pa.Table:
 
 
 def run_commonness(lines: DataFrame) -> np.ndarray:
-    """For the upper bits of a run's hash, a number below 2 ** 16 that grows with how often
+    """For each of the ``_cells`` of runs, a number below 2 ** 16 that grows with how often
     such runs occur in all lines.
 
     Among many versions of one line, the words of the pattern are in all of them, and
@@ -173,7 +178,7 @@ def rare_pairs(words: list[bytes], common: np.ndarray) -> tuple[np.ndarray, np.n
             line, pair, codes = _runs(part, width, 0 if width == 2 else LONG - int(allowed_edits(LONG)))
             size = len(pair)
             if len(common) == CELLS:
-                often = common[pair >> np.uint32(13)].astype(np.uint64)
+                often = common[_cells(pair)].astype(np.uint64)
             else:
                 weight = common[codes]
                 often = sum(weight[k : k + size] for k in range(width)) * np.uint64(2) // np.uint64(width)
@@ -292,7 +297,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[p
             of, run, _ = _runs(words, 5)
             whole = of[: len(run)] == of[4:]
             of, run = of[: len(run)][whole].astype(np.int64), run[whole]
-            often = np.bincount(of, common[run >> np.uint32(13)], len(words)) / np.maximum(1, np.bincount(of, minlength=len(words)))
+            often = np.bincount(of, common[_cells(run)], len(words)) / np.maximum(1, np.bincount(of, minlength=len(words)))
             rest = [pa.array(often.astype(np.int32)[line]), *(c.take(pa.array(line)) for c in part.columns[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), *rest, *map(pa.array, sketches(words)[line].T.copy())], ["block", "rank", "key", "n_words", *_SKETCH])
 
